@@ -120,14 +120,14 @@ def intraday_documents(severity: DataFrame, drivers: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("call_hour", "n")))).alias("by_hour")
     )
     classes = cls.groupBy("call_date").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("class", "by_hour")))).alias("classes")
+        F.map_from_entries(_sort_by_key(F.collect_list(F.struct("class", "by_hour")), "class")).alias("classes")
     )
     code = drivers.filter(F.col("code").isNotNull() & (F.col("n") > 0)).groupBy("call_date", "class", "code").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("call_hour", "n")))).alias("by_hour")
     )
     codes = code.groupBy("call_date").agg(
         F.map_from_entries(
-            F.array_sort(F.collect_list(F.struct(F.concat_ws(" / ", "class", "code").alias("k"), "by_hour")))
+            _sort_by_key(F.collect_list(F.struct(F.concat_ws(" / ", "class", "code").alias("k"), "by_hour")), "k")
         ).alias("codes")
     )
     # The lookback holds a handful of dates, so one ordered window over them is cheap.
@@ -144,6 +144,13 @@ def intraday_documents(severity: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def _sort_by_key(entries: Column, key: str) -> Column:
+    """Sort map entries by key only (map values are not orderable)."""
+    return F.array_sort(
+        entries, lambda a, b: F.when(a[key] < b[key], -1).when(a[key] > b[key], 1).otherwise(0)
+    )
+
+
 # ---- display text --------------------------------------------------------
 
 

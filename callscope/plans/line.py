@@ -305,3 +305,57 @@ class LineReport:
 
     def active_labels(self) -> DataFrame:
         return I.active_labels(self.driver_baselines)
+
+    # ---- KPI report -------------------------------------------------------
+    def daily_kpis(self) -> DataFrame:
+        """``(call_date, kpi, value)``: each KPI's value on each observed date."""
+        transfers = K.daily_transfers(self.labelled, self.p)
+        m = self.daily_metrics
+        rep = self.daily_repeat_callers.select(
+            "call_date", F.col("total_calls").alias("rep_calls"), F.col("unique_callers").alias("rep_unique")
+        )
+        csat = self.observed_csat
+        daily = self.calendar.select("call_date").join(m, "call_date", "left").join(transfers, "call_date", "left")
+        daily = daily.join(rep, "call_date", "left").join(csat, "call_date", "left")
+
+        def pct(num, den):
+            return F.try_divide(F.col(num).cast("double"), F.col(den)) * 100.0
+
+        cols = {
+            "calls_per_day": F.col("total_calls").cast("double"),
+            "avg_aht_sec": F.col("avg_aht_sec"),
+            "agents": F.col("agents_logged").cast("double"),
+            "missed_pct": pct("missed_calls", "total_calls"),
+            "transfer_pct": F.coalesce(pct("transfers", "total_calls"), F.lit(0.0)),
+            "repeat_pct": F.try_divide((F.col("rep_calls") - F.col("rep_unique")).cast("double"), F.col("rep_calls")) * 100.0,
+        }
+        if self.p.survey_rule == "numeric":
+            cols["csat_pct"] = F.col("csat_pct")
+        else:
+            cols["csat_pct"] = pct("csat_satisfied", "total_responded")
+        if self.p.low_priority_queue is not None:
+            cols["low_priority_share_pct"] = pct("low_pain_calls", "total_calls")
+        else:
+            cols["avg_queue_wait_sec"] = F.col("avg_queue_wait_sec")
+        wide = daily.select("call_date", *[c.cast("double").alias(k) for k, c in cols.items()])
+        return wide.unpivot("call_date", list(cols), "kpi", "value")
+
+    def period_kpis(self) -> DataFrame:
+        """``(month, period, kpi, value)``: each KPI for the MTD and baseline periods."""
+        means = self.period_means().select(
+            "month", "period",
+            F.col("avg_calls").alias("calls_per_day"), "avg_aht_sec", F.col("avg_agents").alias("agents"),
+        )
+        parts = [
+            means.unpivot(["month", "period"], ["calls_per_day", "avg_aht_sec", "agents"], "kpi", "value"),
+            self.missed_rate().select("month", "period", F.lit("missed_pct").alias("kpi"), F.col("missed_pct").alias("value")),
+            self.transfer_rate().select("month", "period", F.lit("transfer_pct").alias("kpi"), F.col("transfer_pct").alias("value")),
+            self.csat_rate().select("month", "period", F.lit("csat_pct").alias("kpi"), F.col("csat_pct").alias("value")),
+            self.repeat_rate().select("month", "period", F.lit("repeat_pct").alias("kpi"), F.col("repeat_pct").alias("value")),
+        ]
+        if self.p.low_priority_queue is not None:
+            parts.append(self.queue_share().select("month", "period", F.lit("low_priority_share_pct").alias("kpi"), F.col("share_pct").alias("value")))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.withColumn("value", F.col("value").cast("double"))

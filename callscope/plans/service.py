@@ -242,3 +242,42 @@ def month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix(r.monthly_spikes, r.daily_spikes, r.p)
 
 
+
+
+def intraday_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per lookback date for the intraday view."""
+    from callscope.operators.reports import intraday_documents as documents
+
+    r = report(spark, data_dir)
+    return documents(r.hourly_severity, r.driver_baselines)
+
+
+def hour_matrix(spark: SparkSession, data_dir: str, chosen: dt.date | None = None) -> DataFrame:
+    """Hours against baseline, the chosen date (default: the reporting date) and earlier dates."""
+    from callscope.operators.reports import hour_matrix as matrix
+
+    r = report(spark, data_dir)
+    return matrix(r.hourly_severity, chosen or r.as_of)
+
+
+def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ordered month series per class for charting."""
+    from callscope.operators.reports import trend_series as series
+
+    return series(report(spark, data_dir).class_trend)
+
+
+def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the monthly count cells and the month summary."""
+    from callscope.operators.reports import format_report as fmt
+
+    r = report(spark, data_dir)
+    return fmt(r.monthly_spikes, r.month_summary, r.p)
+
+
+def kpi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (month, KPI, column): MTD, baseline and each observed day."""
+    from callscope.operators.reports import kpi_matrix as matrix
+
+    r = report(spark, data_dir)
+    return matrix(r.daily_kpis(), r.period_kpis())
