@@ -16,7 +16,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from callscope.session import list_dir, path_exists, read_text, write_text
 
@@ -48,7 +49,6 @@ def _csv_options() -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "nullValue": "",
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": CSV_TIMESTAMP,
@@ -60,12 +60,26 @@ def _csv_options() -> dict[str, str]:
 def export_csv(df: DataFrame, path: str) -> None:
     """All rows as header CSV: null is an empty field; fields with a comma,
     quote or newline are quoted with quotes doubled; no whitespace trimming."""
-    df.write.mode("overwrite").options(**_csv_options()).csv(path)
+    # An empty string is written as "" so that it reads back as empty, not null.
+    df.write.mode("overwrite").options(**_csv_options()).option("emptyValue", '""').csv(path)
+
+
+# Marks a quoted empty field while reading, so that it can be told apart from
+# an unquoted empty field (null).
+_EMPTY_MARK = "\u0001empty\u0001"
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an :func:`export_csv` folder back with the same rules."""
-    return spark.read.schema(schema).options(**_csv_options()).csv(path)
+    """Read an :func:`export_csv` folder back with the same rules: an empty
+    field is null, a quoted empty field is the empty string."""
+    df = spark.read.schema(schema).options(**_csv_options()).option("emptyValue", _EMPTY_MARK).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def export_json(df: DataFrame, path: str) -> None:
