@@ -15,8 +15,8 @@ def hms_seconds(c: Column) -> Column:
     Hours must be below 24 and minutes and seconds below 60; anything else
     (``n/a``, ``-``, ``25:61:00``, ``0:01:5``, blank, null) gives null.
     """
-    h = F.regexp_extract(c, _HMS, 1).cast("long")
-    m = F.regexp_extract(c, _HMS, 2).cast("long")
-    s = F.regexp_extract(c, _HMS, 3).cast("long")
+    h = F.regexp_extract(c, _HMS, 1).try_cast("long")
+    m = F.regexp_extract(c, _HMS, 2).try_cast("long")
+    s = F.regexp_extract(c, _HMS, 3).try_cast("long")
     ok = c.rlike(_HMS) & (h < 24) & (m < 60) & (s < 60)
     return F.when(ok, h * 3600 + m * 60 + s)

@@ -28,11 +28,11 @@ def parse_survey_time(c: Column) -> Column:
     """
     t = F.trim(c)
     ok = t.rlike(_SURVEY)
-    month = _part(t, _SURVEY, 1).cast("int")
-    day = _part(t, _SURVEY, 2).cast("int")
-    year = _part(t, _SURVEY, 3).cast("int") + 2000
-    hour12 = _part(t, _SURVEY, 4).cast("int")
-    minute = _part(t, _SURVEY, 5).cast("int")
+    month = _part(t, _SURVEY, 1).try_cast("int")
+    day = _part(t, _SURVEY, 2).try_cast("int")
+    year = _part(t, _SURVEY, 3).try_cast("int") + 2000
+    hour12 = _part(t, _SURVEY, 4).try_cast("int")
+    minute = _part(t, _SURVEY, 5).try_cast("int")
     pm = F.upper(_part(t, _SURVEY, 6)) == "PM"
     hour = F.when(hour12 == 12, 0).otherwise(hour12) + F.when(pm, 12).otherwise(0)
     valid = ok & hour12.between(1, 12) & (minute < 60)
@@ -47,16 +47,16 @@ def parse_booking_time(c: Column) -> Column:
     t = F.trim(c)
     ok = t.rlike(_BOOKING)
     sec_txt = _part(t, _BOOKING, 7)
-    sec = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.cast("int"))
-    hour = _part(t, _BOOKING, 4).cast("int")
-    minute = _part(t, _BOOKING, 5).cast("int")
+    sec = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.try_cast("int"))
+    hour = _part(t, _BOOKING, 4).try_cast("int")
+    minute = _part(t, _BOOKING, 5).try_cast("int")
     valid = ok & (hour < 24) & (minute < 60) & (sec < 60)
     return F.when(
         valid,
         F.try_make_timestamp_ntz(
-            _part(t, _BOOKING, 1).cast("int"),
-            _part(t, _BOOKING, 2).cast("int"),
-            _part(t, _BOOKING, 3).cast("int"),
+            _part(t, _BOOKING, 1).try_cast("int"),
+            _part(t, _BOOKING, 2).try_cast("int"),
+            _part(t, _BOOKING, 3).try_cast("int"),
             hour,
             minute,
             sec,

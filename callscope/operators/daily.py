@@ -69,7 +69,7 @@ def scope_surveys(surveys: DataFrame, p: Profile) -> DataFrame:
 
 def _numeric_score():
     t = F.trim(F.col("feedback_input"))
-    return F.when(t.rlike(r"^[0-9]+$"), t.cast("decimal(38,0)"))
+    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("decimal(38,0)"))
 
 
 def daily_csat(line_surveys: DataFrame, p: Profile) -> DataFrame:
