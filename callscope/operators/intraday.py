@@ -52,6 +52,11 @@ def _alias_missed(c: Column, p: Profile) -> Column:
     return F.when(c.isin(*p.missed_aliases), F.lit(p.missed_label)).otherwise(c)
 
 
+def slot_counts(labelled_recent: DataFrame) -> DataFrame:
+    """Calls per (date, hour, class, code) of the lookback."""
+    return labelled_recent.groupBy("call_date", "call_hour", "class", "code").agg(F.count(F.lit(1)).alias("n"))
+
+
 def lookback_dates(recent: DataFrame) -> DataFrame:
     """Observed lookback dates with their 0-based position ``idx`` (ascending).
 
@@ -65,10 +70,12 @@ def hours_of(p: Profile) -> Column:
     return F.sequence(F.lit(p.intraday_first_hour), F.lit(p.intraday_last_hour))
 
 
-def fill_hour_grid(recent: DataFrame, dates: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
+def fill_hour_grid(slots: DataFrame, dates: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
     """Observed dates x business hours: calls in the slot; an empty slot is 0 on
-    past dates and null (pending) on ``as_of`` - even an hour already past."""
-    totals = recent.groupBy("call_date", "call_hour").agg(F.count(F.lit(1)).alias("n"))
+    past dates and null (pending) on ``as_of`` - even an hour already past.
+
+    ``slots`` holds per-slot counts ``n`` (any finer grouping is summed)."""
+    totals = slots.groupBy("call_date", "call_hour").agg(F.sum("n").alias("n"))
     grid = dates.select("call_date", "idx", F.explode(hours_of(p)).alias("call_hour"))
     out = grid.join(totals, ["call_date", "call_hour"], "left")
     count = F.when(F.col("n").isNotNull(), F.col("n")).when(F.col("call_date") < date_lit(as_of), F.lit(0))
@@ -133,15 +140,16 @@ def intraday_pace(severity: DataFrame) -> DataFrame:
     return out.select("call_date", calls.alias("calls"), bsum.alias("baseline_sum"), diff.alias("diff_pct"), "red_slots", "orange_slots")
 
 
-def driver_baselines(labelled_recent: DataFrame, dates: DataFrame, p: Profile, with_codes: bool = True) -> DataFrame:
+def driver_baselines(slots: DataFrame, dates: DataFrame, p: Profile, with_codes: bool = True) -> DataFrame:
     """Same-hour baselines per class (``code`` null) and per class and code.
 
-    One row per (observed date, hour 0-23, label) where the current count ``n``
-    or the baseline is nonzero.  Absence on a date counts as 0 in the mean,
-    which divides by the number of earlier observed dates (at most ``W``).
+    ``slots`` are the per-(date, hour, class, code) counts ``n``.  One row per
+    (observed date, hour 0-23, label) where the current count ``n`` or the
+    baseline is nonzero.  Absence on a date counts as 0 in the mean, which
+    divides by the number of earlier observed dates (at most ``W``).
     """
     W = p.baseline_window
-    by_code = labelled_recent.groupBy("call_date", "call_hour", "class", "code").agg(F.count(F.lit(1)).alias("n"))
+    by_code = slots.select("call_date", "call_hour", "class", "code", "n")
     by_class = by_code.groupBy("call_date", "call_hour", "class").agg(F.sum("n").alias("n")).withColumn(
         "code", F.lit(None).cast("string")
     )

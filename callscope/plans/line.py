@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,12 @@ class LineReport:
     def history_month(self) -> dt.date:
         return dt.date(self.p.history_from.year, self.p.history_from.month, 1)
 
+    def release(self) -> None:
+        """Drop the kept intermediate tables of this report."""
+        for name in ("daily_counts", "rollup", "slot_counts"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # ---- call level -----------------------------------------------------
     @cached_property
     def line_calls(self) -> DataFrame:
@@ -68,7 +75,11 @@ class LineReport:
 
     @cached_property
     def daily_counts(self) -> DataFrame:
-        return D.daily_counts(self.line_calls)
+        # The only call-level aggregate behind the monthly reports.  It is
+        # bounded by dates x classes x codes whatever the call volume, and
+        # every monthly table reads it several times, so it is kept after its
+        # first computation (recomputed from the scan if an executor is lost).
+        return D.daily_counts(self.line_calls).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def daily_metrics(self) -> DataFrame:
@@ -85,7 +96,7 @@ class LineReport:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return H.rollup_hierarchy(self.labelled, self.p)
+        return H.rollup_hierarchy(self.labelled, self.p).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def taxonomy(self) -> DataFrame:
@@ -266,13 +277,19 @@ class LineReport:
     def intraday_recent(self) -> DataFrame:
         return I.intraday_labels(self.recent(), self.p)
 
+    @cached_property
+    def slot_counts(self) -> DataFrame:
+        """Calls per (date, hour, class, code) of the lookback: the one call-level
+        aggregate behind the intraday view, kept once computed."""
+        return I.slot_counts(self.intraday_recent).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def lookback_dates(self) -> DataFrame:
-        return I.lookback_dates(self.intraday_recent)
+        return I.lookback_dates(self.slot_counts)
 
     @cached_property
     def hour_grid(self) -> DataFrame:
-        return I.fill_hour_grid(self.intraday_recent, self.lookback_dates, self.p, self.as_of)
+        return I.fill_hour_grid(self.slot_counts, self.lookback_dates, self.p, self.as_of)
 
     @cached_property
     def hourly_baseline(self) -> DataFrame:
@@ -288,7 +305,7 @@ class LineReport:
 
     @cached_property
     def driver_baselines(self) -> DataFrame:
-        return I.driver_baselines(self.intraday_recent, self.lookback_dates, self.p)
+        return I.driver_baselines(self.slot_counts, self.lookback_dates, self.p)
 
     def intraday_pace(self) -> DataFrame:
         return I.intraday_pace(self.hourly_severity)

@@ -194,13 +194,7 @@ def flags_from_slots(slots: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
     """Batch spike flags from stored per-slot totals (the slot table is small)."""
     dates = slots.select("call_date").distinct()
     dates = I.lookback_dates(dates)
-    totals = slots.select("call_date", "call_hour", F.col("call_count").alias("n"))
-    grid = dates.select("call_date", "idx", F.explode(I.hours_of(p)).alias("call_hour"))
-    g = grid.join(totals, ["call_date", "call_hour"], "left")
-    from callscope.functions import date_lit
-
-    count = F.when(F.col("n").isNotNull(), F.col("n")).when(F.col("call_date") < date_lit(as_of), F.lit(0))
-    g = g.select("call_date", "call_hour", "idx", count.cast("long").alias("call_count"))
+    g = I.fill_hour_grid(slots.withColumnRenamed("call_count", "n"), dates, p, as_of)
     return I.hourly_severity(I.hourly_baseline(g, p), p)
 
 
