@@ -35,21 +35,29 @@ def hourly_agents(recent: DataFrame, p: Profile) -> DataFrame:
 
 
 def intraday_labels(recent: DataFrame, p: Profile) -> DataFrame:
-    """Intraday class/code labels: the service line aliases the legacy label in
-    both; the sales line applies its class merges (no exclusion, no collapsing)."""
+    """Intraday class/code labels.
+
+    The legacy ``(Unclassified)`` code reads as ``Missed``.  The service line
+    reads the legacy class as missed too; the sales line applies its full class
+    relabelling (dated merges and missed aliases) but neither excludes nor
+    collapses classes.
+    """
+    out = recent
+    if p.intraday_alias_codes:
+        out = out.withColumn("code", _alias(F.col("code"), LEGACY_LABEL, "Missed"))
     if p.intraday_merge:
-        cls = merged_class(p.with_(missed_aliases=()), F.col("class"), F.col("call_date"))
-        return recent.withColumn("class", cls)
+        return out.withColumn("class", merged_class(p, F.col("class"), F.col("call_date")))
     if p.missed_aliases:
-        out = recent.withColumn("class", _alias_missed(F.col("class"), p))
-        if p.intraday_alias_codes:
-            out = out.withColumn("code", _alias_missed(F.col("code"), p))
-        return out
-    return recent
+        return out.withColumn("class", _alias(F.col("class"), LEGACY_LABEL, p.missed_label))
+    return out
+
+
+# The legacy label older exports used for calls without a reason.
+LEGACY_LABEL = "(Unclassified)"
 
 
-def _alias_missed(c: Column, p: Profile) -> Column:
-    return F.when(c.isin(*p.missed_aliases), F.lit(p.missed_label)).otherwise(c)
+def _alias(c: Column, label: str, to: str) -> Column:
+    return F.when(c == label, F.lit(to)).otherwise(c)
 
 
 def slot_counts(labelled_recent: DataFrame) -> DataFrame:

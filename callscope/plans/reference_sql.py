@@ -694,6 +694,239 @@ FROM fc f JOIN bk b ON b.phone_key = f.phone_key AND b.booking_time IS NOT NULL
  AND (CAST(b.booking_time AS DATE) > f.call_date OR f.first_call_time IS NULL OR b.booking_time > f.first_call_time)
 """
 
+
+_NODE_EQ = "n.level = t.level AND n.l1 IS NOT DISTINCT FROM t.l1 AND n.l2 IS NOT DISTINCT FROM t.l2"
+
+DAILY_SPIKES = _with(SERVICE_CALLS, SERVICE_LABELS) + f"""
+, cells AS (
+  SELECT o.call_date, o.month, t.level, t.l1, t.l2, coalesce(n.call_count, 0) AS n
+  FROM obs o CROSS JOIN tax t LEFT JOIN nodes_daily n ON n.call_date = o.call_date AND {_NODE_EQ}
+),
+mtd AS (
+  SELECT month, level, l1, l2, avg(n) AS mtd_avg FROM cells WHERE call_date < {AS_OF} GROUP BY ALL
+),
+vb AS (
+  SELECT c.call_date, c.level, c.l1, c.l2, c.n, coalesce(m.mtd_avg, 0.0) AS mtd_avg,
+         CAST(c.n AS DOUBLE) AS v, coalesce(m.mtd_avg, 0.0) AS b
+  FROM cells c LEFT JOIN mtd m ON m.month = c.month AND m.level = c.level
+    AND m.l1 IS NOT DISTINCT FROM c.l1 AND m.l2 IS NOT DISTINCT FROM c.l2
+  WHERE c.call_date >= DATE '2026-03-01'
+)
+SELECT call_date, level, l1, l2, n, mtd_avg, {_SPIKE} FROM vb
+"""
+
+MONTH_HIGHLIGHTS = _with(SERVICE_CALLS, SERVICE_LABELS) + _CLASS_ORDER + f"""
+, months AS (SELECT UNNEST(generate_series(DATE '2026-03-01', DATE '2026-07-01', INTERVAL 1 MONTH))::DATE AS month),
+cur AS (SELECT m.month, o.call_date FROM months m JOIN obs o ON o.month = m.month AND o.call_date < {AS_OF}),
+cbase AS (SELECT m.month, o.call_date FROM months m JOIN obs o ON o.month = m.month - INTERVAL 1 MONTH),
+kbase AS (
+  SELECT m.month, o.call_date FROM months m JOIN obs o
+    ON (m.month = DATE '2026-07-01' AND o.call_date BETWEEN DATE '2026-06-16' AND DATE '2026-06-30')
+    OR (m.month <> DATE '2026-07-01' AND o.month = m.month - INTERVAL 1 MONTH)
+),
+cls_v AS (SELECT c.month, n.l1, avg(n.call_count) AS v FROM nodes_daily n JOIN cur c USING (call_date)
+          WHERE n.level = 1 GROUP BY ALL),
+cls_b AS (SELECT c.month, n.l1, avg(n.call_count) AS b FROM nodes_daily n JOIN cbase c USING (call_date)
+          WHERE n.level = 1 GROUP BY ALL),
+cur_n AS (SELECT month, count(*) AS days FROM cur GROUP BY month),
+kbase_n AS (SELECT month, count(*) AS days FROM kbase GROUP BY month),
+code_v AS (SELECT s.month, s.l1, s.l2, s.calls / d.days AS v FROM
+            (SELECT c.month, n.l1, n.l2, sum(n.call_count) AS calls
+             FROM nodes_daily n JOIN cur c USING (call_date) WHERE n.level = 2 GROUP BY ALL) s
+           JOIN cur_n d USING (month)),
+code_b AS (SELECT s.month, s.l1, s.l2, s.calls / d.days AS b FROM
+            (SELECT c.month, n.l1, n.l2, sum(n.call_count) AS calls
+             FROM nodes_daily n JOIN kbase c USING (call_date) WHERE n.level = 2 GROUP BY ALL) s
+           JOIN kbase_n d USING (month)),
+pool AS (
+  SELECT month, l1, NULL::VARCHAR AS l2, v, b FROM cls_v JOIN cls_b USING (month, l1)
+  UNION ALL
+  SELECT month, l1, l2, v, b FROM code_v JOIN code_b USING (month, l1, l2)
+),
+sp AS (SELECT p.*, r.class_rank, {_SPIKE} FROM pool p LEFT JOIN ranks r ON r.class = p.l1)
+SELECT month, l1, l2, v, b, pct,
+  CAST(row_number() OVER (PARTITION BY month ORDER BY pct DESC, class_rank, l2 NULLS FIRST, l2 COLLATE "C", l1 COLLATE "C") AS INTEGER) AS hl_rank
+FROM sp WHERE is_spike QUALIFY hl_rank <= 8
+"""
+
+SALES_MONTHLY_SPIKES = _with(SALES_CALLS, SALES_LABELS) + f"""
+, months AS (SELECT DISTINCT month FROM obs WHERE month >= DATE '2026-03-01'),
+zero AS (SELECT m.month, t.level, t.l1, t.l2, t.l3 FROM months m CROSS JOIN tax t),
+mt AS (
+  SELECT z.month, z.level, z.l1, z.l2, z.l3,
+    coalesce((SELECT sum(n.call_count) FROM nodes_daily n JOIN obs o USING (call_date)
+              WHERE o.month = z.month AND n.level = z.level AND n.l1 IS NOT DISTINCT FROM z.l1
+                AND n.l2 IS NOT DISTINCT FROM z.l2 AND n.l3 IS NOT DISTINCT FROM z.l3), 0)
+      / (SELECT count(*) FROM obs o WHERE o.month = z.month) AS v,
+    coalesce(coalesce((SELECT sum(n.call_count) FROM nodes_daily n JOIN obs o USING (call_date)
+              WHERE o.month = z.month - INTERVAL 1 MONTH AND n.level = z.level AND n.l1 IS NOT DISTINCT FROM z.l1
+                AND n.l2 IS NOT DISTINCT FROM z.l2 AND n.l3 IS NOT DISTINCT FROM z.l3), 0)
+      / nullif((SELECT count(*) FROM obs o WHERE o.month = z.month - INTERVAL 1 MONTH), 0), 0.0) AS b
+  FROM zero z
+)
+SELECT month, level, l1, l2, l3, v AS mtd_avg, b AS prev_avg, {_SPIKE} FROM mt
+"""
+
+HIDE_IDLE_ROWS = _with(SALES_CALLS, SALES_LABELS) + """
+, months AS (SELECT DISTINCT month FROM obs WHERE month >= DATE '2026-03-01'),
+tot AS (
+  SELECT m.month, t.level, t.l1, t.l2, t.l3,
+    CAST(coalesce((SELECT sum(n.call_count) FROM nodes_daily n JOIN obs o USING (call_date)
+              WHERE o.month = m.month AND n.level = t.level AND n.l1 IS NOT DISTINCT FROM t.l1
+                AND n.l2 IS NOT DISTINCT FROM t.l2 AND n.l3 IS NOT DISTINCT FROM t.l3), 0) AS BIGINT) AS calls
+  FROM months m CROSS JOIN tax t
+)
+SELECT * FROM tot WHERE calls <> 0 OR month <> DATE '2026-07-01'
+"""
+
+_SALES_KPI_PERIODS = f"""
+, months AS (SELECT UNNEST(generate_series(DATE '2026-03-01', DATE '2026-07-01', INTERVAL 1 MONTH))::DATE AS month),
+grid AS (SELECT month, period FROM months, (VALUES ('mtd'), ('baseline')) p(period)),
+per AS (
+  SELECT m.month, 'mtd' AS period, o.call_date FROM months m JOIN obs o ON o.month = m.month AND o.call_date {{mtd_op}} {AS_OF}
+  UNION ALL
+  SELECT m.month, 'baseline', o.call_date FROM months m JOIN obs o ON o.month = m.month - INTERVAL 1 MONTH
+)"""
+
+CONVERSION_RATE = CONVERTED_LEADS.replace("SELECT DISTINCT f.call_date, f.phone_key\nFROM fc f", ", conv AS (SELECT DISTINCT f.call_date, f.phone_key\nFROM fc f").rstrip() + """)
+""" + SALES_LABELS.replace("lab AS (", ", lab AS (", 1).replace("sc AS", "sc AS") + _SALES_KPI_PERIODS.format(mtd_op="<=") + """
+, lp AS (SELECT call_date, count(*) AS leads FROM fc GROUP BY call_date),
+cp AS (SELECT call_date, count(*) AS converted FROM conv GROUP BY call_date),
+agg AS (SELECT month, period, sum(leads) AS leads, sum(coalesce(converted, 0)) AS converted
+        FROM per JOIN lp USING (call_date) LEFT JOIN cp USING (call_date) GROUP BY ALL)
+SELECT g.month, g.period, CAST(coalesce(leads, 0) AS BIGINT) AS leads, CAST(coalesce(converted, 0) AS BIGINT) AS converted,
+  CASE WHEN coalesce(leads, 0) = 0 THEN NULL ELSE converted / leads * 100 END AS conversion_pct
+FROM grid g LEFT JOIN agg USING (month, period)
+"""
+
+CSAT_RATE_SALES = SALES_DAILY_CSAT.replace("SELECT call_date, count(*) AS surveys_sent,", ", dc AS (SELECT call_date, count(*) AS surveys_sent,").rstrip() + """)
+""" + ", " + SALES_CALLS.strip() + SALES_LABELS.replace("lab AS (", ", lab AS (", 1) + _SALES_KPI_PERIODS.format(mtd_op="<") + """
+, agg AS (SELECT month, period, sum(satisfied) AS satisfied, sum(numeric_responses) AS numeric_responses
+          FROM per JOIN dc USING (call_date) GROUP BY ALL)
+SELECT g.month, g.period, CAST(coalesce(satisfied, 0) AS BIGINT) AS satisfied,
+  CAST(coalesce(numeric_responses, 0) AS BIGINT) AS numeric_responses,
+  CASE WHEN coalesce(numeric_responses, 0) = 0 THEN NULL ELSE satisfied / numeric_responses * 100 END AS csat_pct
+FROM grid g LEFT JOIN agg USING (month, period)
+"""
+
+MONTH_SUMMARY = _with(SERVICE_CALLS, SERVICE_METRICS, SERVICE_LABELS) + f"""
+, mm AS (SELECT *, date_trunc('month', call_date)::DATE AS month FROM met
+         WHERE call_date >= DATE '2026-03-01'),
+pairs AS (SELECT month, count(DISTINCT (l1, code2)) AS reason_pairs FROM lab
+          WHERE l1 NOT IN {SERVICE_COLLAPSED} GROUP BY month),
+agg AS (
+  SELECT month, CAST(sum(total_calls) AS BIGINT) AS total_calls,
+    bool_or(call_date < {AS_OF}) AS has_complete,
+    sum(missed_calls) FILTER (WHERE call_date < {AS_OF}) AS m_c,
+    sum(total_calls) FILTER (WHERE call_date < {AS_OF}) AS t_c,
+    avg(avg_aht_sec) FILTER (WHERE call_date < {AS_OF}) AS aht_c,
+    sum(missed_calls) AS m_a, avg(avg_aht_sec) AS aht_a
+  FROM mm GROUP BY month
+)
+SELECT a.month, a.total_calls, CAST(coalesce(p.reason_pairs, 0) AS BIGINT) AS reason_pairs,
+  CAST(printf('%.1f', CASE WHEN has_complete THEN m_c / t_c * 100 ELSE m_a / a.total_calls * 100 END) AS DOUBLE) AS missed_pct,
+  CASE WHEN has_complete THEN aht_c ELSE aht_a END AS avg_aht_sec
+FROM agg a LEFT JOIN pairs p USING (month)
+"""
+
+DRILL_PREVIEW = DRILL_SERVICE.replace("SELECT " + DRILL_COLUMNS_SQL + " FROM lab", ", d AS (SELECT " + DRILL_COLUMNS_SQL + " FROM lab").rstrip() + f""")
+SELECT *, CAST(row_number() OVER (ORDER BY call_time DESC, call_id,
+    phone NULLS FIRST, user_id NULLS FIRST, user_name NULLS FIRST, disposition_class NULLS FIRST,
+    disposition_code NULLS FIRST, user_talk_time NULLS FIRST, acw_duration NULLS FIRST,
+    customer_talk_time NULLS FIRST, hangup_details NULLS FIRST, call_notes NULLS FIRST) AS INTEGER) AS preview_rank,
+  (SELECT count(*) FROM d) AS total_rows
+FROM d QUALIFY preview_rank <= 500
+"""
+
+FILTER_TREND = TOP_CODE_TREND.replace("SELECT t.code, m.month,", ", trend AS (SELECT t.code, m.month,").rstrip() + ")" + _CLASS_ORDER + """
+, parents AS (SELECT t.l2 AS code, arg_max(t.l1, r.class_rank) AS parent
+              FROM tax t JOIN ranks r ON r.class = t.l1 WHERE t.level = 2 GROUP BY t.l2)
+SELECT trend.* FROM trend JOIN parents USING (code) WHERE parent = 'Connectivity Issues'
+"""
+
+INGEST_BOOKINGS = """
+SELECT DISTINCT right(regexp_replace(mobile, '[^0-9]', '', 'g'), 10) AS phone_key,
+  coalesce(try_strptime(trim(booking_confirm_time, ' '), '%Y-%m-%d %H:%M:%S'),
+           try_strptime(trim(booking_confirm_time, ' '), '%Y-%m-%d %H:%M')) AS booking_time
+FROM bookings
+WHERE length(regexp_replace(mobile, '[^0-9]', '', 'g')) >= 10
+  AND coalesce(try_strptime(trim(booking_confirm_time, ' '), '%Y-%m-%d %H:%M:%S'),
+               try_strptime(trim(booking_confirm_time, ' '), '%Y-%m-%d %H:%M')) IS NOT NULL
+"""
+
+INGEST_SURVEYS = """
+WITH sv AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(call_date_and_time, ' '), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2} [AP]M')
+         THEN try_strptime(trim(call_date_and_time, ' '), '%m/%d/%y %I:%M %p') END AS survey_time
+  FROM surveys
+)
+SELECT survey_id, survey_time, CAST(survey_time AS DATE) AS survey_date, source_campaign, queue_name, feedback_input
+FROM sv WHERE survey_time IS NOT NULL
+"""
+
+
+SALES_SPIKE_DRIVERS = _with(SALES_CALLS) + _SALES_LOOKBACK + """
+, sl AS (
+  SELECT *,
+    CASE WHEN starts_with(cls, 'Sales-') OR starts_with(cls, 'Sales ') THEN 'Sales Queue'
+         WHEN call_date >= DATE '2026-06-01'
+              AND (starts_with(cls, 'Sales/') OR starts_with(cls, 'Sale_') OR starts_with(cls, 'Sale/'))
+           THEN 'Sales Queue'
+         WHEN cls IN ('(Unclassified)', 'Missed') THEN 'Missed Calls'
+         ELSE cls END AS dcls
+  FROM lb
+),
+cnt AS (SELECT call_date, call_hour, dcls AS class, count(*) AS n FROM sl GROUP BY ALL),
+labels AS (SELECT DISTINCT call_hour, class FROM cnt),
+dense AS (
+  SELECT d.call_date, d.idx, l.call_hour, l.class, coalesce(c.n, 0) AS n
+  FROM ld d CROSS JOIN labels l
+  LEFT JOIN cnt c ON c.call_date = d.call_date AND c.call_hour = l.call_hour AND c.class = l.class
+),
+drv AS (
+  SELECT a.call_date, a.call_hour, a.class, a.n,
+    CASE WHEN a.idx = 0 THEN 0.0 ELSE
+      (SELECT sum(b.n) FROM dense b WHERE b.call_hour = a.call_hour AND b.class = a.class
+         AND b.idx BETWEEN a.idx - 7 AND a.idx - 1) / least(a.idx, 7) END AS baseline
+  FROM dense a
+),
+spiking AS (
+  SELECT call_date, call_hour FROM hb
+  WHERE call_count IS NOT NULL AND baseline > 0 AND (call_count - baseline) / baseline > 0
+    AND (call_count - baseline) / baseline >=
+        CASE WHEN call_count >= 100 THEN 0.15 WHEN call_count >= 20 THEN 0.25 ELSE 1.0 END
+)
+SELECT d.call_date, d.call_hour, d.class, d.n, d.baseline,
+  CASE WHEN d.baseline = 0 THEN NULL ELSE CAST(floor((d.n - d.baseline) / d.baseline * 100 + 0.5) AS BIGINT) END AS pct,
+  CAST(row_number() OVER (PARTITION BY d.call_date, d.call_hour ORDER BY d.n DESC, d.class COLLATE "C") AS INTEGER) AS rank
+FROM drv d JOIN spiking s USING (call_date, call_hour)
+WHERE d.n <> 0 OR d.baseline <> 0
+"""
+
+INGEST_CALLS = """
+SELECT call_id, call_time, CAST(call_time AS DATE) AS call_date, CAST(hour(call_time) AS INTEGER) AS call_hour,
+  call_type, queue_name, phone, user_id,
+  COALESCE(NULLIF(trim(disposition_class, ' '), ''), 'Missed') AS class,
+  COALESCE(NULLIF(trim(disposition_code, ' '), ''), 'Missed') AS code,
+  CASE WHEN regexp_full_match(coalesce(user_talk_time, ''), '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+        AND CAST(split_part(user_talk_time, ':', 1) AS INT) < 24 AND CAST(split_part(user_talk_time, ':', 2) AS INT) < 60
+        AND CAST(split_part(user_talk_time, ':', 3) AS INT) < 60
+       THEN CAST(split_part(user_talk_time, ':', 1) AS BIGINT) * 3600 + CAST(split_part(user_talk_time, ':', 2) AS BIGINT) * 60
+          + CAST(split_part(user_talk_time, ':', 3) AS BIGINT) END AS talk_sec,
+  CASE WHEN regexp_full_match(coalesce(acw_duration, ''), '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+        AND CAST(split_part(acw_duration, ':', 1) AS INT) < 24 AND CAST(split_part(acw_duration, ':', 2) AS INT) < 60
+        AND CAST(split_part(acw_duration, ':', 3) AS INT) < 60
+       THEN CAST(split_part(acw_duration, ':', 1) AS BIGINT) * 3600 + CAST(split_part(acw_duration, ':', 2) AS BIGINT) * 60
+          + CAST(split_part(acw_duration, ':', 3) AS BIGINT) END AS acw_sec,
+  CASE WHEN regexp_full_match(coalesce(ivr_time, ''), '[0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+        AND CAST(split_part(ivr_time, ':', 1) AS INT) < 24 AND CAST(split_part(ivr_time, ':', 2) AS INT) < 60
+        AND CAST(split_part(ivr_time, ':', 3) AS INT) < 60
+       THEN CAST(split_part(ivr_time, ':', 1) AS BIGINT) * 3600 + CAST(split_part(ivr_time, ':', 2) AS BIGINT) * 60
+          + CAST(split_part(ivr_time, ':', 3) AS BIGINT) END AS ivr_sec
+FROM calls WHERE call_id IS NOT NULL AND call_time IS NOT NULL
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_counts": DAILY_COUNTS,
     "sales_daily_counts": SALES_DAILY_COUNTS,
@@ -745,4 +978,17 @@ REFERENCE_SQL: dict[str, str] = {
     "active_labels": ACTIVE_LABELS,
     "service_spike_drivers": SERVICE_SPIKE_DRIVERS,
     "converted_leads": CONVERTED_LEADS,
+    "daily_spikes": DAILY_SPIKES,
+    "month_highlights": MONTH_HIGHLIGHTS,
+    "sales_monthly_spikes": SALES_MONTHLY_SPIKES,
+    "hide_idle_rows": HIDE_IDLE_ROWS,
+    "conversion_rate": CONVERSION_RATE,
+    "csat_rate_sales": CSAT_RATE_SALES,
+    "month_summary": MONTH_SUMMARY,
+    "drill_preview": DRILL_PREVIEW,
+    "filter_trend": FILTER_TREND,
+    "ingest_bookings": INGEST_BOOKINGS,
+    "ingest_surveys": INGEST_SURVEYS,
+    "sales_spike_drivers": SALES_SPIKE_DRIVERS,
+    "ingest_calls": INGEST_CALLS,
 }
