@@ -53,26 +53,26 @@ def scope_calls(calls: DataFrame, p: Profile, as_of: dt.date, start: dt.date | N
 
 def add_calendar(calls: DataFrame) -> DataFrame:
     """``call_date``, ``call_hour`` and ``month`` (first day) of the wall-clock call time."""
-    return (
-        calls.withColumn("call_date", F.to_date("call_time"))
-        .withColumn("call_hour", F.hour("call_time"))
-        .withColumn("month", F.trunc(F.col("call_date"), "month"))
-    )
+    d = F.to_date("call_time")
+    return calls.select("*", d.alias("call_date"), F.hour("call_time").alias("call_hour"), F.trunc(d, "month").alias("month"))
 
 
 def clean_dispositions(calls: DataFrame, default: str = "Missed") -> DataFrame:
     """``class`` and ``code``: trimmed reason labels, ``Missed`` when null or blank."""
-    return calls.withColumn("class", clean_label(F.col("disposition_class"), default)).withColumn(
-        "code", clean_label(F.col("disposition_code"), default)
+    return calls.select(
+        "*",
+        clean_label(F.col("disposition_class"), default).alias("class"),
+        clean_label(F.col("disposition_code"), default).alias("code"),
     )
 
 
 def add_durations(calls: DataFrame) -> DataFrame:
     """``talk_sec``, ``acw_sec`` and ``ivr_sec``; invalid duration text is null."""
-    return (
-        calls.withColumn("talk_sec", hms_seconds(F.col("user_talk_time")))
-        .withColumn("acw_sec", hms_seconds(F.col("acw_duration")))
-        .withColumn("ivr_sec", hms_seconds(F.col("ivr_time")))
+    return calls.select(
+        "*",
+        hms_seconds(F.col("user_talk_time")).alias("talk_sec"),
+        hms_seconds(F.col("acw_duration")).alias("acw_sec"),
+        hms_seconds(F.col("ivr_time")).alias("ivr_sec"),
     )
 
 

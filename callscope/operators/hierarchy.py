@@ -75,19 +75,15 @@ def label_counts(
     if p.excluded:
         df = df.filter(~F.col("l1").isin(*p.excluded))
     collapsed = F.col("l1").isin(*p.collapsed) if p.collapsed else F.lit(False)
+    none = F.lit(None).cast("string")
     if p.three_levels:
         in_group = F.col("l1") == p.group_label
-        df = df.withColumn(
-            "l2", F.when(collapsed, F.lit(None).cast("string")).when(in_group, src).otherwise(code)
-        ).withColumn(
-            "l3",
-            F.when(in_group & ~raw_code.isin(*p.no_leaf_codes), raw_code).otherwise(
-                F.lit(None).cast("string")
-            ),
+        return df.select(
+            "*",
+            F.when(collapsed, none).when(in_group, src).otherwise(code).alias("l2"),
+            F.when(in_group & ~raw_code.isin(*p.no_leaf_codes), raw_code).otherwise(none).alias("l3"),
         )
-    else:
-        df = df.withColumn("l2", F.when(collapsed, F.lit(None).cast("string")).otherwise(code))
-    return df
+    return df.select("*", F.when(collapsed, none).otherwise(code).alias("l2"))
 
 
 def rollup_hierarchy(labelled: DataFrame, p: Profile) -> DataFrame:

@@ -67,16 +67,17 @@ def monthly_node_stats(
         .agg(*[F.sum(F.when(F.col("period") == k, F.col("call_count"))).alias(f"{k}_calls") for k in PERIODS])
     )
     out = sums.join(F.broadcast(days), "month")
+    cols = [F.col("month")] + [F.col(c) for c in nodes]
     for k in PERIODS:
-        out = out.withColumn(f"{k}_calls", F.coalesce(F.col(f"{k}_calls"), F.lit(0)).cast("long"))
-        out = out.withColumn(f"{k}_avg", _safe_avg(F.col(f"{k}_calls"), F.col(f"{k}_days")))
-    return out
+        calls = F.coalesce(F.col(f"{k}_calls"), F.lit(0)).cast("long")
+        cols += [calls.alias(f"{k}_calls"), F.col(f"{k}_days"), _safe_avg(calls, F.col(f"{k}_days")).alias(f"{k}_avg")]
+    return out.select(*cols)
 
 
 def with_spike(df: DataFrame, value: str, baseline: str) -> DataFrame:
     """Add ``is_spike`` and ``pct`` of ``value`` against ``baseline``."""
     v, b = F.col(value), F.col(baseline)
-    return df.withColumn("is_spike", spike_flag(v, b)).withColumn("pct", spike_pct(v, b))
+    return df.select("*", spike_flag(v, b).alias("is_spike"), spike_pct(v, b).alias("pct"))
 
 
 def monthly_spikes(stats: DataFrame, p: Profile) -> DataFrame:
