@@ -927,6 +927,78 @@ SELECT call_id, call_time, CAST(call_time AS DATE) AS call_date, CAST(hour(call_
 FROM calls WHERE call_id IS NOT NULL AND call_time IS NOT NULL
 """
 
+# The long monthly report: MTD and baseline averages per node and month, then
+# each observed date's count with its daily flag.
+MONTH_MATRIX = (
+    "WITH ms AS (" + MONTHLY_SPIKES + "),\nds AS (" + DAILY_SPIKES + ")\n"
+    + """
+SELECT month, level, l1, l2, 'mtd' AS period, mtd_avg AS call_count_avg, is_spike FROM ms
+UNION ALL
+SELECT month, level, l1, l2, 'prev', prev_avg, false FROM ms
+UNION ALL
+SELECT date_trunc('month', call_date)::DATE, level, l1, l2, strftime(call_date, '%Y-%m-%d'),
+  CAST(n AS DOUBLE), is_spike
+FROM ds WHERE date_trunc('month', call_date)::DATE IN (SELECT month FROM ms)
+"""
+)
+
+WRITE_MONTHLY_REPORTS = (
+    "SELECT month, level, l1, l2, period, call_count_avg FROM (" + MONTH_MATRIX + ")"
+)
+
+# Hourly slot counts the service stream keeps: lookback dates only, with the
+# legacy label read as missed in both class and code.
+STREAM_INTRADAY_SERVICE = _with(SERVICE_CALLS) + """
+SELECT call_date, call_hour,
+  CASE WHEN cls = '(Unclassified)' THEN 'Missed' ELSE cls END AS class,
+  CASE WHEN cd = '(Unclassified)' THEN 'Missed' ELSE cd END AS code,
+  count(*) AS call_count
+FROM sc WHERE call_date >= DATE '2026-07-06' GROUP BY ALL
+"""
+
+STREAM_INTRADAY_SALES = _with(SALES_CALLS) + """
+SELECT call_date, call_hour, count(*) AS call_count,
+  count(DISTINCT CASE WHEN NOT (user_talk_time IS NULL OR user_talk_time = '00:00:00') THEN user_id END)
+    AS agents_on_call
+FROM sc WHERE call_date >= DATE '2026-07-06' GROUP BY ALL
+"""
+
+STREAM_SPIKE_FLAGS = HOURLY_SEVERITY_SERVICE
+
+
+def _row_counts(tables: dict[str, str]) -> str:
+    """One ``(table_name, row_count)`` row per named statement."""
+    parts = [
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in tables.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+SERVICE_REFRESH = _row_counts({
+    "daily_counts": DAILY_COUNTS,
+    "service_daily_metrics": SERVICE_DAILY_METRICS,
+    "hourly_counts": HOURLY_COUNTS,
+    "service_daily_csat": SERVICE_DAILY_CSAT,
+    "daily_repeat_callers": DAILY_REPEAT_CALLERS,
+})
+
+SALES_HOURLY_COUNTS = _with(SALES_CALLS) + """
+SELECT call_date, call_hour, cls AS disposition_class, cd AS disposition_code, count(*) AS call_count
+FROM sc WHERE call_date >= DATE '2026-07-06' GROUP BY ALL
+"""
+
+SALES_REFRESH = _row_counts({
+    "sales_daily_counts": SALES_DAILY_COUNTS,
+    "sales_daily_metrics": SALES_DAILY_METRICS,
+    "hourly_counts": SALES_HOURLY_COUNTS,
+    "hourly_agents": HOURLY_AGENTS,
+    "sales_daily_csat": SALES_DAILY_CSAT,
+    "first_calls": FIRST_CALLS,
+    "ingest_bookings": INGEST_BOOKINGS,
+})
+
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_counts": DAILY_COUNTS,
     "sales_daily_counts": SALES_DAILY_COUNTS,
@@ -991,4 +1063,13 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_surveys": INGEST_SURVEYS,
     "sales_spike_drivers": SALES_SPIKE_DRIVERS,
     "ingest_calls": INGEST_CALLS,
+    "month_matrix": MONTH_MATRIX,
+    "write_monthly_reports": WRITE_MONTHLY_REPORTS,
+    "stream_intraday_service": STREAM_INTRADAY_SERVICE,
+    "stream_intraday_sales": STREAM_INTRADAY_SALES,
+    "stream_spike_flags": STREAM_SPIKE_FLAGS,
+    "service_refresh": SERVICE_REFRESH,
+    "sales_refresh": SALES_REFRESH,
+    "sales_hourly_counts": SALES_HOURLY_COUNTS,
+    "ingest_bookings_rows": INGEST_BOOKINGS,
 }
