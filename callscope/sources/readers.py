@@ -8,12 +8,11 @@ by name.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callscope.session import path_exists
 from callscope.sources.schemas import BOOKINGS_SCHEMA, CALLS_SCHEMA, SURVEYS_SCHEMA
 
 
@@ -54,7 +53,7 @@ def read_surveys(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 def read_bookings(spark: SparkSession, path: str | None, fmt: str = "parquet") -> DataFrame:
     """Bookings download, by column name.  A missing download reads as no bookings."""
-    if path is None or (not _is_remote(path) and not os.path.exists(path)):
+    if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], BOOKINGS_SCHEMA)
     return _read(spark, path, BOOKINGS_SCHEMA, fmt)
 
@@ -65,5 +64,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return readers[name](spark, table_path(data_dir, name))
 
 
-def _is_remote(path: str) -> bool:
-    return "://" in path and not path.startswith("file://")
+def read_rollup(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    defaults: dict[str, object] | None = None,
+    required: bool = True,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """A saved aggregate (daily counts, KPIs, hourly counts...) typed to ``schema``.
+
+    Columns are selected by name and cast; a column the saved table lacks
+    takes its value from ``defaults`` (null without one), so tables written
+    before a column was added still load.  A missing optional table reads as
+    empty; a missing required one raises ``FileNotFoundError``.
+    """
+    defaults = defaults or {}
+    if not path_exists(spark, path):
+        if required:
+            raise FileNotFoundError(f"required table missing: {path}")
+        return spark.createDataFrame([], schema)
+    if fmt == "csv":
+        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    else:
+        raw = spark.read.format(fmt).load(path)
+    cols = []
+    for f in schema.fields:
+        if f.name in raw.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)

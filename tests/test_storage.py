@@ -117,3 +117,36 @@ def test_clean_call_records_keeps_dirty_text(spark, sf0001):
     raw = read_table(spark, sf0001, "calls")
     good, bad = clean_call_records(raw)
     assert good.count() + bad.count() == raw.count()
+
+
+def test_read_rollup_casts_fills_defaults_and_tolerates_missing_optional(spark, scratch):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from callscope.sources import read_rollup
+
+    schema = StructType([
+        StructField("call_date", StringType()),
+        StructField("total_calls", LongType()),
+        StructField("avg_aht_sec", DoubleType()),
+        StructField("low_pain_calls", LongType()),
+    ])
+    path = os.path.join(scratch, "metrics")
+    # An older saved table: counts as text, one column not yet present.
+    spark.createDataFrame(
+        [("2026-07-01", "12", "95.5"), ("2026-07-02", "n/a", None)],
+        "call_date string, total_calls string, avg_aht_sec string",
+    ).write.parquet(path)
+    got = read_rollup(spark, path, schema, defaults={"low_pain_calls": 0})
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in schema]
+    assert sorted(got.collect()) == [("2026-07-01", 12, 95.5, 0), ("2026-07-02", None, None, 0)]
+
+    missing = os.path.join(scratch, "absent")
+    assert read_rollup(spark, missing, schema, required=False).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_rollup(spark, missing, schema)
+
+
+def test_missing_bookings_download_reads_as_empty(spark, scratch):
+    from callscope.sources import read_bookings
+
+    assert read_bookings(spark, os.path.join(scratch, "no-such-download.parquet")).count() == 0
