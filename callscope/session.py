@@ -44,6 +44,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created earlier in the same run (a staging area)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     fs, p = _fs(spark, path)

@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 from callscope.operators import calls as C
 from callscope.operators import intraday as I
 from callscope.profile import Profile
-from callscope.session import path_exists
+from callscope.session import delete_own_folder, path_exists
 from callscope.sources.schemas import CALLS_SCHEMA
 from callscope.sources.sinks import write_partitioned
 
@@ -118,9 +118,11 @@ class SlotUpsert:
             merged = kept.unionByName(changed)
         else:
             merged = changed
+        # The merge reads the partitions it replaces, so it is staged first.
         staging = f"{self.target}_staging/batch={batch_id}"
         merged.write.mode("overwrite").parquet(staging)
         write_partitioned(spark.read.schema(self.schema).parquet(staging), self.target, ["call_date"])
+        delete_own_folder(spark, staging)
         if self.after is not None:
             self.after(spark, batch_id)
 
