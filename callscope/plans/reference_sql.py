@@ -999,6 +999,58 @@ SALES_REFRESH = _row_counts({
 })
 
 
+# Sales display order: pinned top, listed middle, unlisted by code point, pinned bottom.
+_SALES_CLASS_ORDER = """
+, ordered AS (
+  SELECT l1 AS class,
+    CASE WHEN list_position(['Sales Queue', 'Booking Queue'], l1) IS NOT NULL THEN 0
+         WHEN list_position(['Others', 'Plan Change', 'Technician Visit', 'Refund', 'Relocation Request',
+                             'Incomplete Call', 'campaign.system.disposition', 'user.forced.logged.off',
+                             'user.transferred.to.campaign'], l1) IS NOT NULL THEN 1
+         WHEN l1 = 'Missed Calls' THEN 3
+         ELSE 2 END AS grp,
+    coalesce(list_position(['Sales Queue', 'Booking Queue'], l1),
+             list_position(['Others', 'Plan Change', 'Technician Visit', 'Refund', 'Relocation Request',
+                            'Incomplete Call', 'campaign.system.disposition', 'user.forced.logged.off',
+                            'user.transferred.to.campaign'], l1), 0) AS pos
+  FROM tax WHERE level = 1
+),
+ranks AS (SELECT class, CAST(row_number() OVER (ORDER BY grp, pos, class COLLATE "C") AS INTEGER) AS class_rank
+          FROM ordered)"""
+
+# Sales highlights: classes averaged over the dates they occur on, children
+# zero-filled over the observed dates; the whole month (today included)
+# against the whole previous month.
+SALES_MONTH_HIGHLIGHTS = _with(SALES_CALLS, SALES_LABELS) + _SALES_CLASS_ORDER + f"""
+, months AS (SELECT UNNEST(generate_series(DATE '2026-03-01', DATE '2026-07-01', INTERVAL 1 MONTH))::DATE AS month),
+cur AS (SELECT m.month, o.call_date FROM months m JOIN obs o ON o.month = m.month AND o.call_date <= {AS_OF}),
+base AS (SELECT m.month, o.call_date FROM months m JOIN obs o ON o.month = m.month - INTERVAL 1 MONTH),
+cls_v AS (SELECT c.month, n.l1, avg(n.call_count) AS v FROM nodes_daily n JOIN cur c USING (call_date)
+          WHERE n.level = 1 GROUP BY ALL),
+cls_b AS (SELECT c.month, n.l1, avg(n.call_count) AS b FROM nodes_daily n JOIN base c USING (call_date)
+          WHERE n.level = 1 GROUP BY ALL),
+cur_n AS (SELECT month, count(*) AS days FROM cur GROUP BY month),
+base_n AS (SELECT month, count(*) AS days FROM base GROUP BY month),
+code_v AS (SELECT s.month, s.l1, s.l2, s.calls / d.days AS v FROM
+            (SELECT c.month, n.l1, n.l2, sum(n.call_count) AS calls
+             FROM nodes_daily n JOIN cur c USING (call_date) WHERE n.level = 2 GROUP BY ALL) s
+           JOIN cur_n d USING (month)),
+code_b AS (SELECT s.month, s.l1, s.l2, s.calls / d.days AS b FROM
+            (SELECT c.month, n.l1, n.l2, sum(n.call_count) AS calls
+             FROM nodes_daily n JOIN base c USING (call_date) WHERE n.level = 2 GROUP BY ALL) s
+           JOIN base_n d USING (month)),
+pool AS (
+  SELECT month, l1, NULL::VARCHAR AS l2, v, b FROM cls_v JOIN cls_b USING (month, l1)
+  UNION ALL
+  SELECT month, l1, l2, v, b FROM code_v JOIN code_b USING (month, l1, l2)
+),
+sp AS (SELECT p.*, r.class_rank, {_SPIKE} FROM pool p LEFT JOIN ranks r ON r.class = p.l1)
+SELECT month, l1, l2, v, b, pct,
+  CAST(row_number() OVER (PARTITION BY month ORDER BY pct DESC, class_rank, l2 NULLS FIRST, l2 COLLATE "C", l1 COLLATE "C") AS INTEGER) AS hl_rank
+FROM sp WHERE is_spike QUALIFY hl_rank <= 8
+"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_counts": DAILY_COUNTS,
     "sales_daily_counts": SALES_DAILY_COUNTS,
@@ -1072,4 +1124,5 @@ REFERENCE_SQL: dict[str, str] = {
     "sales_refresh": SALES_REFRESH,
     "sales_hourly_counts": SALES_HOURLY_COUNTS,
     "ingest_bookings_rows": INGEST_BOOKINGS,
+    "sales_month_highlights": SALES_MONTH_HIGHLIGHTS,
 }

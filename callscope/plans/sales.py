@@ -85,6 +85,13 @@ def sales_monthly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir).monthly_spikes
 
 
+def sales_month_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight biggest sales spikes per shown month among classes and their
+    children (source classes under Sales Queue, codes elsewhere): the whole
+    month so far, today included, against the previous calendar month."""
+    return report(spark, data_dir).month_highlights
+
+
 def hide_idle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly node totals, dropping nodes without calls in the current month."""
     return report(spark, data_dir).hide_idle_rows
