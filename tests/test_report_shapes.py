@@ -43,7 +43,7 @@ def _service_rows():
         {"call_time": at(d9, 9, 40)},
         {"call_time": at(d9, 12)},
         {"call_time": at(d9, 12, 10), "disposition_class": "(Unclassified)", "disposition_code": "(Unclassified)"},
-        {"call_time": at(d9, 15), "disposition_class": "Others ", "disposition_code": "General Query"},
+        {"call_time": at(d9, 15), "disposition_class": "Others\u00a0", "disposition_code": "General Query"},
     ]
     # The reporting date itself.
     rows.append({"call_time": at(AS_OF, 8, 15), "disposition_class": "Others", "disposition_code": "General Query"})
