@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Survey call time: month/day/two-digit year, 12-hour clock, AM or PM.
-_SURVEY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2}) ?([AaPp][Mm])$"
+_SURVEY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2} ?[AaPp][Mm]\z"
 
 # Booking time: year-month-day hour:minute[:second]; fields may be unpadded.
-_BOOKING = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]+([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
+_BOOKING = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]+([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?\z"
 
 
 def _part(c: Column, pattern: str, i: int) -> Column:
@@ -28,12 +28,15 @@ def parse_survey_time(c: Column) -> Column:
     """
     t = F.trim(c)
     ok = t.rlike(_SURVEY)
-    month = _part(t, _SURVEY, 1).try_cast("int")
-    day = _part(t, _SURVEY, 2).try_cast("int")
-    year = _part(t, _SURVEY, 3).try_cast("int") + 2000
-    hour12 = _part(t, _SURVEY, 4).try_cast("int")
-    minute = _part(t, _SURVEY, 5).try_cast("int")
-    pm = F.upper(_part(t, _SURVEY, 6)) == "PM"
+    # The fields split on single characters; ``get`` gives null (not an
+    # error) on rows of another shape, which the shape check then rejects.
+    parts = F.split(F.translate(t, "/ ", "::"), ":")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int") + 2000
+    hour12 = F.get(parts, 3).try_cast("int")
+    minute = F.substring(F.get(parts, 4), 1, 2).try_cast("int")
+    pm = F.upper(F.substring(t, -2, 2)) == "PM"
     hour = F.when(hour12 == 12, 0).otherwise(hour12) + F.when(pm, 12).otherwise(0)
     valid = ok & hour12.between(1, 12) & (minute < 60)
     return F.when(
