@@ -167,15 +167,15 @@ def refresh(spark: SparkSession, report: LineReport, root: str, line: str) -> li
     """Recompute and publish all of a line's tables as one version.
 
     Repeatable: it is also the repair path for late or edited rows.  The
-    narrow scoped calls feed several tables, so they are persisted for the
-    duration of the run.
+    scoped calls are not cached: each table's scan reads only its own columns
+    with the line's filters pushed to Parquet, which at scale costs less than
+    keeping every scoped row (notes included) in executor memory and disk.
     """
-    report.line_calls.persist()
+    specs = service_tables(report) if line == "service" else sales_tables(report)
     try:
-        specs = service_tables(report) if line == "service" else sales_tables(report)
         return publish(spark, root, specs)
     finally:
-        report.line_calls.unpersist()
+        report.release()
 
 
 def service_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
