@@ -31,3 +31,24 @@ def test_no_python_udf(spark, sf001, name):
 def test_conversion_is_an_equi_join(spark, sf001):
     plan = _plan(job("converted_leads")(spark, sf001))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def _report_jobs():
+    import inspect
+
+    from callscope.plans import sales, service
+
+    out = []
+    for module in (service, sales):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and name != "report" and params[:2] == ["spark", "data_dir"]:
+                out.append(name)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("name", _report_jobs())
+def test_no_pair_explosion_or_python_in_any_report(spark, sf0001, name):
+    plan = _plan(job(name)(spark, sf0001))
+    for marker in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan, marker
