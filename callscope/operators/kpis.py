@@ -68,11 +68,12 @@ def missed_rate(metrics: DataFrame, periods: DataFrame, p: Profile, as_of: dt.da
 
 
 def daily_transfers(labelled: DataFrame, p: Profile) -> DataFrame:
-    """Transferred calls per date, counted after relabelling: those in collapsed
-    (or excluded) classes are not counted."""
-    collapsed = F.col("l1").isin(*p.collapsed) if p.collapsed else F.lit(False)
+    """Transferred calls per date, counted on the report's child label after
+    relabelling: calls in collapsed or excluded classes, and under the group
+    label of a three-level line (whose children are source classes), are not
+    counted."""
     return (
-        labelled.filter((F.col("disposition_code") == p.transfer_code) & ~collapsed)
+        labelled.filter(F.col("l2") == p.transfer_code)
         .groupBy("call_date")
         .agg(F.sum("call_count").cast("long").alias("transfers"))
     )

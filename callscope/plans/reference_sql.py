@@ -1051,6 +1051,37 @@ FROM sp WHERE is_spike QUALIFY hl_rank <= 8
 """
 
 
+# Sales period KPIs: month-to-date includes the reporting date; the baseline is
+# the previous calendar month; observed dates are those with a kept sales call.
+_SALES_MET = _with(SALES_CALLS, SALES_LABELS) + ", met AS (" + SALES_DAILY_METRICS + ")" + _SALES_KPI_PERIODS.format(mtd_op="<=")
+
+SALES_PERIOD_MEANS = _SALES_MET + """
+, agg AS (SELECT month, period, avg(total_calls) AS avg_calls, avg(avg_aht_sec) AS avg_aht_sec,
+                 avg(agents_logged) AS avg_agents, avg(avg_queue_wait_sec) AS avg_queue_wait_sec
+          FROM per JOIN met USING (call_date) GROUP BY ALL)
+SELECT g.month, g.period, avg_calls, avg_aht_sec, avg_agents, avg_queue_wait_sec
+FROM grid g LEFT JOIN agg USING (month, period)
+"""
+
+SALES_MISSED_RATE = _SALES_MET + """
+, agg AS (SELECT month, period, sum(total_calls) AS calls, sum(missed_calls) AS missed
+          FROM per JOIN met USING (call_date) GROUP BY ALL)
+SELECT g.month, g.period, CAST(coalesce(calls, 0) AS BIGINT) AS calls, CAST(coalesce(missed, 0) AS BIGINT) AS missed,
+  CASE WHEN coalesce(calls, 0) = 0 THEN 0.0 ELSE missed / calls * 100 END AS missed_pct
+FROM grid g LEFT JOIN agg USING (month, period)
+"""
+
+# Transfers are looked up on the child label: the code, except under Sales
+# Queue (source classes) and in collapsed classes (no children).
+SALES_TRANSFER_RATE = _SALES_MET + """
+, tr AS (SELECT call_date, count(*) AS transfers FROM kept WHERE l2 = 'user.transferred.to.aq' GROUP BY call_date),
+agg AS (SELECT month, period, sum(coalesce(transfers, 0)) AS transfers, sum(total_calls) AS calls
+        FROM per JOIN met USING (call_date) LEFT JOIN tr USING (call_date) GROUP BY ALL)
+SELECT g.month, g.period, CAST(coalesce(transfers, 0) AS BIGINT) AS transfers, CAST(coalesce(calls, 0) AS BIGINT) AS calls,
+  CASE WHEN coalesce(calls, 0) = 0 THEN 0.0 ELSE transfers / calls * 100 END AS transfer_pct
+FROM grid g LEFT JOIN agg USING (month, period)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "daily_counts": DAILY_COUNTS,
     "sales_daily_counts": SALES_DAILY_COUNTS,
@@ -1125,4 +1156,7 @@ REFERENCE_SQL: dict[str, str] = {
     "sales_hourly_counts": SALES_HOURLY_COUNTS,
     "ingest_bookings_rows": INGEST_BOOKINGS,
     "sales_month_highlights": SALES_MONTH_HIGHLIGHTS,
+    "sales_period_means": SALES_PERIOD_MEANS,
+    "sales_missed_rate": SALES_MISSED_RATE,
+    "sales_transfer_rate": SALES_TRANSFER_RATE,
 }

@@ -71,6 +71,23 @@ def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir).conversion_rate()
 
 
+def sales_period_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain means of daily sales volume, handle time, agents and queue wait per
+    month-to-date (today included) and previous month."""
+    return report(spark, data_dir).period_means()
+
+
+def sales_missed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales missed-call percentage per month and period, as a ratio of sums."""
+    return report(spark, data_dir).missed_rate()
+
+
+def sales_transfer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sales calls transferred to the agent queue per month and period,
+    counted on the report's child labels (none under Sales Queue)."""
+    return report(spark, data_dir).transfer_rate()
+
+
 def csat_rate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir).csat_rate()
 
