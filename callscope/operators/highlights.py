@@ -72,8 +72,10 @@ def highlights(
     codes = code_v.join(code_b, ["month", "l1", "l2"])
 
     pooled = with_spike(classes.unionByName(codes), "v", "b").filter(F.col("is_spike"))
+    # The rank table grows with the number of labels, so no broadcast hint:
+    # adaptive execution broadcasts it when its measured size allows.
     ranks = class_ranks.select(F.col("class").alias("l1"), "class_rank")
-    pooled = pooled.join(F.broadcast(ranks), "l1", "left")
+    pooled = pooled.join(ranks, "l1", "left")
     w = Window.partitionBy("month").orderBy(
         F.desc("pct"), F.asc("class_rank"), F.col("l2").asc_nulls_first(), F.asc("l1")
     )
