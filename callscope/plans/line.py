@@ -324,54 +324,70 @@ class LineReport:
         return I.active_labels(self.driver_baselines)
 
     # ---- KPI report -------------------------------------------------------
+    def _daily_conversion(self) -> DataFrame:
+        """``(call_date, leads, converted)`` per lead date."""
+        leads = self.first_calls.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"))
+        conv = self.converted_leads.groupBy("call_date").agg(F.count(F.lit(1)).alias("converted"))
+        out = leads.join(conv, "call_date", "left")
+        return out.withColumn("converted", F.coalesce(F.col("converted"), F.lit(0)))
+
     def daily_kpis(self) -> DataFrame:
-        """``(call_date, kpi, value)``: each KPI's value on each observed date."""
+        """``(call_date, kpi, value)``: each of the line's KPIs on each observed date."""
+        kpis = self.p.kpis
         transfers = K.daily_transfers(self.labelled, self.p)
-        m = self.daily_metrics
-        rep = self.daily_repeat_callers.select(
-            "call_date", F.col("total_calls").alias("rep_calls"), F.col("unique_callers").alias("rep_unique")
+        daily = (
+            self.calendar.select("call_date")
+            .join(self.daily_metrics, "call_date", "left")
+            .join(transfers, "call_date", "left")
+            .join(self.observed_csat, "call_date", "left")
         )
-        csat = self.observed_csat
-        daily = self.calendar.select("call_date").join(m, "call_date", "left").join(transfers, "call_date", "left")
-        daily = daily.join(rep, "call_date", "left").join(csat, "call_date", "left")
+        if "repeat_pct" in kpis:
+            rep = self.daily_repeat_callers.select(
+                "call_date", F.col("total_calls").alias("rep_calls"), F.col("unique_callers").alias("rep_unique")
+            )
+            daily = daily.join(rep, "call_date", "left")
+        if "conversion_pct" in kpis:
+            daily = daily.join(self._daily_conversion(), "call_date", "left")
 
         def pct(num, den):
             return F.try_divide(F.col(num).cast("double"), F.col(den)) * 100.0
 
-        cols = {
-            "calls_per_day": F.col("total_calls").cast("double"),
-            "avg_aht_sec": F.col("avg_aht_sec"),
-            "agents": F.col("agents_logged").cast("double"),
-            "missed_pct": pct("missed_calls", "total_calls"),
-            "transfer_pct": F.coalesce(pct("transfers", "total_calls"), F.lit(0.0)),
-            "repeat_pct": F.try_divide((F.col("rep_calls") - F.col("rep_unique")).cast("double"), F.col("rep_calls")) * 100.0,
+        builders = {
+            "calls_per_day": lambda: F.col("total_calls").cast("double"),
+            "avg_aht_sec": lambda: F.col("avg_aht_sec"),
+            "agents": lambda: F.col("agents_logged").cast("double"),
+            "missed_pct": lambda: pct("missed_calls", "total_calls"),
+            "transfer_pct": lambda: F.coalesce(pct("transfers", "total_calls"), F.lit(0.0)),
+            "repeat_pct": lambda: F.try_divide((F.col("rep_calls") - F.col("rep_unique")).cast("double"), F.col("rep_calls")) * 100.0,
+            "csat_pct": lambda: F.col("csat_pct") if self.p.survey_rule == "numeric" else pct("csat_satisfied", "total_responded"),
+            "low_priority_share_pct": lambda: pct("low_pain_calls", "total_calls"),
+            "avg_queue_wait_sec": lambda: F.col("avg_queue_wait_sec"),
+            "conversion_pct": lambda: pct("converted", "leads"),
         }
-        if self.p.survey_rule == "numeric":
-            cols["csat_pct"] = F.col("csat_pct")
-        else:
-            cols["csat_pct"] = pct("csat_satisfied", "total_responded")
-        if self.p.low_priority_queue is not None:
-            cols["low_priority_share_pct"] = pct("low_pain_calls", "total_calls")
-        else:
-            cols["avg_queue_wait_sec"] = F.col("avg_queue_wait_sec")
-        wide = daily.select("call_date", *[c.cast("double").alias(k) for k, c in cols.items()])
-        return wide.unpivot("call_date", list(cols), "kpi", "value")
+        wide = daily.select("call_date", *[builders[k]().cast("double").alias(k) for k in kpis])
+        return wide.unpivot("call_date", list(kpis), "kpi", "value")
 
     def period_kpis(self) -> DataFrame:
-        """``(month, period, kpi, value)``: each KPI for the MTD and baseline periods."""
-        means = self.period_means().select(
-            "month", "period",
-            F.col("avg_calls").alias("calls_per_day"), "avg_aht_sec", F.col("avg_agents").alias("agents"),
-        )
-        parts = [
-            means.unpivot(["month", "period"], ["calls_per_day", "avg_aht_sec", "agents"], "kpi", "value"),
-            self.missed_rate().select("month", "period", F.lit("missed_pct").alias("kpi"), F.col("missed_pct").alias("value")),
-            self.transfer_rate().select("month", "period", F.lit("transfer_pct").alias("kpi"), F.col("transfer_pct").alias("value")),
-            self.csat_rate().select("month", "period", F.lit("csat_pct").alias("kpi"), F.col("csat_pct").alias("value")),
-            self.repeat_rate().select("month", "period", F.lit("repeat_pct").alias("kpi"), F.col("repeat_pct").alias("value")),
-        ]
-        if self.p.low_priority_queue is not None:
-            parts.append(self.queue_share().select("month", "period", F.lit("low_priority_share_pct").alias("kpi"), F.col("share_pct").alias("value")))
+        """``(month, period, kpi, value)``: each of the line's KPIs for the MTD and baseline periods."""
+        kpis = self.p.kpis
+
+        def one(df: DataFrame, kpi: str, col: str) -> DataFrame:
+            return df.select("month", "period", F.lit(kpi).alias("kpi"), F.col(col).alias("value"))
+
+        means = self.period_means()
+        sources = {
+            "calls_per_day": lambda: one(means, "calls_per_day", "avg_calls"),
+            "avg_aht_sec": lambda: one(means, "avg_aht_sec", "avg_aht_sec"),
+            "agents": lambda: one(means, "agents", "avg_agents"),
+            "avg_queue_wait_sec": lambda: one(means, "avg_queue_wait_sec", "avg_queue_wait_sec"),
+            "missed_pct": lambda: one(self.missed_rate(), "missed_pct", "missed_pct"),
+            "transfer_pct": lambda: one(self.transfer_rate(), "transfer_pct", "transfer_pct"),
+            "csat_pct": lambda: one(self.csat_rate(), "csat_pct", "csat_pct"),
+            "repeat_pct": lambda: one(self.repeat_rate(), "repeat_pct", "repeat_pct"),
+            "low_priority_share_pct": lambda: one(self.queue_share(), "low_priority_share_pct", "share_pct"),
+            "conversion_pct": lambda: one(self.conversion_rate(), "conversion_pct", "conversion_pct"),
+        }
+        parts = [sources[k]() for k in kpis]
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)

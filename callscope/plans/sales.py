@@ -88,6 +88,15 @@ def sales_transfer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir).transfer_rate()
 
 
+def sales_kpi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales KPI report in long form: one row per (month, KPI, column) with
+    the month-to-date and previous-month values and each observed day."""
+    from callscope.operators.reports import kpi_matrix as matrix
+
+    r = report(spark, data_dir)
+    return matrix(r.daily_kpis(), r.period_kpis())
+
+
 def csat_rate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir).csat_rate()
 

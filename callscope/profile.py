@@ -77,6 +77,11 @@ class Profile:
     survey_queues: tuple[str, ...] = ()
     survey_rule: str = "text"           # "text" (service) or "numeric" (sales)
     csat_weighting: str = "mean_daily"  # "mean_daily" or "ratio"
+    # KPIs of the line's KPI report, in display order.
+    kpis: tuple[str, ...] = (
+        "calls_per_day", "missed_pct", "avg_aht_sec", "agents", "transfer_pct",
+        "csat_pct", "repeat_pct", "low_priority_share_pct",
+    )
     # --- intraday ----------------------------------------------------------
     intraday_first_hour: int = 8
     intraday_last_hour: int = 22
@@ -194,6 +199,10 @@ SALES = Profile(
     survey_queues=("sales_queue",),
     survey_rule="numeric",
     csat_weighting="ratio",
+    kpis=(
+        "calls_per_day", "missed_pct", "avg_aht_sec", "agents", "avg_queue_wait_sec",
+        "transfer_pct", "csat_pct", "conversion_pct",
+    ),
     intraday_first_hour=8,
     intraday_last_hour=21,
     intraday_lookback_days=7,

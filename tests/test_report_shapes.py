@@ -215,3 +215,38 @@ def test_sales_spike_codes_only_for_classes_with_several_codes(spark):
         (spike_day, 10, "Sales Queue", "Asked", 3, 1),
         (spike_day, 10, "Sales Queue", "Booked", 2, 2),
     ]
+
+
+def test_sales_kpi_matrix_cells(spark):
+    from tests.builders import bookings
+
+    def sale(day, hour, **kw):
+        return dict({"call_time": at(day, hour), "queue_name": "sales_queue"}, **kw)
+
+    d8, d9 = D(2026, 6, 8), D(2026, 6, 9)
+    rows = [
+        sale(D(2026, 5, 5), 10, disposition_class="Refund"),
+        sale(d8, 10, disposition_class="Sales-Price", phone="9000000001"),
+        sale(d8, 11, disposition_class="Refund", phone="9000000002", user_talk_time=None, ivr_time=None),
+        sale(d9, 11, disposition_class="Sales-Price", phone=" +91-90000 00003", ivr_time="00:01:00"),
+    ]
+    booked = bookings(spark, [
+        {"mobile": "919000000001", "booking_confirm_time": "2026-06-09 12:00:00"},
+        {"mobile": "919000000001", "booking_confirm_time": "2026-06-09 12:00:00"},  # a repeated row
+    ])
+    report = LineReport(calls(spark, rows), SALES, AS_OF, surveys=surveys(spark, []), bookings=booked)
+    got = {(r.month, r.kpi, r.period): r.value
+           for r in R.kpi_matrix(report.daily_kpis(), report.period_kpis()).collect()}
+    june = D(2026, 6, 1)
+    assert {k[1] for k in got} == set(SALES.kpis)
+    assert got[(june, "calls_per_day", "2026-06-08")] == pytest.approx(2.0)
+    # The call without talk time is missed; its wait counts as 0.
+    assert got[(june, "missed_pct", "2026-06-08")] == pytest.approx(50.0)
+    assert got[(june, "avg_aht_sec", "2026-06-08")] == pytest.approx(70.0)
+    assert got[(june, "avg_queue_wait_sec", "2026-06-08")] == pytest.approx(15.0)
+    # One lead a day; only the first is followed by a booking.
+    assert got[(june, "conversion_pct", "2026-06-08")] == pytest.approx(100.0)
+    assert got[(june, "conversion_pct", "2026-06-09")] == pytest.approx(0.0)
+    assert got[(june, "conversion_pct", "mtd")] == pytest.approx(50.0)
+    assert got[(june, "avg_queue_wait_sec", "mtd")] == pytest.approx(37.5)
+    assert got[(june, "calls_per_day", "baseline")] == pytest.approx(1.0)
