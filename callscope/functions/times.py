@@ -1,8 +1,9 @@
 """Parsing of the exports' text timestamps, zone-free.
 
-Fields are pulled out with anchored regular expressions and assembled with
-``try_make_timestamp_ntz``, so impossible dates become null instead of
-failing the job, and no session time zone is involved.
+Each value's shape is checked with one anchored regular expression; the
+fields are then split out and assembled with ``try_make_timestamp_ntz``, so
+impossible dates become null instead of failing the job, and no session time
+zone is involved.
 """
 
 from __future__ import annotations
@@ -14,11 +15,7 @@ from pyspark.sql import functions as F
 _SURVEY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2} ?[AaPp][Mm]\z"
 
 # Booking time: year-month-day hour:minute[:second]; fields may be unpadded.
-_BOOKING = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]+([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?\z"
-
-
-def _part(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i)
+_BOOKING = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]+[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
 
 
 def parse_survey_time(c: Column) -> Column:
@@ -49,17 +46,18 @@ def parse_booking_time(c: Column) -> Column:
     """Trimmed ``yyyy-M-d H:m[:s]`` text to TIMESTAMP_NTZ; anything else is null."""
     t = F.trim(c)
     ok = t.rlike(_BOOKING)
-    sec_txt = _part(t, _BOOKING, 7)
-    sec = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.try_cast("int"))
-    hour = _part(t, _BOOKING, 4).try_cast("int")
-    minute = _part(t, _BOOKING, 5).try_cast("int")
+    # Once the shape is checked, the fields are the runs between separators.
+    parts = F.split(t, "[-: T]+")
+    sec = F.coalesce(F.get(parts, 5).try_cast("int"), F.lit(0))
+    hour = F.get(parts, 3).try_cast("int")
+    minute = F.get(parts, 4).try_cast("int")
     valid = ok & (hour < 24) & (minute < 60) & (sec < 60)
     return F.when(
         valid,
         F.try_make_timestamp_ntz(
-            _part(t, _BOOKING, 1).try_cast("int"),
-            _part(t, _BOOKING, 2).try_cast("int"),
-            _part(t, _BOOKING, 3).try_cast("int"),
+            F.get(parts, 0).try_cast("int"),
+            F.get(parts, 1).try_cast("int"),
+            F.get(parts, 2).try_cast("int"),
             hour,
             minute,
             sec,
