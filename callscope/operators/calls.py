@@ -43,37 +43,47 @@ def scope_calls(calls: DataFrame, p: Profile, as_of: dt.date, start: dt.date | N
     new rule.  Calls stamped after ``as_of`` are ignored.
     """
     first = start or p.history_from
-    return calls.filter(
+    scoped = calls.filter(
         (F.col("call_type") == p.call_type)
         & (F.col("call_time") >= ts_ntz_lit(first))
         & (F.col("call_time") < ts_ntz_lit(as_of + ONE_DAY))
         & queue_predicate(p)
     )
+    if "call_date" in calls.columns:
+        # Ingested calls are stored by call date: the same range on the
+        # partition column lets Spark skip whole date folders.
+        scoped = scoped.filter(F.col("call_date").between(date_lit(first), date_lit(as_of)))
+    return scoped
+
+
+def _add_missing(calls: DataFrame, derived: dict[str, Column]) -> DataFrame:
+    """Add the derived columns a table does not already carry (ingested calls
+    carry them all, parsed once at ingest)."""
+    missing = [c.alias(name) for name, c in derived.items() if name not in calls.columns]
+    return calls.select("*", *missing) if missing else calls
 
 
 def add_calendar(calls: DataFrame) -> DataFrame:
     """``call_date``, ``call_hour`` and ``month`` (first day) of the wall-clock call time."""
     d = F.to_date("call_time")
-    return calls.select("*", d.alias("call_date"), F.hour("call_time").alias("call_hour"), F.trunc(d, "month").alias("month"))
+    return _add_missing(calls, {"call_date": d, "call_hour": F.hour("call_time"), "month": F.trunc(d, "month")})
 
 
 def clean_dispositions(calls: DataFrame, default: str = "Missed") -> DataFrame:
     """``class`` and ``code``: trimmed reason labels, ``Missed`` when null or blank."""
-    return calls.select(
-        "*",
-        clean_label(F.col("disposition_class"), default).alias("class"),
-        clean_label(F.col("disposition_code"), default).alias("code"),
-    )
+    return _add_missing(calls, {
+        "class": clean_label(F.col("disposition_class"), default),
+        "code": clean_label(F.col("disposition_code"), default),
+    })
 
 
 def add_durations(calls: DataFrame) -> DataFrame:
     """``talk_sec``, ``acw_sec`` and ``ivr_sec``; invalid duration text is null."""
-    return calls.select(
-        "*",
-        hms_seconds(F.col("user_talk_time")).alias("talk_sec"),
-        hms_seconds(F.col("acw_duration")).alias("acw_sec"),
-        hms_seconds(F.col("ivr_time")).alias("ivr_sec"),
-    )
+    return _add_missing(calls, {
+        "talk_sec": hms_seconds(F.col("user_talk_time")),
+        "acw_sec": hms_seconds(F.col("acw_duration")),
+        "ivr_sec": hms_seconds(F.col("ivr_time")),
+    })
 
 
 def missed_expr(p: Profile) -> Column:

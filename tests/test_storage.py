@@ -150,3 +150,38 @@ def test_missing_bookings_download_reads_as_empty(spark, scratch):
     from callscope.sources import read_bookings
 
     assert read_bookings(spark, os.path.join(scratch, "no-such-download.parquet")).count() == 0
+
+
+def _rounded(rows):
+    return sorted(
+        tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows
+    )
+
+
+def test_reports_from_ingested_calls_equal_reports_from_the_export(spark, odd, scratch):
+    from callscope.profile import SALES
+
+    res = ingest_call_records(spark, os.path.join(odd, "calls.parquet"), os.path.join(scratch, "ingest"))
+    ingested = spark.read.parquet(res["calls"])
+    raw = read_table(spark, odd, "calls")
+    as_of = dt.date(2026, 7, 14)
+    tables = {
+        SERVICE: ["daily_counts", "daily_metrics", "daily_repeat_callers", "rollup", "monthly_spikes", "hourly_severity"],
+        SALES: ["daily_counts", "daily_metrics", "rollup", "monthly_spikes", "hourly_tiered_spikes", "first_calls"],
+    }
+    for profile, names in tables.items():
+        from_export = LineReport(raw, profile, as_of)
+        from_ingest = LineReport(ingested, profile, as_of)
+        for name in names:
+            a, b = getattr(from_export, name), getattr(from_ingest, name)
+            assert a.columns == b.columns, name
+            assert _rounded(a.collect()) == _rounded(b.collect()), (profile.name, name)
+
+
+def test_ingested_calls_are_pruned_by_date(spark, odd, scratch):
+    res = ingest_call_records(spark, os.path.join(odd, "calls.parquet"), os.path.join(scratch, "ingest"))
+    report = LineReport(spark.read.parquet(res["calls"]), SERVICE, dt.date(2026, 7, 14))
+    plan = report.hourly_counts._jdf.queryExecution().executedPlan().toString()
+    # The intraday lookback reads nine date folders, not the whole history.
+    assert "PartitionFilters: [isnotnull(call_date" in plan
+    assert ">= 2026-07-06)" in plan and "<= 2026-07-14)" in plan
