@@ -185,3 +185,23 @@ def test_ingested_calls_are_pruned_by_date(spark, odd, scratch):
     # The intraday lookback reads nine date folders, not the whole history.
     assert "PartitionFilters: [isnotnull(call_date" in plan
     assert ">= 2026-07-06)" in plan and "<= 2026-07-14)" in plan
+
+
+def test_csv_download_binds_columns_by_name(spark, scratch):
+    from callscope.operators.conversion import clean_bookings
+    from callscope.sources import read_bookings
+
+    # A made-up download: columns in another order, an extra column, a repeated
+    # row, an unreadable time and a short number.
+    path = os.path.join(scratch, "bookings.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("plan_code,booking_confirm_time,extra,mobile,booking_id,booking_channel\n")
+        f.write("M-200,2026-5-3 9:07,x,+91 90000-00001,1,app\n")
+        f.write("M-200,2026-5-3 9:07,x,+91 90000-00001,1,app\n")
+        f.write("TRIAL,pending,y,9000000002,2,web\n")
+        f.write("M-200, 2026-05-04 10:00:30 ,z,555,3,agent\n")
+    df = read_bookings(spark, path, fmt="csv")
+    assert df.columns == ["booking_id", "mobile", "booking_confirm_time", "booking_channel", "plan_code"]
+    assert sorted(r.booking_id for r in df.collect()) == [1, 1, 2, 3]
+    got = [(r.phone_key, r.booking_time) for r in clean_bookings(df).collect()]
+    assert got == [("9000000001", dt.datetime(2026, 5, 3, 9, 7))]
