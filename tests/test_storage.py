@@ -205,3 +205,18 @@ def test_csv_download_binds_columns_by_name(spark, scratch):
     assert sorted(r.booking_id for r in df.collect()) == [1, 1, 2, 3]
     got = [(r.phone_key, r.booking_time) for r in clean_bookings(df).collect()]
     assert got == [("9000000001", dt.datetime(2026, 5, 3, 9, 7))]
+
+
+def test_refresh_from_ingested_calls_publishes_the_same_counts(spark, odd, scratch):
+    res = ingest_call_records(spark, os.path.join(odd, "calls.parquet"), os.path.join(scratch, "ingest"))
+    surveys_df = read_table(spark, odd, "surveys")
+    as_of = dt.date(2026, 7, 14)
+    from_export = refresh(
+        spark, LineReport(read_table(spark, odd, "calls"), SERVICE, as_of, surveys=surveys_df),
+        os.path.join(scratch, "a"), "service",
+    )
+    from_ingest = refresh(
+        spark, LineReport(spark.read.parquet(res["calls"]), SERVICE, as_of, surveys=surveys_df),
+        os.path.join(scratch, "b"), "service",
+    )
+    assert sorted(from_export) == sorted(from_ingest)
