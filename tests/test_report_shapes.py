@@ -250,3 +250,21 @@ def test_sales_kpi_matrix_cells(spark):
     assert got[(june, "conversion_pct", "mtd")] == pytest.approx(50.0)
     assert got[(june, "avg_queue_wait_sec", "mtd")] == pytest.approx(37.5)
     assert got[(june, "calls_per_day", "baseline")] == pytest.approx(1.0)
+
+
+def test_sales_highlights_count_today_and_service_highlights_do_not(spark):
+    may, june = D(2026, 5, 4), D(2026, 6, 8)
+    base = [{"call_time": at(may, 10), "disposition_class": "Refund", "disposition_code": "Status Check"}]
+    # One Refund call on 8 June, four more on the reporting date.
+    cur = [{"call_time": at(june, 10), "disposition_class": "Refund", "disposition_code": "Status Check"}]
+    today = [{"call_time": at(AS_OF, 9, i), "disposition_class": "Refund", "disposition_code": "Status Check"}
+             for i in range(4)]
+    rows = base + cur + today
+    service = LineReport(calls(spark, rows), SERVICE, AS_OF).month_highlights.collect()
+    assert [r for r in service if r.month == D(2026, 6, 1)] == []
+    sales_rows = [dict(r, queue_name="sales_queue") for r in rows]
+    sales = {(r.l1, r.l2): (r.v, r.b, r.pct) for r in
+             LineReport(calls(spark, sales_rows), SALES, AS_OF).month_highlights.collect() if r.month == D(2026, 6, 1)}
+    # 5 calls over 2 June dates against 1 per May date: +150 %.
+    assert sales[("Refund", None)] == (2.5, 1.0, 150)
+    assert sales[("Refund", "Status Check")] == (2.5, 1.0, 150)
