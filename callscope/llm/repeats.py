@@ -41,7 +41,8 @@ _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
-ROWS = "a long, b long, doc_id long, first int, last int, known boolean"
+#: ``place`` packs the first start (from bit 32), the last start (from bit 1) and whether the row is known to repeat.
+ROWS = "a long, b long, doc_id long, place long"
 
 
 class Hashes:
@@ -96,7 +97,7 @@ def _rows(a, b, docs, first, last) -> list[pa.Array]:
     ahead[order[:-1]] = again[order[1:]]
     # Known rows take a key of their own, so they spread over all partitions.
     a = np.where(again, words.mix(docs.astype(np.uint64) * np.uint64(_BASE) + first.astype(np.uint64)), a)
-    return [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(docs), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(again | ahead)]
+    return [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(docs), pa.array(first << 32 | last << 1 | again | ahead)]
 
 
 def _phrase_rows():
@@ -136,15 +137,15 @@ def _start_rows():
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows in order: those that repeat as a whole, and those that share only ``a`` with a neighbour (open)."""
     for table, low, high in with_neighbours(batches):
-        a, b = table["a"].to_numpy(), table["b"].to_numpy()
+        a, b, place = (table[c].to_numpy() for c in ("a", "b", "place"))
         same_a = a[1:] == a[:-1]
         same = same_a & (b[1:] == b[:-1])
         differ = same_a & ~same
-        repeated = np.insert(same, 0, False) | np.append(same, False) | table["known"].to_numpy()
+        repeated = np.insert(same, 0, False) | np.append(same, False) | (place & 1 > 0)
         part = np.insert(differ, 0, False) | np.append(differ, False)
         at = np.flatnonzero((repeated | part)[low:high]) + low
-        rows = table.select(["doc_id", "first", "last"]).take(pa.array(at))
-        yield from rows.append_column("repeated", pa.array(repeated[at])).append_column("open", pa.array(part[at])).combine_chunks().to_batches()
+        columns = [pa.array(table["doc_id"].to_numpy()[at]), pa.array((place[at] >> 32).astype(np.int32)), pa.array((place[at] >> 1 & 0x7FFFFFFF).astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(repeated[at]), pa.array(part[at])], names=["doc_id", "first", "last", "repeated", "open"])
 
 
 def _compared(rows: DataFrame) -> DataFrame:
