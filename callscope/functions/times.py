@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 _SURVEY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2} ?[AaPp][Mm]\z"
 
 # Booking time: year-month-day hour:minute[:second]; fields may be unpadded.
-_BOOKING = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T]+[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
+_BOOKING = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} +[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
 
 
 def parse_survey_time(c: Column) -> Column:
@@ -47,7 +47,7 @@ def parse_booking_time(c: Column) -> Column:
     t = F.trim(c)
     ok = t.rlike(_BOOKING)
     # Once the shape is checked, the fields are the runs between separators.
-    parts = F.split(t, "[-: T]+")
+    parts = F.split(t, "[-: ]+")
     sec = F.coalesce(F.get(parts, 5).try_cast("int"), F.lit(0))
     hour = F.get(parts, 3).try_cast("int")
     minute = F.get(parts, 4).try_cast("int")

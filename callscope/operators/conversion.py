@@ -7,19 +7,18 @@ the first call.
 
 Skew: one forwarding number may carry a large share of all calls and
 bookings.  Bookings are first reduced to one row per (key, date) holding the
-date's latest booking time, which is all the same-day rule needs.  Each lead
-is then expanded to the eight dates of its window, so the equi-join on (key,
-date) matches at most one booking row per expanded lead: output and work are
-linear in leads, whatever the key distribution.
+date's latest booking time, which is all the same-day rule needs.  The far
+fewer bookings are then expanded to the call dates they can convert and reduced
+to one row per (key, call date), so each lead meets at most one row, whatever the
+key distribution.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions import date_lit, parse_booking_time, phone_key
@@ -45,8 +44,13 @@ def first_calls(leads: DataFrame) -> DataFrame:
     """One row per (date, phone key): the earliest call time, cut to whole seconds."""
     keyed = leads.withColumn("phone_key", phone_key(F.col("phone"))).filter(F.col("phone_key").isNotNull())
     return keyed.groupBy("call_date", "phone_key").agg(
-        F.date_trunc("second", F.min("call_time")).cast("timestamp_ntz").alias("first_call_time")
-    )
+        F.min("call_time").alias("first")
+    ).select("call_date", "phone_key", _whole_seconds(F.col("first")).alias("first_call_time"))
+
+
+def _whole_seconds(t: Column) -> Column:
+    """Without the fraction, and without passing through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
 
 
 def clean_bookings(bookings: DataFrame) -> DataFrame:
@@ -62,8 +66,8 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
     return out.filter(F.col("phone_key").isNotNull() & F.col("booking_time").isNotNull()).distinct()
 
 
-def converted_leads(leads: DataFrame, bookings: DataFrame, days: int = 7) -> DataFrame:
-    """Lead-days ``(call_date, phone_key)`` followed by a booking within ``days`` days.
+def mark_converted(leads: DataFrame, bookings: DataFrame, days: int = 7) -> DataFrame:
+    """Lead-days with whether a booking followed within ``days`` days.
 
     ``leads`` has ``call_date``, ``phone_key``, ``first_call_time``;
     ``bookings`` has ``phone_key``, ``booking_time``.  One booking may convert
@@ -72,18 +76,20 @@ def converted_leads(leads: DataFrame, bookings: DataFrame, days: int = 7) -> Dat
     per_day = bookings.groupBy("phone_key", F.to_date("booking_time").alias("booking_date")).agg(
         F.max("booking_time").alias("last_booking_time")
     )
-    window = leads.select(
-        "call_date",
-        "phone_key",
-        "first_call_time",
-        F.explode(F.sequence(F.col("call_date"), F.date_add(F.col("call_date"), days))).alias("booking_date"),
+    reach = per_day.select(
+        "phone_key", "last_booking_time", F.explode(F.sequence(F.date_sub("booking_date", days), F.col("booking_date"))).alias("call_date")
     )
-    hit = window.join(per_day, ["phone_key", "booking_date"]).filter(
-        (F.col("booking_date") > F.col("call_date"))
-        | F.col("first_call_time").isNull()
-        | (F.col("last_booking_time") > F.col("first_call_time"))
+    last = reach.groupBy("call_date", "phone_key").agg(F.max("last_booking_time").alias("last_booking_time"))
+    # A booking of a later date is later than any call of the date.
+    converted = F.coalesce(F.col("first_call_time").isNull() | (F.col("last_booking_time") > F.col("first_call_time")), F.lit(False))
+    return leads.join(last, ["call_date", "phone_key"], "left").select(
+        "call_date", "phone_key", (F.col("last_booking_time").isNotNull() & converted).alias("converted")
     )
-    return hit.select("call_date", "phone_key").distinct()
+
+
+def converted_leads(leads: DataFrame, bookings: DataFrame, days: int = 7) -> DataFrame:
+    """Only the lead-days that converted, as ``(call_date, phone_key)``."""
+    return mark_converted(leads, bookings, days).filter("converted").select("call_date", "phone_key")
 
 
 def phone_keys(calls: DataFrame) -> DataFrame:
@@ -93,7 +99,3 @@ def phone_keys(calls: DataFrame) -> DataFrame:
         .filter(F.col("phone_key").isNotNull())
     )
 
-
-def conversion_window_end(as_of: dt.date, days: int = 7) -> dt.date:
-    """Last call date whose conversion window has fully elapsed by ``as_of``."""
-    return as_of - dt.timedelta(days=days)

@@ -224,3 +224,32 @@ def sales_spike_codes(drivers: DataFrame, slots: DataFrame) -> DataFrame:
     return codes.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "call_date", "call_hour", "class", "code", "n", "rank"
     )
+
+
+def sales_pace(slots: DataFrame) -> DataFrame:
+    """Per date: calls so far, the summed baselines of the same hours, their difference
+    in whole percent (0 without a baseline) and the number of spiking hours."""
+    has = F.col("call_count").isNotNull()
+    out = slots.groupBy("call_date").agg(
+        F.coalesce(F.sum("call_count"), F.lit(0)).cast("long").alias("calls"),
+        F.coalesce(F.sum(F.when(has, F.col("baseline"))), F.lit(0.0)).alias("baseline_sum"),
+        F.count_if("is_spike").alias("spike_slots"),
+    )
+    b = F.col("baseline_sum")
+    diff = F.when(b != 0, half_up_js((F.col("calls") - b) / b * 100.0)).otherwise(F.lit(0).cast("long"))
+    return out.select("call_date", "calls", "baseline_sum", diff.alias("diff_pct"), "spike_slots")
+
+
+def service_spike_codes(drivers: DataFrame, classes: DataFrame, as_of: dt.date, k: int = 5, floor_n: int = 10) -> DataFrame:
+    """Behind each class that drives a spiking hour of ``as_of``: up to ``k`` codes with
+    count or baseline >= ``floor_n``, by % change, and the band of that change."""
+    keys = ["call_date", "call_hour", "class"]
+    codes = drivers.filter(F.col("code").isNotNull() & (F.col("call_date") == date_lit(as_of)))
+    codes = codes.join(F.broadcast(classes.select(*keys)), keys, "left_semi").withColumn("baseline", half_even_1dp(F.col("baseline")))
+    n, b = F.col("n"), F.col("baseline")
+    pct = F.when(b == 0, F.lit(100).cast("long")).otherwise(half_up_js((n - b) / b * 100.0))
+    band = F.when(F.col("pct") >= 25, "red").when(F.col("pct") >= 15, "orange").when(F.col("pct") <= -15, "green").otherwise("none")
+    w = Window.partitionBy("call_hour", "class").orderBy(F.desc("pct"), F.desc("n"), F.asc("code"))
+    out = codes.filter((n >= floor_n) | (b >= floor_n)).withColumn("pct", pct)
+    out = out.withColumn("code_rank", F.row_number().over(w).cast("int")).filter(F.col("code_rank") <= k)
+    return out.select("call_date", "call_hour", "class", "code", "n", "baseline", "pct", band.alias("band"), "code_rank")

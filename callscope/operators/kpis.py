@@ -135,11 +135,11 @@ def queue_share(metrics: DataFrame, periods: DataFrame, p: Profile, as_of: dt.da
     return out.select("month", "period", F.col("share_pct").cast("double"))
 
 
-def conversion_rate(leads: DataFrame, converted: DataFrame, periods: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
-    """Lead-days, converted lead-days (period sums) and their percentage; null with no leads."""
-    per_day = leads.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"))
-    conv = converted.groupBy("call_date").agg(F.count(F.lit(1)).alias("converted"))
-    daily = per_day.join(conv, "call_date", "left")
+def conversion_rate(daily: DataFrame, periods: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
+    """Lead-days, converted lead-days (period sums) and their percentage; null with no leads.
+
+    ``daily`` is ``(call_date, leads, converted)``.
+    """
     out = _by_period(
         daily, periods, p, as_of,
         F.sum("leads").alias("leads"),
@@ -229,3 +229,37 @@ def overall_summary(months: DataFrame, metrics: DataFrame, taxonomy: DataFrame)
         F.col("mean_missed_pct").cast("double"),
         a.select("mean_aht_sec").scalar().cast("double").alias("mean_aht_sec"),
     )
+
+
+def sales_month_summary(rollup: DataFrame, metrics: DataFrame, p: Profile) -> DataFrame:
+    """Per shown month of the sales line: calls, distinct reasons, missed % (ratio of
+    sums) and mean daily handle time, the reporting date included in every figure."""
+    month = F.trunc("call_date", "month").alias("month")
+    nodes = rollup.select(month, "level", "l1", "l2", "call_count").filter(F.col("month") >= date_lit(p.months_from))
+    per = nodes.groupBy("month").agg(
+        F.sum(F.when(F.col("level") == 0, F.col("call_count"))).cast("long").alias("total_calls"),
+        F.count_distinct(F.when(F.col("level") == 2, F.struct("l1", "l2"))).alias("reason_pairs"),
+    )
+    daily = metrics.groupBy(month).agg(_pct(F.sum("missed_calls"), F.sum("total_calls")).alias("missed"), F.avg("avg_aht_sec").cast("double").alias("avg_aht_sec"))
+    return per.join(daily, "month", "left").select("month", "total_calls", "reason_pairs", half_even_1dp(F.col("missed")).alias("missed_pct"), "avg_aht_sec")
+
+
+def sales_overall_summary(months: DataFrame, rollup: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Headline figures of the sales line in one row; ``refreshed_at`` is the time of this computation."""
+    seen = rollup.agg(
+        F.count_distinct(F.trunc("call_date", "month")).alias("months"),
+        F.count_distinct(F.when(F.col("level") == 1, F.col("l1"))).alias("classes"),
+        F.count_distinct(F.when(F.col("level") == 2, F.struct("l1", "l2"))).alias("codes"),
+    )
+    shown = months.agg(
+        F.coalesce(F.sum("total_calls"), F.lit(0)).cast("long").alias("total_calls"),
+        F.coalesce(half_even_1dp(F.avg("missed_pct")), F.lit(0.0)).alias("missed_pct"),
+    )
+    handled = metrics.agg(F.avg("avg_aht_sec").cast("double").alias("avg_aht_sec"))
+    return seen.select(
+        "*",
+        shown.select("total_calls").scalar().alias("total_calls"),
+        shown.select("missed_pct").scalar().alias("missed_pct"),
+        handled.scalar().alias("avg_aht_sec"),
+        F.current_timestamp().alias("refreshed_at"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import date_lit, half_even, half_even_1dp
 from callscope.operators.hierarchy import node_cols
+from callscope.operators.monthly import join_on_nodes
 from callscope.profile import Profile
 
 
@@ -38,6 +39,16 @@ def month_matrix(spikes: DataFrame, day_spikes: DataFrame, p: Profile) -> DataFr
     return mtd.unionByName(prev).unionByName(days)
 
 
+def without_idle_nodes(matrix: DataFrame, rollup: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
+    """The matrix without nodes that have no call in ``as_of``'s month, in that month only."""
+    nodes = list(node_cols(p))
+    month = dt.date(as_of.year, as_of.month, 1)
+    active = rollup.filter((F.col("call_date") >= date_lit(month)) & (F.col("call_count") > 0)).select(*nodes).distinct()
+    now = F.col("month") == date_lit(month)
+    shown = join_on_nodes(matrix.filter(now), active.withColumn("active", F.lit(True)), nodes, "inner").drop("active")
+    return matrix.filter(~now).unionByName(shown)
+
+
 def pivot_month(matrix: DataFrame, month: dt.date, p: Profile) -> DataFrame:
     """Wide report of one month: node rows, then MTD, previous and days newest first.
 
@@ -125,10 +136,11 @@ def intraday_documents(severity: DataFrame, drivers: DataFrame) -> DataFrame:
     code = drivers.filter(F.col("code").isNotNull() & (F.col("n") > 0)).groupBy("call_date", "class", "code").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("call_hour", "n")))).alias("by_hour")
     )
-    codes = code.groupBy("call_date").agg(
-        F.map_from_entries(
-            _sort_by_key(F.collect_list(F.struct(F.concat_ws(" / ", "class", "code").alias("k"), "by_hour")), "k")
-        ).alias("codes")
+    in_class = code.groupBy("call_date", "class").agg(
+        F.map_from_entries(_sort_by_key(F.collect_list(F.struct("code", "by_hour")), "code")).alias("by_code")
+    )
+    codes = in_class.groupBy("call_date").agg(
+        F.map_from_entries(_sort_by_key(F.collect_list(F.struct("class", "by_code")), "class")).alias("codes")
     )
     # The lookback holds a handful of dates, so one ordered window over them is cheap.
     before = Window.orderBy("call_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -210,8 +222,3 @@ def day_label(c: Column) -> Column:
 def hour_label(h: Column) -> Column:
     """``09:00``."""
     return F.concat(F.lpad(h.cast("string"), 2, "0"), F.lit(":00"))
-
-
-def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """A display rank over a small, already aggregated table."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -9,6 +9,7 @@ bounded by dates x labels.
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -28,7 +29,11 @@ from callscope.operators import monthly as M
 from callscope.operators import periods as P
 from callscope.plans import DEFAULT_AS_OF
 from callscope.profile import Profile
-from callscope.sources import read_table
+from callscope.sources import read_table, table_path
+
+#: Reports whose intermediate tables stay cached; older ones are released.
+KEPT_REPORTS = 4
+_kept: deque[LineReport] = deque()
 
 
 class LineReport:
@@ -50,13 +55,20 @@ class LineReport:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, profile: Profile, as_of: dt.date = DEFAULT_AS_OF) -> "LineReport":
-        return cls(
+        # Files may have come since the session last read the folder; tables cached from them are dropped.
+        for name in ("calls", "surveys", "bookings"):
+            spark.catalog.refreshByPath(table_path(data_dir, name))
+        report = cls(
             read_table(spark, data_dir, "calls"),
             profile,
             as_of,
             surveys=read_table(spark, data_dir, "surveys"),
             bookings=read_table(spark, data_dir, "bookings"),
         )
+        _kept.append(report)
+        while len(_kept) > KEPT_REPORTS:
+            _kept.popleft().release()
+        return report
 
     @property
     def history_month(self) -> dt.date:
@@ -186,7 +198,8 @@ class LineReport:
 
     @cached_property
     def recent_highlights(self) -> DataFrame:
-        latest = dt.date(self.as_of.year, self.as_of.month, 1)
+        # The latest month with calls: on the first of a month, before any call, the one before.
+        latest = self.calendar.agg(F.max("month")).first()[0] or dt.date(self.as_of.year, self.as_of.month, 1)
         cur = HL.recent_days_table(self.calendar, self.as_of, latest)
         _, code_base, class_base = HL.month_window_tables(self.periods, self.p)
         code_base = code_base.filter(F.col("month") == date_lit(latest))
@@ -255,7 +268,7 @@ class LineReport:
         return CV.converted_leads(self.first_calls, self.clean_bookings, self.p.conversion_days)
 
     def conversion_rate(self) -> DataFrame:
-        return K.conversion_rate(self.first_calls, self.converted_leads, self.kpi_periods(), self.p, self.as_of)
+        return K.conversion_rate(self._daily_conversion(), self.kpi_periods(), self.p, self.as_of)
 
     # ---- drill ----------------------------------------------------------
     def drill(self, cell: DR.Cell) -> DataFrame:
@@ -326,10 +339,8 @@ class LineReport:
     # ---- KPI report -------------------------------------------------------
     def _daily_conversion(self) -> DataFrame:
         """``(call_date, leads, converted)`` per lead date."""
-        leads = self.first_calls.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"))
-        conv = self.converted_leads.groupBy("call_date").agg(F.count(F.lit(1)).alias("converted"))
-        out = leads.join(conv, "call_date", "left")
-        return out.withColumn("converted", F.coalesce(F.col("converted"), F.lit(0)))
+        marked = CV.mark_converted(self.first_calls, self.clean_bookings, self.p.conversion_days)
+        return marked.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"), F.count_if("converted").alias("converted"))
 
     def daily_kpis(self) -> DataFrame:
         """``(call_date, kpi, value)``: each of the line's KPIs on each observed date."""

@@ -12,10 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callscope.operators import intraday, kpis, reports
 from callscope.operators.drill import Cell
 from callscope.plans import DEFAULT_AS_OF
 from callscope.plans.line import LineReport
-from callscope.profile import SALES
+from callscope.profile import SALES, SALES_WORKBOOK
 
 # Report cell used by the sales drill-through job when none is given.
 DEFAULT_SALES_CELL = Cell(
@@ -152,3 +153,50 @@ def sales_spike_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir).attach_staffing()
+
+
+def _month_matrix(r: LineReport) -> DataFrame:
+    return reports.without_idle_nodes(reports.month_matrix(r.monthly_spikes, r.daily_spikes, r.p), r.rollup, r.p, r.as_of)
+
+
+def sales_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly averages and each day's calls for every class, source class and code,
+    without rows that are idle this month."""
+    return _month_matrix(report(spark, data_dir))
+
+
+def sales_workbook_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same on two levels, under the workbook's own labels."""
+    return _month_matrix(LineReport.from_dir(spark, data_dir, SALES_WORKBOOK))
+
+
+def sales_workbook_class_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class trend as the workbook shows it, its total rounded once from the true total."""
+    return LineReport.from_dir(spark, data_dir, SALES_WORKBOOK).class_trend.select("month", "class", "avg", "avg_int")
+
+
+def sales_class_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales calls per observed day by class and month, with a total row."""
+    return report(spark, data_dir).class_trend.select("month", "class", "avg", "avg_int")
+
+
+def sales_top_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most frequent sales reasons below class level, with calls per observed day by month."""
+    return report(spark, data_dir).top_code_trend
+
+
+def sales_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, reasons, missed percentage and handle time per month, today included."""
+    r = report(spark, data_dir)
+    return kpis.sales_month_summary(r.rollup, r.daily_metrics, r.p)
+
+
+def sales_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the sales line."""
+    r = report(spark, data_dir)
+    return kpis.sales_overall_summary(kpis.sales_month_summary(r.rollup, r.daily_metrics, r.p), r.rollup, r.daily_metrics)
+
+
+def sales_intraday_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lookback date, calls so far against same-hour baselines."""
+    return intraday.sales_pace(report(spark, data_dir).hourly_tiered_spikes)

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callscope.operators import intraday
 from callscope.operators.drill import Cell
 from callscope.plans import DEFAULT_AS_OF
 from callscope.plans.line import LineReport
@@ -281,3 +282,9 @@ def kpi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     r = report(spark, data_dir)
     return matrix(r.daily_kpis(), r.period_kpis())
+
+
+def service_spike_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes behind each class that drives one of today's spiking hours."""
+    r = report(spark, data_dir)
+    return intraday.service_spike_codes(r.driver_baselines, r.service_spike_drivers(), r.as_of)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from callscope.functions import date_lit, parse_booking_time, phone_key
+from callscope.functions import parse_booking_time, phone_key
 from callscope.operators import calls as C
 from callscope.operators import conversion as CV
 from callscope.operators import daily as D
@@ -26,10 +26,11 @@ from callscope.plans.line import LineReport
 from callscope.profile import SALES, SERVICE
 from callscope.session import work_dir
 from callscope.sources import table_path
-from callscope.sources.readers import read_bookings
+from callscope.sources.readers import read_bookings, read_calls, read_surveys
 from callscope.sources.schemas import CALLS_SCHEMA, DRILL_COLUMNS
 from callscope.sources.sinks import (
     TableSpec,
+    current_manifest,
     export_csv,
     export_json,
     publish_snapshot as publish,
@@ -56,28 +57,27 @@ def clean_call_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     never drops one, and repeated rows stay.
     """
     bad = F.col("call_id").isNull() | F.col("call_time").isNull()
-    good = raw.filter(~bad)
+    good = raw.filter(~bad).drop("call_time_text")
     good = C.add_durations(C.clean_dispositions(C.add_calendar(good))).drop("month")
     return good, raw.filter(bad)
 
 
 def ingest_call_records(spark: SparkSession, source: str, out: str, fmt: str = "parquet") -> dict:
     """Read the call export with its declared schema, quarantine rows without id
-    or time, and write the cleaned calls partitioned by ``call_date``."""
-    raw = _read_calls(spark, source, fmt)
-    good, bad = clean_call_records(raw)
-    write_partitioned(good, f"{out}/calls", ["call_date"])
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    if quarantined:
-        log.warning("quarantined %d call rows without id or time", quarantined)
-    return {"calls": f"{out}/calls", "quarantined": quarantined}
+    or time, and store the cleaned calls by ``call_date``.
 
+    An export is complete, so it replaces all that ``out`` held, dates that left
+    the export included.  Quarantined CSV rows keep the text of their call time.
+    """
+    good, bad = clean_call_records(read_calls(spark, source, fmt, keep_text=("call_time",)))
+    counts = dict(publish(spark, out, {"calls": TableSpec(good, partition_by=("call_date",)), "quarantine": TableSpec(bad)}))
+    if counts["quarantine"]:
+        log.warning("quarantined %d call rows without id or time", counts["quarantine"])
+    return {"calls": _path(spark, out, "calls"), "quarantine": _path(spark, out, "quarantine"), "quarantined": counts["quarantine"]}
 
-def _read_calls(spark: SparkSession, source: str, fmt: str) -> DataFrame:
-    from callscope.sources import read_calls
 
-    return read_calls(spark, source, fmt)
+def _path(spark: SparkSession, out: str, table: str) -> str:
+    return current_manifest(spark, out)["tables"][table]["path"]
 
 
 def ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,19 +89,15 @@ def ingest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_survey_records(spark: SparkSession, source: str, out: str) -> dict:
     """Parse survey call times; drop and count unparseable rows; write by survey date."""
-    from callscope.sources import read_surveys
-
     s = D.clean_surveys(read_surveys(spark, source))
     good = s.filter(F.col("survey_time").isNotNull()).select(
         "survey_id", "survey_time", "survey_date", "source_campaign", "queue_name", "feedback_input"
     )
-    write_partitioned(good, f"{out}/surveys", ["survey_date"])
-    total = spark.read.parquet(source).count()
-    kept = spark.read.parquet(f"{out}/surveys").count()
-    dropped = total - kept
+    kept = dict(publish(spark, out, {"surveys": TableSpec(good, partition_by=("survey_date",))}))["surveys"]
+    dropped = spark.read.parquet(source).count() - kept
     if dropped:
         log.warning("dropped %d survey rows with an unreadable call time", dropped)
-    return {"surveys": f"{out}/surveys", "dropped": dropped}
+    return {"surveys": _path(spark, out, "surveys"), "dropped": dropped}
 
 
 def ingest_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,11 +229,6 @@ def export_drill_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_export(spark, path, _drill_schema())
 
 
-def read_calls_for_date_range(spark: SparkSession, ingested: str, first: dt.date, last: dt.date) -> DataFrame:
-    """Cleaned calls of a date range from an ingested table (partition-pruned)."""
-    return spark.read.parquet(ingested).filter(F.col("call_date").between(date_lit(first), date_lit(last)))
-
-
 __all__ = [
     "ingest_calls",
     "ingest_surveys",

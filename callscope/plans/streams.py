@@ -19,7 +19,7 @@ def stream_intraday_service(spark: SparkSession, data_dir: str, as_of: dt.date =
     source = S.stream_source(spark, table_path(data_dir, "calls"))
     q = S.run_service_slots(spark, source, SERVICE, as_of, f"{root}/slots", f"{root}/checkpoint")
     q.awaitTermination()
-    return S.read_slots(spark, f"{root}/slots", S.SERVICE_SLOT_SCHEMA).select(
+    return S.recent_slots(S.read_slots(spark, f"{root}/slots", S.SERVICE_SLOT_SCHEMA), SERVICE, as_of, 8).select(
         "call_date", "call_hour", "class", "code", "call_count"
     )
 
@@ -29,7 +29,7 @@ def stream_intraday_sales(spark: SparkSession, data_dir: str, as_of: dt.date = D
     source = S.stream_source(spark, table_path(data_dir, "calls"))
     q = S.run_sales_slots(spark, source, SALES, as_of, f"{root}/slots", f"{root}/checkpoint")
     q.awaitTermination()
-    return S.read_slots(spark, f"{root}/slots", S.SALES_SLOT_SCHEMA).select(
+    return S.recent_slots(S.read_slots(spark, f"{root}/slots", S.SALES_SLOT_SCHEMA), SALES, as_of, 8).select(
         "call_date", "call_hour", "call_count", "agents_on_call"
     )
 

@@ -14,7 +14,7 @@ frozen :class:`Profile`.  Four profiles ship with the library:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,6 @@ class Profile:
     # month -> (first, last) date of the baseline period used instead of
     # the whole previous calendar month.
     baseline_overrides: tuple[tuple[dt.date, dt.date, dt.date], ...] = ()
-    hide_idle_current_month: bool = False
     # --- KPIs --------------------------------------------------------------
     missed_rule: str = "class"          # "class": blank/Missed class; "talk": no talk time
     aht_rule: str = "talk_positive"     # "talk_positive" or "answered"
@@ -88,7 +87,6 @@ class Profile:
     intraday_lookback_days: int = 8
     baseline_window: int = 7
     hourly_baseline_decimals: int | None = 1
-    hourly_rule: str = "flat"           # "flat" (red/orange) or "tiered"
     red_pct: float = 25.0
     orange_pct: float = 15.0
     # --- conversion --------------------------------------------------------
@@ -99,7 +97,6 @@ class Profile:
     label_prefixes: tuple[str, ...] = ()
     trend_total_rule: str = "sum_of_rounded"   # or "rounded_total"
     workbook: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "Profile":
         return replace(self, **changes)
@@ -150,7 +147,6 @@ SERVICE = Profile(
     intraday_last_hour=22,
     intraday_lookback_days=8,
     hourly_baseline_decimals=1,
-    hourly_rule="flat",
     trend_total_rule="sum_of_rounded",
 )
 
@@ -192,7 +188,6 @@ SALES = Profile(
     ),
     pinned_bottom=("Missed Calls",),
     today_in_mtd=True,
-    hide_idle_current_month=True,
     missed_rule="talk",
     aht_rule="answered",
     low_priority_queue=None,
@@ -207,7 +202,6 @@ SALES = Profile(
     intraday_last_hour=21,
     intraday_lookback_days=7,
     hourly_baseline_decimals=None,
-    hourly_rule="tiered",
     leads_from=_D(2026, 5, 1),
     # SQL LIKE patterns of lead classes; '_' is a one-character wildcard.
     lead_class_patterns=("Sales-%", "Sales/%", "Sale_%", "Sale/%"),
@@ -230,11 +224,10 @@ SERVICE_WORKBOOK = SERVICE.with_(
 
 SALES_WORKBOOK = SALES.with_(
     name="sales_workbook",
+    missed_aliases=("(Unclassified)",),
     merges=(PrefixMerge(("Sales-", "Sales "), "Sales Queue"),),
     three_levels=False,
     today_in_mtd=True,
     trend_total_rule="rounded_total",
     workbook=True,
 )
-
-PROFILES = {p.name: p for p in (SERVICE, SALES, SERVICE_WORKBOOK, SALES_WORKBOOK)}

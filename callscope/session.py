@@ -69,6 +69,22 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file whole or not at all; False when it exists already.
+
+    The text goes to a hidden name beside it first, so readers never see a
+    half-written file.
+    """
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text(spark, hidden, text)
+    fs, p = _fs(spark, path)
+    done = not fs.exists(p) and bool(fs.rename(_fs(spark, hidden)[1], p))
+    if not done:
+        delete_own_folder(spark, hidden)
+    return done
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -84,6 +100,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
 
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex

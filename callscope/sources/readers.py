@@ -21,7 +21,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType, fmt: str, keep_text: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns; ``keep_text`` also keeps the text of CSV fields, as ``<name>_text``."""
     if fmt == "csv":
         raw = (
             spark.read.option("header", True)
@@ -34,16 +35,17 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataF
         cols = []
         for f in schema.fields:
             if f.name in raw.columns:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+                cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        cols += [F.col(name).alias(f"{name}_text") for name in keep_text if name in raw.columns]
         return raw.select(*cols)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def read_calls(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_calls(spark: SparkSession, path: str, fmt: str = "parquet", keep_text: tuple[str, ...] = ()) -> DataFrame:
     """Call detail records with the declared 15-column schema."""
-    return _read(spark, path, CALLS_SCHEMA, fmt)
+    return _read(spark, path, CALLS_SCHEMA, fmt, keep_text)
 
 
 def read_surveys(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

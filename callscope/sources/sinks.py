@@ -4,14 +4,16 @@ Snapshots make a refresh all-or-nothing without a table format: each publish
 writes every table into a new version folder, checks it, and only then
 writes the version's manifest.  Readers follow the newest manifest, so a
 failed or half-written publish is never visible and the previous version
-stays readable.  Manifest creation is a single small-file write, which is
-atomic on HDFS and object stores alike.
+stays readable.  A manifest gets its name only once it is complete, and
+readers skip any that can't be read.  Each publish has a data folder of its own,
+so two at once don't touch each other's files.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from callscope.session import list_dir, path_exists, read_text, write_text
+from callscope.session import create_text, list_dir, read_text
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +103,14 @@ class PublishError(RuntimeError):
 class TableSpec:
     """A table to publish: a check on its row count, and whether failing it is fatal.
 
-    A non-required table that fails keeps its previously published version.
+    A non-required table that can't be computed or fails its check keeps its
+    previously published version.  ``partition_by`` names columns to store it by.
     """
 
     df: DataFrame
     check: Callable[[int], bool] = lambda n: True
     required: bool = True
+    partition_by: tuple[str, ...] = ()
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -118,10 +122,15 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def current_manifest(spark: SparkSession, root: str) -> dict | None:
-    vs = _versions(spark, root)
-    if not vs:
-        return None
-    return json.loads(read_text(spark, f"{root}/_manifests/{vs[-1]:08d}.json"))
+    """The newest manifest that is readable."""
+    for version in reversed(_versions(spark, root)):
+        try:
+            found = json.loads(read_text(spark, f"{root}/_manifests/{version:08d}.json"))
+        except ValueError:
+            log.warning("manifest %d under %s is not readable; using the one before", version, root)
+            continue
+        return found
+    return None
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -140,29 +149,39 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, TableSpec
     was.  A non-required table failing its check only warns and keeps its
     previous version (or is left out when there is none).
     """
-    prev = current_manifest(spark, root)
-    known = _versions(spark, root)
-    version = (known[-1] + 1) if known else 1
-    for name in list_dir(spark, f"{root}/_data"):
-        if name.startswith("v=") and name[2:].isdigit():
-            version = max(version, int(name[2:]) + 1)
+    data = f"{root}/_data/run={uuid.uuid4().hex}"
     entries: dict[str, dict] = {}
+    kept = []
     for name, spec in tables.items():
-        path = f"{root}/_data/v={version:08d}/{name}"
-        spec.df.write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
-        if spec.check(rows):
-            entries[name] = {"path": path, "rows": rows, "version": version}
+        try:
+            rows = _write_table(spec, f"{data}/{name}")
+        except Exception as error:
+            if spec.required:
+                raise
+            log.warning("table %s can't be written (%s); keeping the previous version", name, type(error).__name__)
+            kept.append(name)
             continue
-        if spec.required:
-            raise PublishError(f"table {name!r} failed its check with {rows} rows; version {version} not published")
-        log.warning("table %s failed its check with %d rows; keeping the previous version", name, rows)
-        if prev is not None and name in prev["tables"]:
-            entries[name] = prev["tables"][name]
-    manifest = {"version": version, "tables": entries}
-    write_text(spark, f"{root}/_manifests/{version:08d}.json", json.dumps(manifest, sort_keys=True))
-    return [(name, int(e["rows"])) for name, e in entries.items()]
-
-
-def snapshot_exists(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, f"{root}/_manifests")
+        if spec.check(rows):
+            entries[name] = {"path": f"{data}/{name}", "rows": rows}
+        elif spec.required:
+            raise PublishError(f"table {name!r} failed its check with {rows} rows; nothing published")
+        else:
+            log.warning("table %s failed its check with %d rows; keeping the previous version", name, rows)
+            kept.append(name)
+    while True:
+        before = (current_manifest(spark, root) or {"tables": {}})["tables"]
+        current = entries | {name: before[name] for name in kept if name in before}
+        version = max(_versions(spark, root), default=0) + 1
+        manifest = json.dumps({"version": version, "tables": current}, sort_keys=True)
+        if create_text(spark, f"{root}/_manifests/{version:08d}.json", manifest):
+            return [(name, int(current[name]["rows"])) for name in tables if name in current]
+
+
+def _write_table(spec: TableSpec, path: str) -> int:
+    """Write one table and count what was written."""
+    df = spec.df
+    if spec.partition_by:
+        # One task for each partition value, more for large ones.
+        df = df.hint("rebalance", *spec.partition_by)
+    df.write.mode("overwrite").partitionBy(*spec.partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()

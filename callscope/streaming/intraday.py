@@ -7,13 +7,15 @@ Parquet table partitioned by call date:
 
 * Event time is the slot's hour start, built from the wall-clock fields as a
   UTC instant, so hourly slots line up with the wall clock whatever the
-  session time zone.  The watermark (default: the nine-day lookback) bounds
+  session time zone.  The watermark bounds
   the state; rows later than that need the batch refresh.
 * Update mode emits only slots whose totals changed, carrying their full
   running totals, so an upsert is idempotent: a replayed micro-batch rewrites
   the same values.
-* ``foreachBatch`` merges the changed slots with the stored rows of the same
-  dates in a staging folder, then overwrites just those date partitions.
+* ``foreachBatch`` merges the changed slots with the stored ones and publishes
+  the table as a new version, so readers see all of a batch or nothing of it.
+* Only the first date is fixed when a stream starts.  Later calls are always
+  taken, midnight or not; the reporting date applies when slots are read.
 * State and progress live in the checkpoint folder, so a stopped query
   restarts where it left off without counting any row twice.
 """
@@ -21,20 +23,25 @@ Parquet table partitioned by call date:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from callscope.functions import date_lit
 from callscope.operators import calls as C
 from callscope.operators import intraday as I
 from callscope.profile import Profile
-from callscope.session import delete_own_folder, path_exists
+from callscope.session import delete_own_folder
 from callscope.sources.schemas import CALLS_SCHEMA
-from callscope.sources.sinks import write_partitioned
+from callscope.sources.sinks import TableSpec, current_manifest, publish_snapshot, read_snapshot
 
-WATERMARK = "9 days"
+#: The lookback, and two days for calls stamped ahead of time, which must not close slots early.
+WATERMARK = "11 days"
+#: Versions of a slot table that stay for readers.
+KEPT_VERSIONS = 3
 
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,8 +73,9 @@ def slot_time(call_time: Column) -> Column:
 
 
 def scoped_stream(stream: DataFrame, p: Profile, as_of: dt.date, days: int) -> DataFrame:
-    """The stream's calls of the lookback, scoped and labelled as in batch."""
-    recent = C.recent_calls(stream, p, as_of, days)
+    """The stream's calls from the first date of the lookback on, scoped and labelled as in batch."""
+    first = max(p.history_from, as_of - dt.timedelta(days=days))
+    recent = C.line_calls(stream, p, dt.date(9998, 12, 31), start=first)
     return recent.withColumn("slot_time", slot_time(F.col("call_time"))).withWatermark("slot_time", WATERMARK)
 
 
@@ -99,30 +107,35 @@ def total_slot_counts(stream: DataFrame, p: Profile, as_of: dt.date, days: int |
 
 
 class SlotUpsert:
-    """``foreachBatch`` sink: upsert changed slots into a date-partitioned table."""
+    """``foreachBatch`` sink: upsert changed slots into a published table.
 
-    def __init__(self, target: str, keys: list[str], schema: StructType, after=None):
+    The table holds the slots from ``first`` on.  Each batch becomes a version of
+    its own; versions of this run that no reader can still need are removed.
+    """
+
+    def __init__(self, target: str, keys: list[str], schema: StructType, first: dt.date, after=None):
         self.target = target
         self.keys = keys
         self.schema = schema
+        self.first = first
         self.after = after
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*[f.name for f in self.schema.fields])
-        if path_exists(spark, self.target):
-            stored = spark.read.schema(self.schema).parquet(self.target)
-            dates = changed.select("call_date").distinct()
-            stored = stored.join(F.broadcast(dates), "call_date", "left_semi")
-            kept = stored.join(changed.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(changed)
-        else:
+        # The batch is used twice; without this its aggregation would run twice.
+        changed = batch.select(*[f.name for f in self.schema.fields]).persist()
+        try:
             merged = changed
-        # The merge reads the partitions it replaces, so it is staged first.
-        staging = f"{self.target}_staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.schema(self.schema).parquet(staging), self.target, ["call_date"])
-        delete_own_folder(spark, staging)
+            if current_manifest(spark, self.target):
+                stored = read_slots(spark, self.target, self.schema).filter(F.col("call_date") >= date_lit(self.first))
+                merged = stored.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+            publish_snapshot(spark, self.target, {"slots": TableSpec(merged.coalesce(1))})
+        finally:
+            changed.unpersist()
+        self.written.append(current_manifest(spark, self.target)["tables"]["slots"]["path"])
+        while len(self.written) > KEPT_VERSIONS:
+            delete_own_folder(spark, self.written.pop(0))
         if self.after is not None:
             self.after(spark, batch_id)
 
@@ -166,6 +179,10 @@ FLAG_SCHEMA = StructType(
 )
 
 
+def _first(p: Profile, as_of: dt.date, days: int) -> dt.date:
+    return max(p.history_from, as_of - dt.timedelta(days=days))
+
+
 def _start(counts: DataFrame, sink: SlotUpsert, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
     w = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
@@ -179,7 +196,7 @@ def run_service_slots(
     available_now: bool = True, name: str | None = None,
 ) -> StreamingQuery:
     counts = service_slot_counts(source, p, as_of)
-    sink = SlotUpsert(target, ["call_date", "call_hour", "class", "code"], SERVICE_SLOT_SCHEMA)
+    sink = SlotUpsert(target, ["call_date", "call_hour", "class", "code"], SERVICE_SLOT_SCHEMA, _first(p, as_of, 8))
     return _start(counts, sink, checkpoint, available_now, name)
 
 
@@ -188,36 +205,44 @@ def run_sales_slots(
     available_now: bool = True, name: str | None = None,
 ) -> StreamingQuery:
     counts = sales_slot_counts(source, p, as_of)
-    sink = SlotUpsert(target, ["call_date", "call_hour"], SALES_SLOT_SCHEMA)
+    sink = SlotUpsert(target, ["call_date", "call_hour"], SALES_SLOT_SCHEMA, _first(p, as_of, 8))
     return _start(counts, sink, checkpoint, available_now, name)
 
 
+def recent_slots(slots: DataFrame, p: Profile, as_of: dt.date, days: int) -> DataFrame:
+    """The stored slots that a report of ``as_of`` shows."""
+    return slots.filter(F.col("call_date").between(date_lit(_first(p, as_of, days)), date_lit(as_of)))
+
+
 def flags_from_slots(slots: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
     """Batch spike flags from stored per-slot totals (the slot table is small)."""
-    dates = slots.select("call_date").distinct()
-    dates = I.lookback_dates(dates)
+    slots = recent_slots(slots, p, as_of, p.intraday_lookback_days)
+    dates = I.lookback_dates(slots)
     g = I.fill_hour_grid(slots.withColumnRenamed("call_count", "n"), dates, p, as_of)
     return I.hourly_severity(I.hourly_baseline(g, p), p)
 
 
 def run_spike_flags(
-    spark: SparkSession, source: DataFrame, p: Profile, as_of: dt.date, slots_target: str, flags_target: str,
+    spark: SparkSession, source: DataFrame, p: Profile, as_of: dt.date | Callable[[], dt.date], slots_target: str, flags_target: str,
     checkpoint: str, available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-slot totals current and, after each micro-batch, recompute the
-    flags of the changed dates' lookback from the stored totals."""
+    """Keep per-slot totals current and recompute the flags after each micro-batch.
+
+    A query that runs for days takes ``as_of`` as a function that gives the
+    current reporting date.
+    """
+    today = as_of if callable(as_of) else lambda: as_of
 
     def refresh_flags(spark: SparkSession, batch_id: int) -> None:
-        slots = spark.read.schema(TOTAL_SLOT_SCHEMA).parquet(slots_target)
-        flags = flags_from_slots(slots, p, as_of)
-        staging = f"{flags_target}_staging/batch={batch_id}"
-        flags.write.mode("overwrite").parquet(staging)
-        write_partitioned(spark.read.schema(FLAG_SCHEMA).parquet(staging), flags_target, ["call_date"])
-
-    counts = total_slot_counts(source, p, as_of)
-    sink = SlotUpsert(slots_target, ["call_date", "call_hour"], TOTAL_SLOT_SCHEMA, after=refresh_flags)
+        flags = flags_from_slots(read_slots(spark, slots_target, TOTAL_SLOT_SCHEMA), p, today())
+        publish_snapshot(spark, flags_target, {"slots": TableSpec(flags.coalesce(1))})
+
+    start = today()
+    counts = total_slot_counts(source, p, start)
+    sink = SlotUpsert(slots_target, ["call_date", "call_hour"], TOTAL_SLOT_SCHEMA, _first(p, start, p.intraday_lookback_days), after=refresh_flags)
     return _start(counts, sink, checkpoint, available_now, None)
 
 
 def read_slots(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
+    """The newest complete version of a slot table."""
+    return read_snapshot(spark, target, "slots").select(*schema.fieldNames())

@@ -52,12 +52,13 @@ def test_refresh_is_repeatable(spark, sf0001, scratch):
     root = os.path.join(scratch, "service")
     report = LineReport.from_dir(spark, sf0001, SERVICE)
     first = dict(refresh(spark, report, root, "service"))
+    before = current_manifest(spark, root)
     second = dict(refresh(spark, report, root, "service"))
     assert first == second
     assert set(first) == {"daily_counts", "service_daily_metrics", "hourly_counts", "service_daily_csat", "daily_repeat_callers"}
     m = current_manifest(spark, root)
     assert m["version"] == 2
-    a = spark.read.parquet(os.path.join(root, "_data", "v=00000001", "daily_counts"))
+    a = spark.read.parquet(before["tables"]["daily_counts"]["path"])
     b = read_snapshot(spark, root, "daily_counts")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 

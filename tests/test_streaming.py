@@ -9,6 +9,7 @@ from callscope.plans.line import LineReport
 from callscope.profile import SALES, SERVICE
 from callscope.sources import read_table
 from callscope.streaming import intraday as S
+from tests.builders import at, calls
 
 AS_OF = dt.date(2026, 7, 14)
 
@@ -42,7 +43,7 @@ def test_service_stream_equals_batch_across_restart(spark, sf001, scratch):
         os.makedirs(inbox, exist_ok=True)
         source = S.stream_source(spark, inbox + "/*", max_files_per_trigger=1)
         S.run_service_slots(spark, source, SERVICE, AS_OF, target, cp).awaitTermination()
-    got = S.read_slots(spark, target, S.SERVICE_SLOT_SCHEMA)
+    got = S.recent_slots(S.read_slots(spark, target, S.SERVICE_SLOT_SCHEMA), SERVICE, AS_OF, 8)
     batch = LineReport.from_dir(spark, sf001, SERVICE, AS_OF).slot_counts.withColumnRenamed("n", "call_count")
     cols = ["call_date", "call_hour", "class", "code", "call_count"]
     assert _rows(got, cols) == _rows(batch, cols)
@@ -55,7 +56,7 @@ def test_sales_stream_agents_equal_batch(spark, sf001, scratch):
         _copy(spark, p, os.path.join(inbox, os.path.basename(p)))
     target, cp = os.path.join(scratch, "slots"), os.path.join(scratch, "cp")
     S.run_sales_slots(spark, S.stream_source(spark, inbox + "/*", 1), SALES, AS_OF, target, cp).awaitTermination()
-    got = S.read_slots(spark, target, S.SALES_SLOT_SCHEMA)
+    got = S.recent_slots(S.read_slots(spark, target, S.SALES_SLOT_SCHEMA), SALES, AS_OF, 8)
     r = LineReport.from_dir(spark, sf001, SALES, AS_OF)
     recent = r.recent(8)
     calls_per = recent.groupBy("call_date", "call_hour").agg(F.count(F.lit(1)).alias("call_count"))
@@ -78,3 +79,24 @@ def test_stream_flags_equal_batch(spark, sf001, scratch):
     batch = LineReport.from_dir(spark, sf001, SERVICE, AS_OF).hourly_severity
     cols = ["call_date", "call_hour", "call_count", "baseline", "severity"]
     assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_calls_after_midnight_and_an_aged_table_equal_batch(spark, scratch):
+    """The first run's reporting date must not cost the next day its early calls."""
+    next_day = AS_OF + dt.timedelta(days=1)
+    days = [AS_OF - dt.timedelta(days=k) for k in range(8, -1, -1)]
+    first = [{"call_time": at(d, 10, m)} for d in days for m in range(4)] + [{"call_time": at(next_day, 0, 5)}]
+    second = [{"call_time": at(next_day, 10, m)} for m in range(9)]
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "flags")
+    for name, rows, as_of in (("a", first, AS_OF), ("b", second, next_day)):
+        calls(spark, rows).coalesce(1).write.parquet(os.path.join(inbox, name))
+        S.run_spike_flags(
+            spark, S.stream_source(spark, inbox + "/*", 1), SERVICE, as_of,
+            os.path.join(root, "slots"), os.path.join(root, "flags"), os.path.join(root, "cp"),
+        ).awaitTermination()
+    slots = S.read_slots(spark, os.path.join(root, "slots"), S.TOTAL_SLOT_SCHEMA)
+    assert slots.filter((F.col("call_date") == next_day) & (F.col("call_hour") == 0)).first()["call_count"] == 1
+    got = S.read_slots(spark, os.path.join(root, "flags"), S.FLAG_SCHEMA)
+    batch = LineReport(calls(spark, first + second), SERVICE, next_day).hourly_severity
+    cols = ["call_date", "call_hour", "call_count", "baseline", "severity"]
+    assert _rows(got, cols) == _rows(batch, cols)
