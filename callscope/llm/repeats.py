@@ -61,7 +61,7 @@ _TABLES: dict[int, np.ndarray] = {}
 
 
 def _table(base: int, n: int) -> np.ndarray:
-    if len(_TABLES.get(base, ())) < n:
+    if base not in _TABLES or len(_TABLES[base]) < n:
         _TABLES[base] = words.powers(base, max(n, 5 << 20))
     return _TABLES[base][:n]
 
@@ -123,8 +123,11 @@ def _start_rows():
         counts = np.diff(listed.offsets.to_numpy())
         flat = listed.flatten()
         first, last = (flat.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
+        text = np.repeat(np.arange(batch.num_rows), counts)
+        fits = last + LENGTH <= np.diff(offsets)[text]
+        first, last, text = first[fits], last[fits], text[fits]
         sizes = last - first + 1
-        text = np.repeat(np.repeat(np.arange(batch.num_rows), counts), sizes)
+        text = np.repeat(text, sizes)
         at = words.run_positions(first, sizes)
         start = at + offsets[text]
         own = hashes.of(start, start + LENGTH)
@@ -155,6 +158,10 @@ def _compared(rows: DataFrame) -> DataFrame:
 
 def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes, int, int]:
     """What stays of a text, the bytes that go and the number of runs they form."""
+    fits = last + LENGTH <= len(data)
+    first, last = first[fits], last[fits]
+    if not len(first):
+        return data.tobytes(), 0, 0
     order = np.argsort(first, kind="stable")
     begin, end = first[order], np.maximum.accumulate(last[order] + LENGTH)
     new = np.concatenate([[True], begin[1:] > end[:-1]])
@@ -187,8 +194,9 @@ def _kept():
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, the bytes that stay, the length before, the bytes removed and the number of removed runs.
 
-    Texts are told apart by doc_id, which must be unique.  A cut may split a
-    character, so what stays is binary; ``as_text`` drops such halves.
+    Texts are told apart by doc_id, which should be unique: rows that share one
+    share their removed places too, as far as these lie in both.  A cut may split
+    a character, so what stays is binary; ``as_text`` drops such halves.
     """
     docs = identified(docs)
     found = stored(_compared(map_texts(docs, ROWS, _phrase_rows)), "phrases")

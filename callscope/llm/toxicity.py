@@ -233,7 +233,9 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Model:
 
     described = [tuple(r) for r in map_texts(rows, "a double, b double, c double, d double, e double, toxic long", describe).toLocalIterator()]
     x = np.array(described, np.float64).reshape(-1, 6)
-    return Model(letters, evidence(toxic, clean, n_toxic, n_clean), fit_logistic(x[:, :-1], x[:, -1], 1e-4) if len(x) else np.zeros(5))
+    # Without any label nothing counts as toxic.
+    line = fit_logistic(x[:, :-1], x[:, -1], 1e-4) if len(x) else np.array([0, 0, 0, 0, -5.0])
+    return Model(letters, evidence(toxic, clean, n_toxic, n_clean), line)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
