@@ -38,9 +38,10 @@ from callscope.llm.components import components, sorted_unique
 
 WIDTH = 5
 TREES, DEPTH = 32, 4
-HASHES = TREES * DEPTH
-#: Share of equal hashes below which a pair can't reach 0.75 (3.4 standard deviations).
-LEAST_ALIKE = 0.62
+#: Hashes of a signature: the trees' own, and three times as many for better estimates.
+HASHES = 4 * TREES * DEPTH
+#: Share of equal hashes below which a pair can't reach 0.75 (3.3 standard deviations).
+LEAST_ALIKE = 0.687
 #: Documents of a region that are compared in one block.
 BLOCK = 512
 
@@ -168,13 +169,19 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of likely duplicates from different groups, out of blocks of documents of one region."""
+    """Pairs of likely duplicates from different groups, out of blocks of documents of one region.
+
+    A pair that shares several regions comes from the first one only.
+    """
     for batch in batches:
-        for outer, inner in zip(batch.column("outer"), batch.column("inner")):
+        for tree, main, outer, inner in zip(batch.column("tree").to_pylist(), batch.column("main").to_pylist(), batch.column("outer"), batch.column("inner")):
             (a, group_a, x), (b, group_b, y) = _block(outer), _block(inner)
+            prefix_a, prefix_b = x.view(np.int64)[:, :tree], y.view(np.int64)[:, :tree]
             left, right = [], []
             for i in range(len(a)):
-                at = np.flatnonzero((group_b != group_a[i]) & (alike(y, x[i]) >= LEAST_ALIKE))
+                at = np.flatnonzero((group_b != group_a[i]) & ((group_b == main) | (b > a[i])))
+                at = at[~(prefix_b[at] == prefix_a[i]).any(1)]
+                at = at[alike(y[at], x[i]) >= LEAST_ALIKE]
                 left.append(np.full(len(at), a[i]))
                 right.append(b[at])
             p, q = np.concatenate(left), np.concatenate(right)
@@ -197,9 +204,9 @@ def _rest_of_regions(regions: DataFrame, signed: DataFrame, found: DataFrame) ->
     rows = rows.join(mixed, key).join(signed.select("doc_id", "signature"), "doc_id")
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)))
     member = F.collect_list(F.struct("doc_id", "component", "signature"))
-    outer = rows.where("component <> main").groupBy(*key, "block").agg(member.alias("outer")).drop("block")
+    outer = rows.where("component <> main").groupBy(*key, "main", "block").agg(member.alias("outer")).drop("block")
     inner = rows.groupBy(*key, "block").agg(member.alias("inner")).drop("block")
-    return outer.join(inner, key).select("outer", "inner").mapInArrow(_cross_pairs, "a long, b long").distinct()
+    return outer.join(inner, key).select("tree", "main", "outer", "inner").mapInArrow(_cross_pairs, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
