@@ -209,8 +209,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def as_text(column: str) -> F.Column:
-    """UTF-8 bytes as text, without characters that a cut left incomplete."""
-    return F.regexp_replace(F.decode(column, "UTF-8"), "�", "")
+    """UTF-8 bytes as text, without characters that a cut left incomplete (and without U+FFFD, which marks such)."""
+    return F.regexp_replace(F.make_valid_utf8(F.col(column).cast("string")), "\uFFFD", "")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

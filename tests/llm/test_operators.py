@@ -137,6 +137,11 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs):
         assert (found[k]["n_removed"], found[k]["n_spans"]) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
 
 
+def test_text_after_a_cut_has_no_half_characters(spark):
+    raw = spark.createDataFrame([("é漢a".encode()[1:],), ("b漢".encode()[:-1],)], "kept binary")
+    assert [r[0] for r in raw.select(repeats.as_text("kept")).collect()] == ["漢a", "b"]
+
+
 def test_page_text_is_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>x</p>';</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use the cookies of this site</div>"
