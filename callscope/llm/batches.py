@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,22 @@ from callscope.session import work_dir
 
 #: Bytes of text handled in one go; one longer text is handled alone.
 SLICE_BYTES = 4 << 20
+#: The same for work that needs many times the memory of its texts.
+SMALL_SLICE = 1 << 20
+
+_KEPT: dict[Hashable, Any] = {}
+
+
+def kept(key: Hashable, load: Callable[[], Any]) -> Any:
+    """A large object that this worker process keeps for later tasks, one at a time: another key frees it."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = load()
+    return _KEPT[key]
+
+
+def free_kept() -> None:
+    _KEPT.clear()
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,6 +50,7 @@ def map_texts(
     schema: StructType | str,
     make: Callable[[], Callable[[pa.RecordBatch], Sequence[pa.Array] | None]],
     text: str = "text",
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of rows by the columns that ``make()`` returns for it.
 
@@ -46,7 +64,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for piece in slices(batch, text):
+            for piece in slices(batch, text, limit):
                 columns = work(piece)
                 if columns is not None:
                     yield pa.RecordBatch.from_arrays(list(columns), names=names)

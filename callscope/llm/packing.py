@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.llm.batches import identified, read_table, slices
+from callscope.llm.batches import SMALL_SLICE, identified, read_table, slices
 from callscope.llm.tokens import encoder, end_texts
 from callscope.session import work_dir
 
@@ -102,7 +102,7 @@ def _pack(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encode, packer = encoder(tokenizer), Packer()
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SMALL_SLICE):
                 ids, offsets = end_texts(*encode.encode(piece.column("text")), end_id)
                 done = []
                 for k, doc in enumerate(piece.column("doc_id").to_pylist()):

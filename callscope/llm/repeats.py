@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import identified, map_texts, read_table, stored, with_neighbours
+from callscope.llm.batches import identified, kept, map_texts, read_table, stored, with_neighbours
 
 LENGTH = 400
 #: Starts among which one trigger lies; phrases have half as many on average.
@@ -57,13 +57,11 @@ class Hashes:
         return words.mix((self.prefix[ends] - self.prefix[starts]) * self.back[starts])
 
 
-_TABLES: dict[int, np.ndarray] = {}
-
-
 def _table(base: int, n: int) -> np.ndarray:
-    if base not in _TABLES or len(_TABLES[base]) < n:
-        _TABLES[base] = words.powers(base, max(n, 5 << 20))
-    return _TABLES[base][:n]
+    tables = kept("powers", dict)
+    if base not in tables or len(tables[base]) < n:
+        tables[base] = words.powers(base, max(n, 5 << 20))
+    return tables[base][:n]
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,8 +167,8 @@ def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes,
     gone = np.zeros(len(data) + 1, np.int8)
     gone[begin] += 1
     gone[end] -= 1
-    kept = np.cumsum(gone[:-1], dtype=np.int8) == 0
-    return data[kept].tobytes(), int((end - begin).sum()), len(begin)
+    stays = np.cumsum(gone[:-1], dtype=np.int8) == 0
+    return data[stays].tobytes(), int((end - begin).sum()), len(begin)
 
 
 def _kept():
@@ -184,8 +182,8 @@ def _kept():
                 texts.append(raw[a:b])
                 continue
             first, last = (spans.values.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
-            kept, gone[i], runs[i] = _cut(data[a:b], first, last)
-            texts.append(kept)
+            rest, gone[i], runs[i] = _cut(data[a:b], first, last)
+            texts.append(rest)
         return batch.column("doc_id"), pa.array(texts, pa.binary()), pa.array(np.diff(offsets)), pa.array(gone), pa.array(runs)
 
     return work
@@ -215,5 +213,5 @@ def as_text(column: str) -> F.Column:
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats elsewhere in passages of 400 bytes, with a digest of what stays."""
-    kept = without_repeats(read_table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    rest = without_repeats(read_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

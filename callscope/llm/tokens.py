@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from callscope.llm.batches import kept
 from callscope.llm.words import run_positions
 
 #: Pieces kept by one worker process, about 200 bytes each.  The first ones stay, as frequent words come early.
@@ -110,7 +111,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the n + 1 offsets of the texts; a null text has none."""
-        kept, used = len(self.known), self.used
+        before, used = len(self.known), self.used
         said = [t or "" for t in texts.to_pylist()]
         split = [t.split(" ") for t in said]
         seen = {piece for pieces in split for piece in pieces[1:]}
@@ -125,7 +126,7 @@ class TextEncoder:
         at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(tails)), np.int64, int(counts.sum()))
         sizes = self.starts[at + 1] - self.starts[at]
         body = self.ids[run_positions(self.starts[at], sizes)].astype(np.uint32)
-        if kept > KEPT_PIECES:
+        if before > KEPT_PIECES:
             self.used = used
             for piece in fresh:
                 del self.known[piece]
@@ -141,15 +142,9 @@ def _open_ended(pieces: list[str]) -> bool:
     return len(pieces) > 1 and ("" in pieces or any(map(str.isspace, {p[-1:] for p in pieces[:-1]})))
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
-
-
 def encoder(path: str) -> TextEncoder:
     """This process's encoder for a tokenizer file."""
-    if path not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+    return kept(("tokenizer", path), lambda: TextEncoder(path))
 
 
 def end_texts(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

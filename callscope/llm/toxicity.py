@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import identified, map_texts, read_table, slices
+from callscope.llm.batches import SMALL_SLICE, free_kept, identified, kept, map_texts, read_table, slices
 from callscope.llm.labelled import fit_logistic, held_out, sample, sigmoid
 
 #: Labelled documents that the fit reads.
@@ -54,9 +55,10 @@ def corpus_letters(docs: DataFrame) -> np.ndarray:
     """How often each run of four letters occurs in all texts; runs may cross the end of a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         counts = np.zeros(LETTERS**4, np.int64)
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SMALL_SLICE):
                 data, _ = words.text_bytes(piece.column("text"))
                 letters = _SYMBOL[words.lower(data)]
                 letters = letters[np.concatenate([[True], (letters[1:] > 0) | (letters[:-1] > 0)])] if len(letters) else letters
@@ -105,6 +107,11 @@ class Channel:
         return min((cost + self.cost[((a * LETTERS + b) * LETTERS + c) * LETTERS], said) for (a, b, c), (cost, said) in paths.items())[1]
 
 
+def channel_for(letters: np.ndarray) -> Channel:
+    """This process's channel for these counts, with the words that it has restored."""
+    return kept(("letters", blake2b(letters.tobytes()).digest()), lambda: Channel(letters))
+
+
 _LETTER = words.byte_class("abcdefghijklmnopqrstuvwxyz", False)
 _STANDS_FOR = words.byte_class("".join(LOOKS_LIKE) + BETWEEN, False)
 
@@ -201,9 +208,9 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Model:
     sent = spark.sparkContext.broadcast(letters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        channel, counts = Channel(sent.value), np.zeros((2, 1 + (1 << CELL_BITS)), np.int64)
+        channel, counts = channel_for(sent.value), np.zeros((2, 1 + (1 << CELL_BITS)), np.int64)
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SMALL_SLICE):
                 toxic = piece.column("toxic").to_numpy().astype(np.int64)
                 found, of, _ = word_cells(piece.column("text"), channel)
                 once = np.unique(np.tile(of, len(found)) << CELL_BITS | found.ravel())
@@ -222,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Model:
     tables = spark.sparkContext.broadcast(np.stack([evidence(toxic, clean - 1, n_toxic, n_clean), evidence(toxic - 1, clean, n_toxic, n_clean)]))
 
     def describe() -> object:
-        channel = Channel(sent.value)
+        channel = channel_for(sent.value)
 
         def work(batch: pa.RecordBatch):
             label = batch.column("toxic").to_numpy().astype(np.int64)
@@ -231,7 +238,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Model:
 
         return work
 
-    described = [tuple(r) for r in map_texts(rows, "a double, b double, c double, d double, e double, toxic long", describe).toLocalIterator()]
+    described = [tuple(r) for r in map_texts(rows, "a double, b double, c double, d double, e double, toxic long", describe, limit=SMALL_SLICE).toLocalIterator()]
     x = np.array(described, np.float64).reshape(-1, 6)
     # Without any label nothing counts as toxic.
     line = fit_logistic(x[:, :-1], x[:, -1], 1e-4) if len(x) else np.array([0, 0, 0, 0, -5.0])
@@ -243,7 +250,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        channel, weights = Channel(sent.value.letters), sent.value.weights[None]
+        channel, weights = channel_for(sent.value.letters), sent.value.weights[None]
 
         def work(batch: pa.RecordBatch):
             x = summarise(*word_cells(batch.column("text"), channel), weights, np.zeros(batch.num_rows, np.int64))
@@ -251,7 +258,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
         return work
 
-    return map_texts(identified(docs), "doc_id long, score double", make)
+    return map_texts(identified(docs), "doc_id long, score double", make, limit=SMALL_SLICE)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
