@@ -18,6 +18,10 @@ SLICE_BYTES = 4 << 20
 #: The same for work that needs many times the memory of its texts.
 SMALL_SLICE = 1 << 20
 
+#: Bytes of the batches in which rows travel to Python while a table is written.
+BATCH_BYTES = "8m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _KEPT: dict[Hashable, Any] = {}
 
 
@@ -83,7 +87,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def stored_at(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    """Rows with long texts or lists go to Python in small batches, so that their number doesn't decide a task's memory."""
+    conf = df.sparkSession.conf
+    usual = conf.get(BATCH_SETTING)
+    conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_SETTING, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
