@@ -15,6 +15,7 @@ key distribution.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import or_
 
@@ -92,6 +93,18 @@ def converted_leads(leads: DataFrame, bookings: DataFrame, days: int = 7) -> Dat
     return mark_converted(leads, bookings, days).filter("converted").select("call_date", "phone_key")
 
 
+def open_leads(leads: DataFrame, bookings: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Callers to ring back: those with lead-days that no booking up to ``as_of`` converted.
+
+    ``days_left`` counts from ``as_of`` to the last date on which a booking
+    would still convert the caller's latest open lead-day.
+    """
+    known = bookings.filter(F.to_date("booking_time") <= date_lit(as_of))
+    still_open = mark_converted(leads, known, days).filter(~F.col("converted"))
+    per_caller = still_open.groupBy("phone_key").agg(F.count(F.lit(1)).alias("open_days"), F.max("call_date").alias("last_call_date"))
+    return per_caller.withColumn("days_left", F.date_diff(F.date_add("last_call_date", days), date_lit(as_of)))
+
+
 def phone_keys(calls: DataFrame) -> DataFrame:
     """``call_id``, ``call_time`` and the ten-digit key of every call with a usable number."""
     return (

@@ -29,6 +29,21 @@ def daily_counts(line_calls: DataFrame) -> DataFrame:
     )
 
 
+def repeated_records(line_calls: DataFrame, columns: list[str]) -> DataFrame:
+    """Per date, how many rows are exact copies of another and how many are edited versions of a call.
+
+    Rows are the same when all of ``columns`` are; ``call_rows`` is ``calls`` + ``edited`` + ``copies``.
+    """
+    versions = line_calls.groupBy(*dict.fromkeys(["call_date", *columns])).agg(F.count(F.lit(1)).alias("n"))
+    per_call = versions.groupBy("call_date", "call_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
+    return per_call.groupBy("call_date").agg(
+        F.sum("n").alias("call_rows"),
+        F.sum(F.col("n") - F.col("versions")).alias("copies"),
+        F.sum(F.col("versions") - 1).alias("edited"),
+        F.count(F.lit(1)).alias("calls"),
+    )
+
+
 def daily_metrics(line_calls: DataFrame, p: Profile) -> DataFrame:
     """One row per date: volume, missed calls, mean handle time and agents.
 

@@ -81,6 +81,28 @@ def kpi_matrix(daily: DataFrame, period_values: DataFrame) -> DataFrame:
     return period_values.select("month", "kpi", "period", F.col("value").cast("double")).unionByName(days)
 
 
+def staffed_hour_matrix(spikes: DataFrame, agents: DataFrame, earlier: int = 7) -> DataFrame:
+    """Hours of the latest observed date against its baseline and up to ``earlier`` dates before, with agents.
+
+    The baseline's total covers only hours that have calls on the latest date;
+    pending hours stay null.  ``spikes`` is bounded by the lookback.
+    """
+    recency = F.dense_rank().over(Window.orderBy(F.col("call_date").desc()))
+    slots = spikes.withColumn("recency", recency).filter(F.col("recency") <= earlier + 1).join(agents, ["call_date", "call_hour"], "left")
+    calls = F.col("call_count").cast("double")
+    baseline = F.struct(
+        F.lit("baseline").alias("column"), F.col("baseline").alias("value"),
+        F.when(calls.isNotNull(), F.col("baseline")).otherwise(0.0).alias("counted"), F.lit(None).cast("long").alias("agents_on_call"),
+    )
+    day = F.struct(F.date_format("call_date", "yyyy-MM-dd").alias("column"), calls.alias("value"), calls.alias("counted"), "agents_on_call")
+    cells = slots.select(
+        F.format_string("%02d:00", "call_hour").alias("row"),
+        F.explode(F.when(F.col("recency") == 1, F.array(baseline, day)).otherwise(F.array(day))).alias("cell"),
+    ).select("row", "cell.*")
+    totals = cells.groupBy("column").agg(F.sum("counted").alias("value"))
+    return cells.drop("counted").unionByName(totals.select(F.lit("Total").alias("row"), "*"), allowMissingColumns=True)
+
+
 def hour_matrix(severity: DataFrame, chosen: dt.date) -> DataFrame:
     """Hours against the baseline of ``chosen``, ``chosen`` itself and earlier dates.
 

@@ -76,7 +76,7 @@ class LineReport:
 
     def release(self) -> None:
         """Drop the kept intermediate tables of this report."""
-        for name in ("daily_counts", "rollup", "slot_counts"):
+        for name in ("daily_counts", "daily_metrics", "daily_repeat_callers", "daily_conversion", "rollup", "slot_counts"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -95,11 +95,15 @@ class LineReport:
 
     @cached_property
     def daily_metrics(self) -> DataFrame:
-        return D.daily_metrics(self.line_calls, self.p)
+        # One row per date, read by most KPIs.
+        return D.daily_metrics(self.line_calls, self.p).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def daily_repeat_callers(self) -> DataFrame:
-        return D.daily_repeat_callers(self.line_calls)
+        return D.daily_repeat_callers(self.line_calls).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def repeated_records(self) -> DataFrame:
+        return D.repeated_records(self.line_calls, self.calls.columns)
 
     # ---- hierarchy ------------------------------------------------------
     @cached_property
@@ -268,7 +272,12 @@ class LineReport:
         return CV.converted_leads(self.first_calls, self.clean_bookings, self.p.conversion_days)
 
     def conversion_rate(self) -> DataFrame:
-        return K.conversion_rate(self._daily_conversion(), self.kpi_periods(), self.p, self.as_of)
+        return K.conversion_rate(self.daily_conversion, self.kpi_periods(), self.p, self.as_of)
+
+    def open_leads(self) -> DataFrame:
+        days = self.p.conversion_days
+        leads = CV.first_calls(CV.select_leads(self.recent(days), self.p))
+        return CV.open_leads(leads, self.clean_bookings, self.as_of, days)
 
     # ---- drill ----------------------------------------------------------
     def drill(self, cell: DR.Cell) -> DataFrame:
@@ -337,10 +346,12 @@ class LineReport:
         return I.active_labels(self.driver_baselines)
 
     # ---- KPI report -------------------------------------------------------
-    def _daily_conversion(self) -> DataFrame:
+    @cached_property
+    def daily_conversion(self) -> DataFrame:
         """``(call_date, leads, converted)`` per lead date."""
         marked = CV.mark_converted(self.first_calls, self.clean_bookings, self.p.conversion_days)
-        return marked.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"), F.count_if("converted").alias("converted"))
+        daily = marked.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"), F.count_if("converted").alias("converted"))
+        return daily.persist(StorageLevel.MEMORY_AND_DISK)
 
     def daily_kpis(self) -> DataFrame:
         """``(call_date, kpi, value)``: each of the line's KPIs on each observed date."""
@@ -358,7 +369,7 @@ class LineReport:
             )
             daily = daily.join(rep, "call_date", "left")
         if "conversion_pct" in kpis:
-            daily = daily.join(self._daily_conversion(), "call_date", "left")
+            daily = daily.join(self.daily_conversion, "call_date", "left")
 
         def pct(num, den):
             return F.try_divide(F.col(num).cast("double"), F.col(den)) * 100.0

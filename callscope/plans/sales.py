@@ -200,3 +200,14 @@ def sales_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_intraday_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lookback date, calls so far against same-hour baselines."""
     return intraday.sales_pace(report(spark, data_dir).hourly_tiered_spikes)
+
+
+def sales_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest date's hours against baseline and earlier dates, with answering agents and totals."""
+    r = report(spark, data_dir)
+    return reports.staffed_hour_matrix(r.hourly_tiered_spikes.select("call_date", "call_hour", "call_count", "baseline"), r.hourly_agents)
+
+
+def open_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call-back list: callers of the last seven days who haven't booked yet."""
+    return report(spark, data_dir).open_leads()

@@ -288,3 +288,8 @@ def service_spike_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes behind each class that drives one of today's spiking hours."""
     r = report(spark, data_dir)
     return intraday.service_spike_codes(r.driver_baselines, r.service_spike_drivers(), r.as_of)
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies and edited versions among each day's call rows, which inflate its counts."""
+    return report(spark, data_dir).repeated_records()

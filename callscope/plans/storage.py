@@ -19,14 +19,14 @@ from callscope.functions import parse_booking_time, phone_key
 from callscope.operators import calls as C
 from callscope.operators import conversion as CV
 from callscope.operators import daily as D
-from callscope.operators.reports import month_matrix
+from callscope.operators.reports import kpi_matrix, month_matrix
 from callscope.plans import DEFAULT_AS_OF
 from callscope.plans import service as service_plans
 from callscope.plans.line import LineReport
 from callscope.profile import SALES, SERVICE
 from callscope.session import work_dir
 from callscope.sources import table_path
-from callscope.sources.readers import read_bookings, read_calls, read_surveys
+from callscope.sources.readers import read_bookings, read_calls, read_rollup, read_surveys
 from callscope.sources.schemas import CALLS_SCHEMA, DRILL_COLUMNS
 from callscope.sources.sinks import (
     TableSpec,
@@ -186,6 +186,41 @@ def sales_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_A
     return _counts_frame(spark, rows)
 
 
+def published_service_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> LineReport:
+    """A service report that starts from the tables published under ``root``, not from calls or surveys.
+
+    Only the daily counts are required; another table that is missing reads as
+    empty, and metrics saved without agents or low-priority calls have 0 there.
+    """
+    tables = (current_manifest(spark, root) or {"tables": {}})["tables"]
+
+    def read(name: str, columns: str, **options) -> DataFrame:
+        path = tables[name]["path"] if name in tables else f"{root}/{name}"
+        return read_rollup(spark, path, StructType.fromDDL(columns), **options)
+
+    report = LineReport(None, SERVICE, as_of)
+    report.daily_counts = read("daily_counts", "call_date date, disposition_class string, disposition_code string, call_count long")
+    report.daily_metrics = read(
+        "service_daily_metrics",
+        "call_date date, total_calls long, missed_calls long, avg_aht_sec double, agents_logged long, low_pain_calls long",
+        defaults={"agents_logged": 0, "low_pain_calls": 0}, required=False,
+    )
+    report.daily_csat = read("service_daily_csat", "call_date date, total_surveyed long, total_responded long, csat_satisfied long", required=False)
+    report.daily_repeat_callers = read("daily_repeat_callers", "call_date date, unique_callers long, total_calls long", required=False)
+    return report
+
+
+def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the service tables, then build the monthly counts and KPIs from them alone."""
+    root = work_dir(spark, "report_from_snapshot")
+    refresh(spark, LineReport.from_dir(spark, data_dir, SERVICE), root, "service")
+    r = published_service_report(spark, root)
+    nodes = month_matrix(r.monthly_spikes, r.daily_spikes, r.p)
+    counts = nodes.select(F.lit("counts").alias("report"), "month", "level", "l1", "l2", "period", F.col("call_count_avg").cast("double").alias("value"))
+    kpis = kpi_matrix(r.daily_kpis(), r.period_kpis()).select(F.lit("kpis").alias("report"), "month", F.col("kpi").alias("l1"), "period", "value")
+    return counts.unionByName(kpis, allowMissingColumns=True)
+
+
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the service daily counts as a checked snapshot and report its row count."""
     root = work_dir(spark, "publish_snapshot")
