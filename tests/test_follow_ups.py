@@ -60,7 +60,10 @@ def test_report_from_published_tables(spark, sf0001):
     matrix = service.month_matrix(spark, sf0001).select("month", "level", "l1", "l2", "period", "call_count_avg").collect()
     assert counts == {("counts", *tuple(r)[:5]): r["call_count_avg"] for r in matrix}
     expected = {(r["month"], r["kpi"], r["period"]): r["value"] for r in service.kpi_matrix(spark, sf0001).collect()}
-    assert kpis == pytest.approx(expected, rel=1e-12)  # means depend on the order of addition
+    assert {k for k, v in kpis.items() if v is None} == {k for k, v in expected.items() if v is None}
+    # Means depend on the order of addition.
+    known = {k: v for k, v in expected.items() if v is not None}
+    assert {k: kpis[k] for k in known} == pytest.approx(known, rel=1e-12) and len(kpis) == len(expected)
 
 
 def test_published_daily_counts_are_required(spark, tmp_path):
