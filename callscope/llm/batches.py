@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callscope.session import work_dir
+from callscope.session import delete_own_folder, work_dir
 
 #: Bytes of text handled in one go; one longer text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -98,6 +99,16 @@ def stored_at(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new shared folder for tables that nothing needs once the block has ended; it goes then."""
+    path = work_dir(spark, f"llm/{job}")
+    try:
+        yield path
+    finally:
+        delete_own_folder(spark, path)
+
+
 def with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, int, int]]:
     """Rows ``first`` to ``last`` of each table in turn, with the row before and after them where there is one."""
     held, before = None, 0

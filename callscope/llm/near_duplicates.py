@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import identified, map_texts, read_table, stored, with_neighbours
+from callscope.llm.batches import identified, map_texts, passing_folder, read_table, stored, stored_at, with_neighbours
 from callscope.llm.components import components, sorted_unique
 
 WIDTH = 5
@@ -211,24 +211,30 @@ def _rest_of_regions(regions: DataFrame, signed: DataFrame, found: DataFrame) ->
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every document."""
-    prints = stored(fingerprints(docs), "fingerprints")
+    with passing_folder(docs.sparkSession, "near-duplicates") as folder:
+        return stored(_groups(docs, folder), "groups")
+
+
+def _groups(docs: DataFrame, folder: str) -> DataFrame:
+    """The same, read from tables in ``folder``."""
+    prints = stored_at(fingerprints(docs), f"{folder}/fingerprints")
     full = prints.where("n_shingles > 0")
     first = full.groupBy("low", "high").agg(F.min("doc_id").alias("first_id"))
     members = prints.select("doc_id", "n_shingles", "low", "high").join(first, ["low", "high"], "left")
-    signed = stored(full.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"]), "signatures")
+    signed = stored_at(full.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"]), f"{folder}/signatures")
 
     order = ["tree", "prefix", "next", "doc_id"]
     rows = signed.mapInArrow(_prefix_rows, "tree int, prefix long, next long, doc_id long")
-    regions = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "tree int, prefix long, doc_id long, before long"), "regions")
-    texts = stored(identified(docs).join(regions.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    regions = stored_at(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "tree int, prefix long, doc_id long, before long"), f"{folder}/regions")
+    texts = stored_at(identified(docs).join(regions.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/texts")
 
     pairs = regions.where("before is not null").select(F.least("doc_id", "before").alias("a"), F.greatest("doc_id", "before").alias("b")).distinct()
     pairs = pairs.join(signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("x")), "a").join(signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("y")), "b")
-    pairs = stored(pairs.mapInArrow(_likely, "a long, b long"), "pairs")
-    links = stored(_linked(pairs, texts), "links")
+    pairs = stored_at(pairs.mapInArrow(_likely, "a long, b long"), f"{folder}/pairs")
+    links = stored_at(_linked(pairs, texts), f"{folder}/links")
     found = components(links)
 
-    rest = stored(_rest_of_regions(regions, signed, found).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = stored_at(_rest_of_regions(regions, signed, found).join(pairs, ["a", "b"], "left_anti"), f"{folder}/rest")
     found = components(found.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).union(_linked(rest, texts)))
 
     members = members.withColumn("first_id", F.coalesce("first_id", "doc_id"))

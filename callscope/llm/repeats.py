@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callscope.llm import words
 from callscope.llm.batches import identified, kept, map_texts, read_table, stored, with_neighbours
@@ -171,24 +172,39 @@ def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes,
     return data[stays].tobytes(), int((end - begin).sum()), len(begin)
 
 
-def _kept():
+def _rest():
     def work(batch: pa.RecordBatch):
-        data, offsets = words.text_bytes(batch.column("text"))
+        text = batch.column("text")
+        data, offsets = words.text_bytes(text)
         texts, gone, runs = [], np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
         raw = data.tobytes()
         for i, spans in enumerate(batch.column("spans")):
             a, b = int(offsets[i]), int(offsets[i + 1])
             if not spans.is_valid or not len(spans.values):
-                texts.append(raw[a:b])
+                texts.append(raw[a:b] if text[i].is_valid else None)
                 continue
             first, last = (spans.values.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
             rest, gone[i], runs[i] = _cut(data[a:b], first, last)
             texts.append(rest)
-        return batch.column("doc_id"), pa.array(texts, pa.binary()), pa.array(np.diff(offsets)), pa.array(gone), pa.array(runs)
+        return batch.column("row"), pa.array(texts, pa.binary()), pa.array(np.diff(offsets)), pa.array(gone), pa.array(runs)
 
     return work
 
 
+def _cut_texts(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``row`` with the given columns of each document, what stays of its text (null if it has none), and sizes."""
+    texts = identified(docs)
+    found = stored(_compared(map_texts(texts, ROWS, _phrase_rows)), "phrases")
+    spans = F.collect_list(F.struct("first", "last"))
+    opened = found.where("open").groupBy("doc_id").agg(spans.alias("phrases"))
+    starts = map_texts(texts.join(opened, "doc_id"), ROWS, _start_rows)
+    repeated = found.where("repeated").select("doc_id", "first", "last").union(_compared(starts).where("repeated").select("doc_id", "first", "last"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(*columns).alias("row"))
+    rows = rows.join(repeated.groupBy("doc_id").agg(spans.alias("spans")), "doc_id", "left").drop("doc_id")
+    sizes = "kept binary, n_bytes long, n_removed long, n_spans long"
+    return map_texts(rows, StructType([rows.schema["row"], *StructType.fromDDL(sizes)]), _rest)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, the bytes that stay, the length before, the bytes removed and the number of removed runs.
 
@@ -196,14 +212,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     share their removed places too, as far as these lie in both.  A cut may split
     a character, so what stays is binary; ``as_text`` drops such halves.
     """
-    docs = identified(docs)
-    found = stored(_compared(map_texts(docs, ROWS, _phrase_rows)), "phrases")
-    spans = F.collect_list(F.struct("first", "last"))
-    opened = found.where("open").groupBy("doc_id").agg(spans.alias("phrases"))
-    starts = map_texts(docs.join(opened, "doc_id"), ROWS, _start_rows)
-    repeated = found.where("repeated").select("doc_id", "first", "last").union(_compared(starts).where("repeated").select("doc_id", "first", "last"))
-    rows = docs.join(repeated.groupBy("doc_id").agg(spans.alias("spans")), "doc_id", "left")
-    return map_texts(rows, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long", _kept)
+    kept = F.coalesce("kept", F.lit(b"")).alias("kept")
+    return _cut_texts(docs, ["doc_id"]).select(F.col("row.doc_id").cast("long").alias("doc_id"), kept, "n_bytes", "n_removed", "n_spans")
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``text`` has lost its repeated passages; null texts stay null."""
+    rest = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col("kept").cast("string"))
+    others = [c for c in docs.columns if c != "text"]
+    cut = _cut_texts(docs, others)
+    return cut.select(*(rest.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def as_text(column: str) -> F.Column:

@@ -27,11 +27,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that occur more than once leave the texts; every document stays, if only with the rest of its text."""
-    kept = repeats.without_repeats(docs).where("n_removed > 0").select("doc_id", repeats.as_text("kept").alias("rest"))
-    joined = docs.join(kept, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
+    cut = repeats.cut_repeats(docs)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest").cast("long")))
-    return joined.select(docs.columns)
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -137,6 +137,16 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs):
         assert (found[k]["n_removed"], found[k]["n_spans"]) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
 
 
+def test_cut_documents_keep_their_other_columns_and_null_texts(docs):
+    rest = rows_by_id(repeats.without_repeats(docs))
+    cut = repeats.cut_repeats(docs)
+    assert cut.dtypes == docs.dtypes
+    found = rows_by_id(cut)
+    assert [(found[k]["text"], found[k]["score"], found[k]["n_words"]) for k in range(len(TEXTS))] == [
+        (None if t is None else rest[k]["kept"].decode("utf-8", "ignore"), "source", k) for k, t in enumerate(TEXTS)
+    ]
+
+
 def test_text_after_a_cut_has_no_half_characters(spark):
     raw = spark.createDataFrame([("é漢a".encode()[1:],), ("b漢".encode()[:-1],)], "kept binary")
     assert [r[0] for r in raw.select(repeats.as_text("kept")).collect()] == ["漢a", "b"]
