@@ -1,7 +1,8 @@
 """Remove long passages that occur more than once in a corpus, byte for byte.
 
-A byte goes when it lies in a string of ``LENGTH`` bytes that starts anywhere
-else too, in the same text or another.  Matches never cross texts.
+A byte goes when it lies in a string of ``length`` bytes (``LENGTH`` unless the
+caller says otherwise) that starts anywhere else too, in the same text or another.
+Matches never cross texts.
 
 The texts are parsed free of prefixes and positions: a rolling hash over 16 bytes
 triggers where it is smallest among ``REACH`` starts in a row, so equal strings
@@ -12,7 +13,7 @@ form a phrase.  Then, instead of ordering all suffixes of the corpus,
    with its context).  Neighbours that agree in both repeat as a whole; phrases
    that agree with no neighbour in the first are unique; both are settled.
 2. The few phrases between, at the edges of repeated passages, are put in order
-   start by start, again by their next ``LENGTH`` bytes.
+   start by start, again by their next ``length`` bytes.
 
 Strings are compared by 128-bit hashes in step 1 and 96-bit ones in step 2.
 Texts that repeat many times send one row for each slice of a task, so a
@@ -24,6 +25,7 @@ Null texts are empty; an empty text stays empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +67,8 @@ def _table(base: int, n: int) -> np.ndarray:
     return tables[base][:n]
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray, hashes: Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First start, last start and trigger of each phrase; only starts with ``LENGTH`` bytes left in their text count."""
+def phrases(data: np.ndarray, offsets: np.ndarray, hashes: Hashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First start, last start and trigger of each phrase; only starts with ``length`` bytes left in their text count."""
     n = len(data) - _GRAM + 1
     if n < REACH:
         return (np.zeros(0, np.int64),) * 3
@@ -76,7 +78,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, hashes: Hashes) -> tuple[np.n
     while step < REACH:
         low[:-step] = np.minimum(low[:-step], low[step:])
         step *= 2
-    sizes = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+    sizes = np.maximum(np.diff(offsets) - length + 1, 0)
     starts = words.run_positions(offsets[:-1], sizes)
     trigger = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     if not len(starts):
@@ -99,20 +101,20 @@ def _rows(a, b, docs, first, last) -> list[pa.Array]:
     return [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(docs), pa.array(first << 32 | last << 1 | again | ahead)]
 
 
-def _phrase_rows():
+def _phrase_rows(length: int):
     def work(batch: pa.RecordBatch):
         data, offsets = words.text_bytes(batch.column("text"))
         hashes = Hashes(data)
-        first, last, trigger = phrases(data, offsets, hashes)
+        first, last, trigger = phrases(data, offsets, hashes, length)
         text = np.searchsorted(offsets, first, "right") - 1
-        follows = hashes.of(trigger, trigger + LENGTH - REACH + 1)
-        whole = hashes.of(first, last + LENGTH) ^ words.mix(((trigger - first) * 1024 + last - first).astype(np.uint64))
+        follows = hashes.of(trigger, trigger + length - REACH + 1)
+        whole = hashes.of(first, last + length) ^ words.mix(((trigger - first) * 1024 + last - first).astype(np.uint64))
         return _rows(follows, whole, batch.column("doc_id").to_numpy()[text], first - offsets[text], last - offsets[text])
 
     return work
 
 
-def _start_rows():
+def _start_rows(length: int):
     """A row for each start of the listed phrases of each text."""
 
     def work(batch: pa.RecordBatch):
@@ -123,14 +125,14 @@ def _start_rows():
         flat = listed.flatten()
         first, last = (flat.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
         text = np.repeat(np.arange(batch.num_rows), counts)
-        fits = last + LENGTH <= np.diff(offsets)[text]
+        fits = last + length <= np.diff(offsets)[text]
         first, last, text = first[fits], last[fits], text[fits]
         sizes = last - first + 1
         text = np.repeat(text, sizes)
         at = words.run_positions(first, sizes)
         start = at + offsets[text]
-        own = hashes.of(start, start + LENGTH)
-        check = hashes.of(start, start + LENGTH // 2) & np.uint64(0xFFFFFFFF)
+        own = hashes.of(start, start + length)
+        check = hashes.of(start, start + length // 2) & np.uint64(0xFFFFFFFF)
         return _rows(own, check, batch.column("doc_id").to_numpy()[text], at, at)
 
     return work
@@ -155,14 +157,14 @@ def _compared(rows: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_compare, "doc_id long, first int, last int, repeated boolean, open boolean")
 
 
-def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes, int, int]:
+def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[bytes, int, int]:
     """What stays of a text, the bytes that go and the number of runs they form."""
-    fits = last + LENGTH <= len(data)
+    fits = last + length <= len(data)
     first, last = first[fits], last[fits]
     if not len(first):
         return data.tobytes(), 0, 0
     order = np.argsort(first, kind="stable")
-    begin, end = first[order], np.maximum.accumulate(last[order] + LENGTH)
+    begin, end = first[order], np.maximum.accumulate(last[order] + length)
     new = np.concatenate([[True], begin[1:] > end[:-1]])
     begin, end = begin[new], end[np.append(np.flatnonzero(new)[1:], len(end)) - 1]
     gone = np.zeros(len(data) + 1, np.int8)
@@ -172,7 +174,7 @@ def _cut(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[bytes,
     return data[stays].tobytes(), int((end - begin).sum()), len(begin)
 
 
-def _rest():
+def _rest(length: int):
     def work(batch: pa.RecordBatch):
         text = batch.column("text")
         data, offsets = words.text_bytes(text)
@@ -184,28 +186,30 @@ def _rest():
                 texts.append(raw[a:b] if text[i].is_valid else None)
                 continue
             first, last = (spans.values.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
-            rest, gone[i], runs[i] = _cut(data[a:b], first, last)
+            rest, gone[i], runs[i] = _cut(data[a:b], first, last, length)
             texts.append(rest)
         return batch.column("row"), pa.array(texts, pa.binary()), pa.array(np.diff(offsets)), pa.array(gone), pa.array(runs)
 
     return work
 
 
-def _cut_texts(docs: DataFrame, columns: list[str]) -> DataFrame:
+def _cut_texts(docs: DataFrame, columns: list[str], length: int) -> DataFrame:
     """``row`` with the given columns of each document, what stays of its text (null if it has none), and sizes."""
+    if length < REACH + _GRAM:
+        raise ValueError(f"passages must have {REACH + _GRAM} bytes or more")
     texts = identified(docs)
-    found = stored(_compared(map_texts(texts, ROWS, _phrase_rows)), "phrases")
+    found = stored(_compared(map_texts(texts, ROWS, partial(_phrase_rows, length))), "phrases")
     spans = F.collect_list(F.struct("first", "last"))
     opened = found.where("open").groupBy("doc_id").agg(spans.alias("phrases"))
-    starts = map_texts(texts.join(opened, "doc_id"), ROWS, _start_rows)
+    starts = map_texts(texts.join(opened, "doc_id"), ROWS, partial(_start_rows, length))
     repeated = found.where("repeated").select("doc_id", "first", "last").union(_compared(starts).where("repeated").select("doc_id", "first", "last"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(*columns).alias("row"))
     rows = rows.join(repeated.groupBy("doc_id").agg(spans.alias("spans")), "doc_id", "left").drop("doc_id")
     sizes = "kept binary, n_bytes long, n_removed long, n_spans long"
-    return map_texts(rows, StructType([rows.schema["row"], *StructType.fromDDL(sizes)]), _rest)
+    return map_texts(rows, StructType([rows.schema["row"], *StructType.fromDDL(sizes)]), partial(_rest, length))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, the bytes that stay, the length before, the bytes removed and the number of removed runs.
 
     Texts are told apart by doc_id, which should be unique: rows that share one
@@ -213,14 +217,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     a character, so what stays is binary; ``as_text`` drops such halves.
     """
     kept = F.coalesce("kept", F.lit(b"")).alias("kept")
-    return _cut_texts(docs, ["doc_id"]).select(F.col("row.doc_id").cast("long").alias("doc_id"), kept, "n_bytes", "n_removed", "n_spans")
+    return _cut_texts(docs, ["doc_id"], length).select(F.col("row.doc_id").cast("long").alias("doc_id"), kept, "n_bytes", "n_removed", "n_spans")
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``text`` has lost its repeated passages; null texts stay null."""
+def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents, with all their columns, whose ``text`` has lost its repeated passages of ``length`` bytes or more; null texts stay null."""
     rest = F.when(F.col("n_removed") > 0, as_text("kept")).otherwise(F.col("kept").cast("string"))
     others = [c for c in docs.columns if c != "text"]
-    cut = _cut_texts(docs, others)
+    cut = _cut_texts(docs, others, length)
     return cut.select(*(rest.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 

@@ -14,6 +14,9 @@ from callscope.llm import decontaminate, near_duplicates, packing, repeats, toxi
 from callscope.llm.batches import read_table, stored
 from callscope.llm.labelled import held_out
 
+#: Bytes from which a repeated passage goes: some 50 words, of which near copies are free by then.
+PASSAGE = 250
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier rejects go."""
@@ -27,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that occur more than once leave the texts; every document stays, if only with the rest of its text."""
-    cut = repeats.cut_repeats(docs)
+    cut = repeats.cut_repeats(docs, PASSAGE)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
     return cut

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from callscope.llm import chat, components, decontaminate, main_text, near_duplicates, packing, quality, repeats, token_files, top_matches, toxicity
 from callscope.llm.words import NOT_SPACE, text_bytes, word_spans
 
@@ -147,6 +148,15 @@ def test_cut_documents_keep_their_other_columns_and_null_texts(docs):
     ]
 
 
+def test_pipeline_cuts_a_shared_passage_of_51_words(spark):
+    passage = " ".join(f"{word[:4]}{k % 10}" for k, word in enumerate(VOCABULARY[:51]))
+    assert corpus_pipeline.PASSAGE < len(passage) < repeats.LENGTH
+    own = [prose(80) + " <", prose(90) + " ["]
+    table = spark.createDataFrame([(k, text + passage) for k, text in enumerate(own)], "doc_id long, text string")
+    assert [r["text"] for r in corpus_pipeline.remove_repeated_passages(spark, table, "").orderBy("doc_id").collect()] == own
+    assert repeats.without_repeats(table).where("n_removed > 0").count() == 0
+
+
 def test_text_after_a_cut_has_no_half_characters(spark):
     raw = spark.createDataFrame([("é漢a".encode()[1:],), ("b漢".encode()[:-1],)], "kept binary")
     assert [r[0] for r in raw.select(repeats.as_text("kept")).collect()] == ["漢a", "b"]
