@@ -82,6 +82,12 @@ def identified(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
 
+def document_key() -> F.Column:
+    """The doc_id; where it is null, a number from 2 ** 62 that the text gives, so that equal texts without an id count as one document."""
+    text = F.xxhash64(F.col("text").cast("string"))
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text, 2) + F.lit(1 << 62))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: cuts the lineage and survives lost executors."""
     return stored_at(df, work_dir(df.sparkSession, f"llm/{job}"))

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import identified, map_texts, passing_folder, read_table, stored, stored_at, with_neighbours
+from callscope.llm.batches import document_key, identified, map_texts, passing_folder, read_table, stored, stored_at, with_neighbours
 from callscope.llm.components import components, sorted_unique
 
 WIDTH = 5
@@ -242,10 +242,29 @@ def _groups(docs: DataFrame, folder: str) -> DataFrame:
     return members.join(found, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole ``row`` of each document, once.
+
+    Of rows that share a doc_id the one with the longest text stays.  Rows without
+    a doc_id are told apart by their texts and get a large number as their id.
+    """
+    rows = docs.select(document_key().alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct("*").alias("row"))
+    version = F.struct(F.coalesce(F.octet_length("text"), F.lit(-1)).alias("size"), F.xxhash64("text").alias("hash"))
+    several = stored(rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(version).alias("best")).where("n > 1").drop("n"), "repeated-rows")
+    if several.isEmpty():
+        return rows
+    chosen = rows.join(several, "doc_id").where(version == F.col("best")).drop("best").dropDuplicates(["doc_id"])
+    return rows.join(several, "doc_id", "left_anti").union(chosen)
+
+
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have the smallest doc_id of their group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents, with all their columns, that have the smallest doc_id of their group; each is one row.
+
+    A document without a doc_id stays if no document with one is in its group.
+    """
+    rows = one_row_each(docs)
+    first = near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id")
+    return rows.join(first, "doc_id", "left_semi").select("row.*")
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callscope.llm import words
-from callscope.llm.batches import identified, kept, map_texts, read_table, stored, with_neighbours
+from callscope.llm.batches import document_key, identified, kept, map_texts, read_table, stored, with_neighbours
 
 LENGTH = 400
 #: Starts among which one trigger lies; phrases have half as many on average.
@@ -197,13 +197,13 @@ def _cut_texts(docs: DataFrame, columns: list[str], length: int) -> DataFrame:
     """``row`` with the given columns of each document, what stays of its text (null if it has none), and sizes."""
     if length < REACH + _GRAM:
         raise ValueError(f"passages must have {REACH + _GRAM} bytes or more")
-    texts = identified(docs)
+    texts = identified(docs.select(document_key().alias("doc_id"), "text"))
     found = stored(_compared(map_texts(texts, ROWS, partial(_phrase_rows, length))), "phrases")
     spans = F.collect_list(F.struct("first", "last"))
     opened = found.where("open").groupBy("doc_id").agg(spans.alias("phrases"))
     starts = map_texts(texts.join(opened, "doc_id"), ROWS, partial(_start_rows, length))
     repeated = found.where("repeated").select("doc_id", "first", "last").union(_compared(starts).where("repeated").select("doc_id", "first", "last"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(*columns).alias("row"))
+    rows = docs.select(document_key().alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct(*columns).alias("row"))
     rows = rows.join(repeated.groupBy("doc_id").agg(spans.alias("spans")), "doc_id", "left").drop("doc_id")
     sizes = "kept binary, n_bytes long, n_removed long, n_spans long"
     return map_texts(rows, StructType([rows.schema["row"], *StructType.fromDDL(sizes)]), partial(_rest, length))
@@ -213,7 +213,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, the bytes that stay, the length before, the bytes removed and the number of removed runs.
 
     Texts are told apart by doc_id, which should be unique: rows that share one
-    share their removed places too, as far as these lie in both.  A cut may split
+    share their removed places too, as far as these lie in both.  Rows without a
+    doc_id are told apart by their texts.  A cut may split
     a character, so what stays is binary; ``as_text`` drops such halves.
     """
     kept = F.coalesce("kept", F.lit(b"")).alias("kept")

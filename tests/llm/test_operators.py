@@ -157,6 +157,23 @@ def test_pipeline_cuts_a_shared_passage_of_51_words(spark):
     assert repeats.without_repeats(table).where("n_removed > 0").count() == 0
 
 
+def test_repeated_rows_and_rows_without_id_keep_their_text_once(spark):
+    clean, edited, nameless, other = prose(150), prose(160), prose(170), prose(180)
+    rows = [(1, clean), (1, clean), (2, edited[:300]), (2, edited), (None, nameless), (None, nameless), (None, other), (None, clean), (3, prose(140)), (4, None), (None, None)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    kept = near_duplicates.keep_first(table)
+    assert kept.dtypes == table.dtypes
+    rest = corpus_pipeline.remove_repeated_passages(spark, kept, "").collect()
+    expected = [(1, clean), (2, edited), (None, nameless), (None, other), rows[8], (4, None), (None, None)]
+    assert Counter((r["doc_id"], r["text"]) for r in rest) == Counter(expected)
+
+
+def test_passages_shared_by_rows_without_id_are_cut(spark):
+    own = ["<" + prose(60) + "<", "[" + prose(70) + "["]
+    table = spark.createDataFrame([(None, text + SHARED) for text in own], "doc_id long, text string")
+    assert {r["text"] for r in repeats.cut_repeats(table).collect()} == set(own)
+
+
 def test_text_after_a_cut_has_no_half_characters(spark):
     raw = spark.createDataFrame([("é漢a".encode()[1:],), ("b漢".encode()[:-1],)], "kept binary")
     assert [r[0] for r in raw.select(repeats.as_text("kept")).collect()] == ["漢a", "b"]
