@@ -4,6 +4,8 @@ Disguised words are read as words sent through a noisy channel: letters replaced
 look-alikes (``1d10t``), repeated, or split by spaces and marks.  Each suspicious
 word is a lattice of the letters that its characters can stand for; the most
 probable path under a character language model of the whole corpus restores it.
+Spaces and marks between letters may also end a word, so a spaced-out or joined
+sentence comes back as its words.
 Undisguised words have only one path and are taken as they are.
 
 Words and their beginnings are then weighed by how much more often they occur in
@@ -16,6 +18,7 @@ Null and empty texts have no words and get the score of a text without insults.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -82,29 +85,52 @@ class Channel:
         chance = np.full((1, 1, 1, LETTERS), 1 / LETTERS)
         for level in (four.sum((0, 1, 2), keepdims=True), four.sum((0, 1), keepdims=True), four.sum(0, keepdims=True), four):
             chance = (level + 5 * chance) / (level.sum(-1, keepdims=True) + 5)
-        self.cost = -np.log(chance).reshape(-1)
-        self.restore = lru_cache(1 << 16)(self._restore)
+        self.cost = memoryview(-np.log(chance).reshape(-1))
+        self._restore_short = lru_cache(1 << 16)(self._restore)
 
-    def _restore(self, word: str) -> str:
-        """Viterbi search over the lattice; a state is the last three letters and whether any was written."""
-        paths: dict[tuple, tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+    def restore(self, written: str) -> str:
+        """The most probable words, divided by spaces; only short texts are remembered."""
+        return self._restore_short(written) if len(written) <= 64 else self._restore(written)
+
+    def _restore(self, written: str) -> str:
+        """Viterbi search over the lattice; a state is the last three letters, and 0 ends a word."""
+        paths: dict[tuple, tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
         last = ""
-        for char in word[:64]:
-            steps = [(char, 0.0)] if char.isascii() and char.isalpha() else [(x, GUESSED if char == "*" else REPLACED) for x in LOOKS_LIKE.get(char, "")]
-            if char in BETWEEN or char == last or not steps:
-                steps.append(("", DROPPED))
-            after: dict[tuple, tuple[float, str]] = {}
+        for char in written[:64]:
+            after: dict[tuple, tuple[float, tuple | None]] = {}
+            steps = _steps(char, char == last)
             for (a, b, c), (cost, said) in paths.items():
-                for letter, noise in steps:
-                    if letter:
-                        d = ord(letter) - 96
-                        state, price, text = (b, c, d), cost + noise + self.cost[((a * LETTERS + b) * LETTERS + c) * LETTERS + d], said + letter
+                for d, noise in steps:
+                    if d is None or c == d == 0:
+                        state, price, now = (a, b, c), cost + noise, said
                     else:
-                        state, price, text = (a, b, c), cost + noise, said
+                        state, price, now = (b, c, d), cost + noise + self.cost[((a * LETTERS + b) * LETTERS + c) * LETTERS + d], (said, d)
                     if state not in after or price < after[state][0]:
-                        after[state] = (price, text)
-            paths, last = after, char
-        return min((cost + self.cost[((a * LETTERS + b) * LETTERS + c) * LETTERS], said) for (a, b, c), (cost, said) in paths.items())[1]
+                        after[state] = (price, now)
+            paths, last = after, last if char == " " else char
+        ends = [(cost + (self.cost[((a * LETTERS + b) * LETTERS + c) * LETTERS] if c else 0), said) for (a, b, c), (cost, said) in paths.items()]
+        said, letters = min(ends, key=lambda end: end[0])[1], []
+        while said:
+            said, d = said
+            letters.append(chr(96 + d) if d else " ")
+        return "".join(reversed(letters)).strip()
+
+
+@lru_cache(1 << 12)
+def _steps(char: str, again: bool) -> list[tuple[int | None, float]]:
+    """What a character can stand for, at which cost: a letter, the end of a word (0) or nothing (None)."""
+    if char == " ":
+        return [(None, 0.0), (0, 0.0)]
+    if char.isascii() and char.isalpha():
+        steps = [(ord(char) - 96, 0.0)]
+    else:
+        steps = [(ord(x) - 96, GUESSED if char == "*" else REPLACED) for x in LOOKS_LIKE.get(char, "")]
+    divides = char in BETWEEN or not (steps or char.isalnum())
+    if divides or again or not steps:
+        steps.append((None, DROPPED))
+    if divides:
+        steps.append((0, DROPPED))
+    return steps
 
 
 def channel_for(letters: np.ndarray) -> Channel:
@@ -113,9 +139,28 @@ def channel_for(letters: np.ndarray) -> Channel:
 
 
 _LETTER = words.byte_class("abcdefghijklmnopqrstuvwxyz", False)
+_PUNCTUATION = words.byte_class(".,;:?!\"'()", False)
 _STANDS_FOR = words.byte_class("".join(LOOKS_LIKE) + BETWEEN, False)
 
 
+_DIVIDES = re.compile(r"(?:[^\w*@$!|+]|_)+")
+
+
+def _pieces(written: str) -> list[str]:
+    """The disguised pieces of a word that marks divide."""
+    pieces = _DIVIDES.split(written)
+    return [p for p in pieces if len(p) > 2 and not p.isalpha()] if len(pieces) > 1 else []
+
+
+def _parts(run: str, gaps: np.ndarray) -> list[str]:
+    """A run of single characters, the same without a one-letter word at either end, and what wider gaps divide."""
+    parts = [run, run[1:], run[:-1]]
+    wide = (np.flatnonzero(gaps > gaps.min()) + 1).tolist()
+    if wide:
+        parts += [run[a:b] for a, b in zip([0, *wide], [*wide, len(run)]) if b - a > 2]
+    return parts
+
+
 def restored_words(data: np.ndarray, offsets: np.ndarray, channel: Channel) -> tuple[list[bytes], np.ndarray]:
     """Restored forms of all disguised words of lower-case texts, and the text each belongs to."""
     starts, ends, among = words.word_spans(data, offsets, words.NOT_SPACE)
@@ -129,17 +174,28 @@ def restored_words(data: np.ndarray, offsets: np.ndarray, channel: Channel) -> t
     some, letters = (np.concatenate([[0], np.cumsum(x)]) for x in (odd, letter))
     disguised = np.flatnonzero((some[ends] > some[starts]) & (letters[ends] > letters[starts]))
     raw = data.tobytes()
-    found = [(k, raw[starts[k] : ends[k]].decode("utf-8", "replace").strip(".,;:?\"'()")) for k in disguised.tolist()]
-
-    # Four or more single characters in a row may be one word.
-    single = (ends - starts == 1) & (letter | other)[starts]
-    single = np.concatenate([[False], single, [False]])
-    first, last = np.flatnonzero(single[1:] & ~single[:-1]), np.flatnonzero(single[:-1] & ~single[1:])
+    found = [(k, raw[starts[k] : ends[k]].decode("utf-8", "replace").lstrip(".,;:?\"'()").rstrip(".,;:?!\"'()")) for k in disguised.tolist()]
+
+    # Marks may join whole words; a disguised one among them also counts by itself.
+    found += [(k, piece) for k, written in found for piece in _pieces(written)]
+
+    # Four or more single characters in a row, punctuation aside, may be words.
+    inner = np.flatnonzero(~_PUNCTUATION[data])
+    before, after = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
+    at = starts.copy()
+    one = after - before == 1
+    at[one] = inner[before[one]]
+    single = (one | (ends - starts == 1)) & (letter | other)[at]
+    new = np.zeros(len(starts) + 1, bool)
+    new[among] = True
+    joined = single[1:] & single[:-1] & ~new[1:-1]
+    first, last = np.flatnonzero(single & ~np.insert(joined, 0, False)), np.flatnonzero(single & ~np.append(joined, False)) + 1
     for a, b in zip(first.tolist(), last.tolist()):
         if b - a >= 4:
-            found.append((a, raw[starts[a] : ends[b - 1]].translate(None, b" \t\n\v\f\r").decode()))
-    text = np.searchsorted(among, np.array([k for k, _ in found], np.int64), "right") - 1
-    return [channel.restore(word).encode() for _, word in found], text
+            found += [(a, " ".join(part)) for part in _parts(data[at[a:b]].tobytes().decode(), starts[a + 1 : b] - ends[a : b - 1])]
+    restored = [(k, word.encode()) for k, written in found for word in channel.restore(written).split()]
+    text = np.searchsorted(among, np.array([k for k, _ in restored], np.int64), "right") - 1
+    return [word for _, word in restored], text
 
 
 def cells(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

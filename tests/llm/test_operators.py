@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -221,6 +222,16 @@ def test_disguised_words_are_restored(spark):
     assert [channel.restore(w) for w in ("1d10t", "m0r0n", "i.d.i.o.t", "idiiiiot")] == ["idiot", "moron", "idiot", "idiot"]
 
 
+def test_disguised_words_are_restored_within_sentences(spark):
+    plain = spark.createDataFrame([(k, "you are such an idiot and a moron or a dumb one and the day is long " + prose(5)) for k in range(50)], "doc_id long, text string")
+    channel = toxicity.Channel(toxicity.corpus_letters(plain))
+    texts = ["you are a m o r o n", "i d i o t.", "so d u m b, you", "such_an_1d10t", "y o u  a r e  a  m o r o n!", "a b", "c d"]
+    found, where = toxicity.restored_words(*text_bytes(pa.array(texts)), channel)
+    words = [{w for w, k in zip(found, where) if k == text} for text in range(len(texts))]
+    assert [w in own for w, own in zip([b"moron", b"idiot", b"dumb", b"idiot", b"moron"], words)] == [True] * 5
+    assert words[5:] == [set(), set()]
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id string, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
@@ -234,8 +245,6 @@ def test_empty_tables_give_empty_results(spark, empty):
 
 
 def test_words_end_with_their_text():
-    import pyarrow as pa
-
     data, offsets = text_bytes(pa.array(["ab c", None, "d", "e "]))
     starts, ends, of = word_spans(data, offsets, NOT_SPACE)
     assert [bytes(data[a:b]) for a, b in zip(starts, ends)] == [b"ab", b"c", b"d", b"e"]
