@@ -5,7 +5,7 @@ look-alikes (``1d10t``), repeated, or split by spaces and marks.  Each suspiciou
 word is a lattice of the letters that its characters can stand for; the most
 probable path under a character language model of the whole corpus restores it.
 Spaces and marks between letters may also end a word, so a spaced-out or joined
-sentence comes back as its words.
+sentence comes back as its words, however long it is.
 Undisguised words have only one path and are taken as they are.
 
 Words and their beginnings are then weighed by how much more often they occur in
@@ -96,7 +96,7 @@ class Channel:
         """Viterbi search over the lattice; a state is the last three letters, and 0 ends a word."""
         paths: dict[tuple, tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
         last = ""
-        for char in written[:64]:
+        for char in written:
             after: dict[tuple, tuple[float, tuple | None]] = {}
             steps = _steps(char, char == last)
             for (a, b, c), (cost, said) in paths.items():

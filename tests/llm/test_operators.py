@@ -232,6 +232,13 @@ def test_disguised_words_are_restored_within_sentences(spark):
     assert words[5:] == [set(), set()]
 
 
+def test_disguised_words_count_at_the_end_of_long_runs(spark):
+    plain = spark.createDataFrame([(k, "you are a moron and the day is long " + prose(5)) for k in range(50)], "doc_id long, text string")
+    channel = toxicity.Channel(toxicity.corpus_letters(plain))
+    assert channel.restore(" ".join("thedayislong" * 8 + "youareamoron")).split()[-1] == "moron"
+    assert channel.restore("the-day-is-long-" * 8 + "m0r0n").split()[-1] == "moron"
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id string, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
