@@ -17,6 +17,7 @@ A null or empty page has an empty text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -44,6 +45,23 @@ BLOCK_TAGS = frozenset(
 #: Elements that never hold main text.
 OUTSIDE_TAGS = frozenset("nav footer aside form head title menu select button dialog fieldset label".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements that may lack an end tag: what each start tag closes, and the elements beyond which it closes nothing.
+_CELLS = frozenset("table td th caption".split())
+_AROUND_ITEMS = BLOCK_TAGS - {"li", "dt", "dd", "address", "div", "p"}
+CLOSED_BY = {
+    "li": (frozenset(["li"]), _AROUND_ITEMS | {"dt", "dd"}),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), _AROUND_ITEMS | {"li"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th", "caption"]), frozenset(["table"]))),
+    "tr": (frozenset(["tr", "caption"]), frozenset(["table"])),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot", "caption"]), frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+}
+#: Start tags that leave an open paragraph open, though they divide text.
+IN_PARAGRAPH = frozenset("body caption head html legend option select tbody td tfoot th thead title tr".split())
+#: Elements of a page's head; any other start tag ends it.
+HEAD_TAGS = frozenset("html head title base link meta".split())
+#: Parts of a table, whose end tags close open cells too.
+TABLE_TAGS = frozenset("table tbody thead tfoot tr td th caption".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: Words in class, id or role that mark what surrounds the main text.
@@ -63,6 +81,65 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+class OpenElements:
+    """The elements that are open at some place of a page, closed where browsers close them."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.counts: Counter[str] = Counter()
+        #: Place among the open elements of the outermost one that surrounds no main text.
+        self.outside: int | None = None
+        self.articles = 0
+
+    def open(self, name: str, outside: bool) -> None:
+        if outside and self.outside is None:
+            self.outside = len(self.names)
+        self.names.append(name)
+        self.counts[name] += 1
+        self.articles += name in ARTICLE_TAGS
+
+    def _close_from(self, place: int) -> None:
+        for name in self.names[place:]:
+            self.counts[name] -= 1
+            self.articles -= name in ARTICLE_TAGS
+        del self.names[place:]
+        if self.outside is not None and self.outside >= place:
+            self.outside = None
+
+    def _close(self, names: frozenset[str], within: frozenset[str]) -> None:
+        """Close the outermost of these elements, and all in it, up to the first one of ``within``."""
+        if not any(self.counts[name] for name in names):
+            return
+        found = None
+        for place in range(len(self.names) - 1, -1, -1):
+            if self.names[place] in names:
+                found = place
+            elif self.names[place] in within:
+                break
+        if found is not None:
+            self._close_from(found)
+
+    def before(self, name: str) -> None:
+        """Close what the start tag of this element ends."""
+        if self.counts["head"] and name not in HEAD_TAGS:
+            self._close(frozenset(["head"]), frozenset())
+        if name in CLOSED_BY:
+            self._close(*CLOSED_BY[name])
+        if name in BLOCK_TAGS and name not in IN_PARAGRAPH:
+            self._close(frozenset(["p"]), _CELLS | {"button"})
+
+    def end(self, name: str) -> None:
+        """Close the innermost element of this name with all in it; an end tag without one closes nothing."""
+        if not self.counts[name]:
+            return
+        within = frozenset() if name in TABLE_TAGS else _CELLS if name in BLOCK_TAGS else BLOCK_TAGS
+        for place in range(len(self.names) - 1, -1, -1):
+            if self.names[place] == name:
+                return self._close_from(place)
+            if self.names[place] in within:
+                return None
+
+
 class Block:
     __slots__ = ("text", "linked", "outside", "article")
 
@@ -76,15 +153,14 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = at = 0
     link = False
-    outside: list[str] = []  # the outermost such element, then open elements of the same name in it
-    article = 0
+    elements = OpenElements()
 
     def flush() -> None:
         nonlocal linked
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                found.append(Block(text, linked, bool(outside), article > 0))
+                found.append(Block(text, linked, elements.outside is not None, elements.articles > 0))
             parts.clear()
         linked = 0
 
@@ -112,20 +188,18 @@ def blocks(html: str) -> list[Block]:
         if name in BLOCK_TAGS:
             flush()
         if closes:
-            if outside and name == outside[0]:
+            if elements.outside is not None and name == elements.names[elements.outside]:
                 flush()
-                outside.pop()
-            elif name in ARTICLE_TAGS:
-                article = max(article - 1, 0)
-        elif name not in VOID_TAGS and not rest.endswith("/"):
+            elements.end(name)
+            continue
+        elements.before(name)
+        if name not in VOID_TAGS and not rest.endswith("/"):
+            outside = elements.outside is None and (
+                name in OUTSIDE_TAGS or (name == "header" and not elements.articles) or (name not in ("html", "body") and name not in ARTICLE_TAGS and _marked(rest))
+            )
             if outside:
-                if name == outside[0]:
-                    outside.append(name)
-            elif name in OUTSIDE_TAGS or (name == "header" and not article) or (name not in ("html", "body") and name not in ARTICLE_TAGS and _marked(rest)):
                 flush()
-                outside.append(name)
-            elif name in ARTICLE_TAGS:
-                article += 1
+            elements.open(name, outside)
     add(html[at:])
     flush()
     return found

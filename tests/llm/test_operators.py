@@ -190,6 +190,24 @@ def test_page_text_is_the_article(spark):
     assert found == {1: "Head & line\nFirst part goes on\nSecond é", 2: "", 3: "", 4: "just text <"}
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p class=ad>Buy<p>Article text", "Article text"),
+        ("<article><p class='ad'>Buy<div>Article text</div><p>More</article>", "Article text\nMore"),
+        ("<ul><li class=share>Share<li>First<li>Second</ul>", "First\nSecond"),
+        ("<ul><li class=share>Share<ul><li>Deep</ul></ul><p>Text", "Text"),
+        ("<div><span class=ad>Buy</div><p>Text", "Text"),
+        ("<div><div class=ad>Buy<div>now</div>here</div>Text</div>", "Text"),
+        ("<table><tr><td class=ad>Buy<td>Text<tr><td>More</table>", "Text\nMore"),
+        ("<html><head><title>T</title><body><p>Text", "Text"),
+        ("<div class=ad><table><tr><td>Buy</div>now</table></div><p>Text", "Text"),
+    ],
+)
+def test_marked_elements_end_without_end_tags(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_top_matches_equal_brute_force_with_ties(spark):
     vectors = [(k, [RANDOM.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(4)]) for k in range(700)]
     odd = [(900, None), (901, [None, 1.0, 1.0, 1.0]), (902, [float("nan")] * 4), (903, [1.0]), (904, [])]
