@@ -141,9 +141,11 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(m["tables"][name]["path"])
 
 
-def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, TableSpec]) -> list[tuple[str, int]]:
+def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, TableSpec], note: dict | None = None) -> list[tuple[str, int]]:
     """Publish ``tables`` together as one new version; return ``(name, rows)``.
 
+    ``note`` becomes visible together with the tables, as ``note`` of the manifest.
+
     Every table is written and counted first.  A required table failing its
     check raises :class:`PublishError` and leaves the current version as it
     was.  A non-required table failing its check only warns and keeps its
@@ -172,7 +174,7 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, TableSpec
         before = (current_manifest(spark, root) or {"tables": {}})["tables"]
         current = entries | {name: before[name] for name in kept if name in before}
         version = max(_versions(spark, root), default=0) + 1
-        manifest = json.dumps({"version": version, "tables": current}, sort_keys=True)
+        manifest = json.dumps({"version": version, "tables": current, "note": note or {}}, sort_keys=True)
         if create_text(spark, f"{root}/_manifests/{version:08d}.json", manifest):
             return [(name, int(current[name]["rows"])) for name in tables if name in current]
 

@@ -1,45 +1,41 @@
 """Intraday tables kept current by Structured Streaming.
 
 Calls arrive as files in a folder (or any streaming source with the call
-schema).  The stream scopes and labels them exactly like the batch jobs,
-counts per hourly slot with a watermark, and upserts changed slots into a
-Parquet table partitioned by call date:
-
-* Event time is the slot's hour start, built from the wall-clock fields as a
-  UTC instant, so hourly slots line up with the wall clock whatever the
-  session time zone.  The watermark bounds
-  the state; rows later than that need the batch refresh.
-* Update mode emits only slots whose totals changed, carrying their full
-  running totals, so an upsert is idempotent: a replayed micro-batch rewrites
-  the same values.
-* ``foreachBatch`` merges the changed slots with the stored ones and publishes
-  the table as a new version, so readers see all of a batch or nothing of it.
+schema).  The stream scopes and labels them exactly like the batch jobs; each
+micro-batch is counted per hourly slot and added to a Parquet table of slots:
+
+* No call is ever too late.  Counts live in the slot table, not in windows that
+  a watermark closes, so a call stamped in the future can't cost other calls; it
+  is counted in its own slot and shown once its date has come.
+* A version of the table names the last micro-batch it holds.  A batch that is
+  replayed after a failure is already there and isn't added twice.
+* ``foreachBatch`` publishes the table as a new version, so readers see all of a
+  batch or nothing of it.
 * Only the first date is fixed when a stream starts.  Later calls are always
   taken, midnight or not; the reporting date applies when slots are read.
-* State and progress live in the checkpoint folder, so a stopped query
-  restarts where it left off without counting any row twice.
+* Progress lives in the checkpoint folder, so a stopped query restarts where it
+  left off.  A new checkpoint reads the source from its start and begins a new table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from callscope.functions import date_lit
 from callscope.operators import calls as C
 from callscope.operators import intraday as I
 from callscope.profile import Profile
-from callscope.session import delete_own_folder
+from callscope.session import delete_own_folder, read_text
 from callscope.sources.schemas import CALLS_SCHEMA
 from callscope.sources.sinks import TableSpec, current_manifest, publish_snapshot, read_snapshot
 
-#: The lookback, and two days for calls stamped ahead of time, which must not close slots early.
-WATERMARK = "11 days"
 #: Versions of a slot table that stay for readers.
 KEPT_VERSIONS = 3
 
@@ -65,80 +61,72 @@ def _as_pattern(spark: SparkSession, path: str) -> str:
     return path
 
 
-def slot_time(call_time: Column) -> Column:
-    """Start of the call's wall-clock hour as a UTC instant (the event time)."""
-    return F.make_timestamp(
-        F.year(call_time), F.month(call_time), F.dayofmonth(call_time), F.hour(call_time), F.lit(0), F.lit(0), F.lit("UTC")
-    )
-
-
 def scoped_stream(stream: DataFrame, p: Profile, as_of: dt.date, days: int) -> DataFrame:
     """The stream's calls from the first date of the lookback on, scoped and labelled as in batch."""
-    first = max(p.history_from, as_of - dt.timedelta(days=days))
-    recent = C.line_calls(stream, p, dt.date(9998, 12, 31), start=first)
-    return recent.withColumn("slot_time", slot_time(F.col("call_time"))).withWatermark("slot_time", WATERMARK)
-
+    return C.line_calls(stream, p, dt.date(9998, 12, 31), start=_first(p, as_of, days))
 
-def service_slot_counts(stream: DataFrame, p: Profile, as_of: dt.date, days: int = 8) -> DataFrame:
-    """Running counts per (date, hour, class, code); the legacy label reads as missed."""
-    s = I.intraday_labels(scoped_stream(stream, p, as_of, days), p.with_(intraday_merge=False))
-    return s.groupBy("slot_time", "call_date", "call_hour", "class", "code").agg(
-        F.count(F.lit(1)).alias("call_count")
-    )
 
+def service_slot_counts(line_calls: DataFrame, p: Profile) -> DataFrame:
+    """Calls per (date, hour, class, code); the legacy label reads as missed."""
+    labelled = I.intraday_labels(line_calls, p.with_(intraday_merge=False))
+    return labelled.groupBy("call_date", "call_hour", "class", "code").agg(F.count(F.lit(1)).alias("call_count"))
 
-def sales_slot_counts(stream: DataFrame, p: Profile, as_of: dt.date, days: int = 8) -> DataFrame:
-    """Running calls and answering agents per (date, hour).
 
-    Agents are kept as a set (bounded by staff size): exact distinct counts
-    are not available on streams.
-    """
-    s = scoped_stream(stream, p, as_of, days)
+def sales_slot_counts(line_calls: DataFrame, p: Profile) -> DataFrame:
+    """Calls per (date, hour) and the set of agents who answered them, bounded by staff size."""
     agent = F.when(~C.missed_expr(p), F.col("user_id"))
-    return s.groupBy("slot_time", "call_date", "call_hour").agg(
-        F.count(F.lit(1)).alias("call_count"), F.size(F.collect_set(agent)).cast("long").alias("agents_on_call")
-    )
+    return line_calls.groupBy("call_date", "call_hour").agg(F.count(F.lit(1)).alias("call_count"), F.collect_set(agent).alias("agents"))
 
 
-def total_slot_counts(stream: DataFrame, p: Profile, as_of: dt.date, days: int | None = None) -> DataFrame:
-    """Running calls per (date, hour) over every hour, for the spike flags."""
-    s = scoped_stream(stream, p, as_of, p.intraday_lookback_days if days is None else days)
-    return s.groupBy("slot_time", "call_date", "call_hour").agg(F.count(F.lit(1)).alias("call_count"))
+def total_slot_counts(line_calls: DataFrame, p: Profile) -> DataFrame:
+    """Calls per (date, hour) over every hour, for the spike flags."""
+    return line_calls.groupBy("call_date", "call_hour").agg(F.count(F.lit(1)).alias("call_count"))
 
 
-class SlotUpsert:
-    """``foreachBatch`` sink: upsert changed slots into a published table.
+class SlotSink:
+    """``foreachBatch`` sink: adds each micro-batch's counts to a published table.
 
     The table holds the slots from ``first`` on.  Each batch becomes a version of
     its own; versions of this run that no reader can still need are removed.
     """
 
-    def __init__(self, target: str, keys: list[str], schema: StructType, first: dt.date, after=None):
+    def __init__(self, target: str, checkpoint: str, schema: StructType, first: dt.date, count: Callable[[DataFrame], DataFrame], after=None):
         self.target = target
-        self.keys = keys
+        self.checkpoint = checkpoint
         self.schema = schema
         self.first = first
+        self.count = count
         self.after = after
         self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is used twice; without this its aggregation would run twice.
-        changed = batch.select(*[f.name for f in self.schema.fields]).persist()
-        try:
-            merged = changed
-            if current_manifest(spark, self.target):
-                stored = read_slots(spark, self.target, self.schema).filter(F.col("call_date") >= date_lit(self.first))
-                merged = stored.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-            publish_snapshot(spark, self.target, {"slots": TableSpec(merged.coalesce(1))})
-        finally:
-            changed.unpersist()
-        self.written.append(current_manifest(spark, self.target)["tables"]["slots"]["path"])
+        stream = json.loads(read_text(spark, f"{self.checkpoint}/metadata"))["id"]
+        held = (current_manifest(spark, self.target) or {}).get("note", {})
+        if held.get("stream") != stream:
+            held = {"batch": -1}
+        if held["batch"] < batch_id:
+            slots = self.count(batch)
+            if held["batch"] >= 0:
+                slots = slots.unionByName(read_snapshot(spark, self.target, "slots").filter(F.col("call_date") >= date_lit(self.first)), allowMissingColumns=True)
+            table = TableSpec(self._added(slots).coalesce(1))
+            publish_snapshot(spark, self.target, {"slots": table}, note={"stream": stream, "batch": batch_id})
+            self.written.append(current_manifest(spark, self.target)["tables"]["slots"]["path"])
         while len(self.written) > KEPT_VERSIONS:
             delete_own_folder(spark, self.written.pop(0))
         if self.after is not None:
             self.after(spark, batch_id)
 
+    def _added(self, slots: DataFrame) -> DataFrame:
+        """One row per slot from the counts of several batches."""
+        names = self.schema.fieldNames()
+        totals = [F.sum("call_count").alias("call_count")]
+        if "agents" in names:
+            agents = F.array_distinct(F.flatten(F.collect_list("agents")))
+            totals += [F.size(agents).cast("long").alias("agents_on_call"), agents.alias("agents")]
+        keys = [n for n in names if n not in ("call_count", "agents_on_call", "agents")]
+        return slots.groupBy(*keys).agg(*totals).select(*names)
+
 
 SERVICE_SLOT_SCHEMA = StructType(
     [
@@ -155,6 +143,7 @@ SALES_SLOT_SCHEMA = StructType(
         StructField("call_hour", IntegerType()),
         StructField("call_count", LongType()),
         StructField("agents_on_call", LongType()),
+        StructField("agents", ArrayType(StringType())),
         StructField("call_date", DateType()),
     ]
 )
@@ -183,8 +172,8 @@ def _first(p: Profile, as_of: dt.date, days: int) -> dt.date:
     return max(p.history_from, as_of - dt.timedelta(days=days))
 
 
-def _start(counts: DataFrame, sink: SlotUpsert, checkpoint: str, available_now: bool, name: str | None) -> StreamingQuery:
-    w = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+def _start(calls: DataFrame, sink: SlotSink, available_now: bool, name: str | None) -> StreamingQuery:
+    w = calls.writeStream.foreachBatch(sink).option("checkpointLocation", sink.checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -195,18 +184,16 @@ def run_service_slots(
     spark: SparkSession, source: DataFrame, p: Profile, as_of: dt.date, target: str, checkpoint: str,
     available_now: bool = True, name: str | None = None,
 ) -> StreamingQuery:
-    counts = service_slot_counts(source, p, as_of)
-    sink = SlotUpsert(target, ["call_date", "call_hour", "class", "code"], SERVICE_SLOT_SCHEMA, _first(p, as_of, 8))
-    return _start(counts, sink, checkpoint, available_now, name)
+    sink = SlotSink(target, checkpoint, SERVICE_SLOT_SCHEMA, _first(p, as_of, 8), lambda calls: service_slot_counts(calls, p))
+    return _start(scoped_stream(source, p, as_of, 8), sink, available_now, name)
 
 
 def run_sales_slots(
     spark: SparkSession, source: DataFrame, p: Profile, as_of: dt.date, target: str, checkpoint: str,
     available_now: bool = True, name: str | None = None,
 ) -> StreamingQuery:
-    counts = sales_slot_counts(source, p, as_of)
-    sink = SlotUpsert(target, ["call_date", "call_hour"], SALES_SLOT_SCHEMA, _first(p, as_of, 8))
-    return _start(counts, sink, checkpoint, available_now, name)
+    sink = SlotSink(target, checkpoint, SALES_SLOT_SCHEMA, _first(p, as_of, 8), lambda calls: sales_slot_counts(calls, p))
+    return _start(scoped_stream(source, p, as_of, 8), sink, available_now, name)
 
 
 def recent_slots(slots: DataFrame, p: Profile, as_of: dt.date, days: int) -> DataFrame:
@@ -237,10 +224,9 @@ def run_spike_flags(
         flags = flags_from_slots(read_slots(spark, slots_target, TOTAL_SLOT_SCHEMA), p, today())
         publish_snapshot(spark, flags_target, {"slots": TableSpec(flags.coalesce(1))})
 
-    start = today()
-    counts = total_slot_counts(source, p, start)
-    sink = SlotUpsert(slots_target, ["call_date", "call_hour"], TOTAL_SLOT_SCHEMA, _first(p, start, p.intraday_lookback_days), after=refresh_flags)
-    return _start(counts, sink, checkpoint, available_now, None)
+    start, days = today(), p.intraday_lookback_days
+    sink = SlotSink(slots_target, checkpoint, TOTAL_SLOT_SCHEMA, _first(p, start, days), lambda calls: total_slot_counts(calls, p), after=refresh_flags)
+    return _start(scoped_stream(source, p, start, days), sink, available_now, None)
 
 
 def read_slots(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

@@ -100,3 +100,44 @@ def test_calls_after_midnight_and_an_aged_table_equal_batch(spark, scratch):
     batch = LineReport(calls(spark, first + second), SERVICE, next_day).hourly_severity
     cols = ["call_date", "call_hour", "call_count", "baseline", "severity"]
     assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_one_call_stamped_weeks_ahead_costs_no_other_call(spark, scratch):
+    """Ordinary calls that come after it, before and after a restart, count in all three streams."""
+    day = AS_OF - dt.timedelta(days=1)
+    batches = [
+        [{"call_time": at(AS_OF + dt.timedelta(days=50), 9)}, {"call_time": at(day, 9)}],
+        [{"call_time": at(day, 10)}, {"call_time": at(day, 10, 1), "user_id": "b"}],
+        [{"call_time": at(day, 10, 2), "user_id": "b"}, {"call_time": at(day - dt.timedelta(days=6), 23)}],
+    ]
+    both = [{**r, "queue_name": q} for rows in batches for r in rows for q in ("high_pain_queue", "sales_queue")]
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    for k in range(3):
+        calls(spark, both[4 * k : 4 * k + 4]).coalesce(1).write.parquet(os.path.join(inbox, str(k)))
+        if k == 0:
+            continue  # the second start reads one old and one new file, the third only a new one
+        source = S.stream_source(spark, inbox + "/*", 1)
+        S.run_service_slots(spark, source, SERVICE, AS_OF, f"{root}/a", f"{root}/a-cp").awaitTermination()
+        S.run_sales_slots(spark, source, SALES, AS_OF, f"{root}/b", f"{root}/b-cp").awaitTermination()
+        S.run_spike_flags(spark, source, SERVICE, AS_OF, f"{root}/c", f"{root}/flags", f"{root}/c-cp").awaitTermination()
+    report = LineReport(calls(spark, both), SERVICE, AS_OF)
+    service = S.recent_slots(S.read_slots(spark, f"{root}/a", S.SERVICE_SLOT_SCHEMA), SERVICE, AS_OF, 8)
+    cols = ["call_date", "call_hour", "class", "code", "call_count"]
+    assert _rows(service, cols) == _rows(report.slot_counts.withColumnRenamed("n", "call_count"), cols)
+    sales = S.recent_slots(S.read_slots(spark, f"{root}/b", S.SALES_SLOT_SCHEMA), SALES, AS_OF, 8)
+    assert _rows(sales, ["call_date", "call_hour", "call_count", "agents_on_call"]) == [(day - dt.timedelta(days=6), 23, 1, 1), (day, 9, 1, 1), (day, 10, 3, 2)]
+    cols = ["call_date", "call_hour", "call_count", "baseline", "severity"]
+    assert _rows(S.read_slots(spark, f"{root}/flags", S.FLAG_SCHEMA), cols) == _rows(report.hourly_severity, cols)
+
+
+def test_a_replayed_batch_is_not_added_twice(spark, scratch):
+    """A run that stopped after publishing a batch, but before its checkpoint noted that, gets the batch again."""
+    inbox, target, checkpoint = (os.path.join(scratch, name) for name in ("inbox", "slots", "cp"))
+    rows = calls(spark, [{"call_time": at(AS_OF, 9)}, {"call_time": at(AS_OF, 9, 5)}])
+    rows.coalesce(1).write.parquet(os.path.join(inbox, "a"))
+    S.run_service_slots(spark, S.stream_source(spark, inbox + "/*"), SERVICE, AS_OF, target, checkpoint).awaitTermination()
+    sink = S.SlotSink(target, checkpoint, S.SERVICE_SLOT_SCHEMA, AS_OF, lambda calls: S.service_slot_counts(calls, SERVICE))
+    batch = S.scoped_stream(rows, SERVICE, AS_OF, 8)
+    for batch_id, expected in ((0, 2), (1, 4), (1, 4)):
+        sink(batch, batch_id)
+        assert _rows(S.read_slots(spark, target, S.SERVICE_SLOT_SCHEMA), ["call_count"]) == [(expected,)]
