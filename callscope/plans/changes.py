@@ -1,7 +1,7 @@
 """Bring the published service tables up to date after a new export, date by date.
 
-No date's rows in these tables depend on another date's calls.  So a publication
-keeps a digest of each date's source rows beside its tables; a later run compares the
+No date's rows in these tables depend on another date's calls.  So a refresh
+publishes a digest of each date's source rows beside its tables; a later run compares the
 digests, recomputes the dates that differ and takes all others from the tables.
 """
 
@@ -13,46 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions import ts_ntz_lit
-from callscope.operators.daily import scope_surveys
 from callscope.plans.line import LineReport
-from callscope.plans.storage import service_tables
-from callscope.sources.sinks import TableSpec, publish_snapshot, read_snapshot
+from callscope.plans.storage import DIGESTS, service_tables
+from callscope.sources.sinks import TableSpec, current_manifest, publish_snapshot, read_snapshot
 
-DIGESTS = "date_digests"
 
-
-def date_digests(rows: DataFrame, date: str, columns: list[str]) -> DataFrame:
-    """Number of rows per date and a digest of ``columns``: their order doesn't matter, each repeated row counts."""
-    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))  # hashes skip nulls
-    digest = F.sum(F.xxhash64(nulls, *columns).cast("decimal(20,0)"))
-    return rows.groupBy(F.col(date).alias("call_date")).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
-
-
-def source_digests(report: LineReport) -> DataFrame:
-    calls = date_digests(report.line_calls, "call_date", report.calls.columns)
-    surveys = date_digests(scope_surveys(report.surveys, report.p), "survey_date", report.surveys.columns)
-    return calls.withColumn("source", F.lit("calls")).unionByName(surveys.withColumn("source", F.lit("surveys")))
-
-
-def publish_tracked(spark: SparkSession, report: LineReport, root: str) -> list[tuple[str, int]]:
-    """Publish all service tables with the digests that :func:`refresh_changed_dates` compares."""
-    try:
-        return publish_snapshot(spark, root, service_tables(report) | {DIGESTS: TableSpec(source_digests(report))})
-    finally:
-        report.release()
+def published_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the published dates.  A publication without digests gives its dates with null digests, which equal none."""
+    if DIGESTS in (current_manifest(spark, root) or {"tables": {}})["tables"]:
+        return read_snapshot(spark, root, DIGESTS)
+    calls = read_snapshot(spark, root, "service_daily_metrics").select("call_date", F.col("total_calls").alias("n"), F.lit("calls").alias("source"))
+    surveys = read_snapshot(spark, root, "service_daily_csat").select("call_date", F.col("total_surveyed").alias("n"), F.lit("surveys").alias("source"))
+    return calls.unionByName(surveys).withColumn("digest", F.lit(None).cast("decimal(38,0)"))
 
 
 def refresh_changed_dates(spark: SparkSession, report: LineReport, root: str) -> DataFrame:
-    """Update what :func:`publish_tracked` published under ``root`` to the report's calls and surveys.
+    """Update what :func:`callscope.plans.storage.refresh` published under ``root`` to the report's calls and surveys.
 
     All tables become visible together as one version; without any change none is
     written.  Returns each date whose calls changed, with its rows before and after.
     """
-    now = source_digests(report).persist()
+    now = report.source_digests().persist()
     part = None
     try:
         key = ["source", "call_date"]
-        before = read_snapshot(spark, root, DIGESTS).select(*key, F.col("n").alias("n_before"), F.col("digest").alias("digest_before"))
+        before = published_digests(spark, root).select(*key, F.col("n").alias("n_before"), F.col("digest").alias("digest_before"))
         differs = ~F.col("digest").eqNullSafe(F.col("digest_before")) | ~F.col("n").eqNullSafe(F.col("n_before"))
         changed = before.join(now, key, "full").where(differs).orderBy("call_date").collect()  # bounded by the calendar
         calls = [r for r in changed if r["source"] == "calls"]

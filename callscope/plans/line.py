@@ -105,6 +105,14 @@ class LineReport:
     def repeated_records(self) -> DataFrame:
         return D.repeated_records(self.line_calls, self.calls.columns)
 
+    def source_digests(self) -> DataFrame:
+        """``(source, call_date, n, digest)``: changes whenever a date's calls or surveys do."""
+        calls = D.date_digests(self.line_calls, "call_date", self.calls.columns).withColumn("source", F.lit("calls"))
+        if self.surveys is None:
+            return calls
+        surveys = D.date_digests(self.line_surveys, "survey_date", self.surveys.columns)
+        return calls.unionByName(surveys.withColumn("source", F.lit("surveys")))
+
     # ---- hierarchy ------------------------------------------------------
     @cached_property
     def labelled(self) -> DataFrame:

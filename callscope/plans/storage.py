@@ -135,6 +135,10 @@ def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame
     return spark.createDataFrame(rows, schema)
 
 
+#: Published beside the service tables: what each date was computed from.
+DIGESTS = "date_digests"
+
+
 def service_tables(report: LineReport) -> dict[str, TableSpec]:
     """The service line's published tables; daily counts must not be empty."""
     return {
@@ -166,10 +170,13 @@ def refresh(spark: SparkSession, report: LineReport, root: str, line: str) -> li
     scoped calls are not cached: each table's scan reads only its own columns
     with the line's filters pushed to Parquet, which at scale costs less than
     keeping every scoped row (notes included) in executor memory and disk.
+
+    The service line also keeps digests of each date's source rows, from which
+    :func:`callscope.plans.changes.refresh_changed_dates` goes on.
     """
-    specs = service_tables(report) if line == "service" else sales_tables(report)
+    specs = service_tables(report) | {DIGESTS: TableSpec(report.source_digests())} if line == "service" else sales_tables(report)
     try:
-        return publish(spark, root, specs)
+        return [(name, rows) for name, rows in publish(spark, root, specs) if name != DIGESTS]
     finally:
         report.release()
 

@@ -2,10 +2,10 @@
 
 import datetime as dt
 
-from callscope.plans import changes
+from callscope.plans import changes, storage
 from callscope.plans.line import LineReport
 from callscope.profile import SERVICE
-from callscope.sources.sinks import current_manifest, read_snapshot
+from callscope.sources.sinks import TableSpec, current_manifest, publish_snapshot, read_snapshot
 from tests.builders import at, calls, surveys
 
 TODAY = dt.date(2026, 7, 14)
@@ -24,21 +24,44 @@ def published(spark, root: str) -> dict:
     return {name: sorted(map(repr, read_snapshot(spark, root, name).collect())) for name in TABLES}
 
 
-def test_changed_dates_equal_a_full_refresh(spark, tmp_path):
-    def report(rows, answers, as_of=TODAY):
-        asked = [{"survey_id": k, "call_date_and_time": f"{day(k):%d/%m/%Y}, 09:00:00 AM", "feedback_input": a} for k, a in enumerate(answers, 1)]
-        return LineReport(calls(spark, rows), SERVICE, as_of, surveys=surveys(spark, asked))
+def report(spark, rows, answers, as_of=TODAY):
+    asked = [{"survey_id": k, "call_date_and_time": f"{day(k):%m/%d/%y} 9:00 AM", "feedback_input": a} for k, a in answers.items()]
+    return LineReport(calls(spark, rows), SERVICE, as_of, surveys=surveys(spark, asked))
+
+
+OLD = [call(1), call(1), call(2), call(3), call(4, user_id=None, user_name="x"), call(40), call(50)]
+# An edit, a removed date, a value that moved to the next column, a new date and a repeated row.
+NEW = [call(1), call(1), call(2, user_talk_time="00:09:00"), call(4, user_id="x", user_name=None), call(40), call(50), call(50), call(0)]
 
-    old = [call(1), call(1), call(2), call(3), call(4, user_id=None, user_name="x"), call(40), call(50)]
-    # An edit, a removed date, a value that moved to the next column, a new date and a repeated row.
-    new = [call(1), call(1), call(2, user_talk_time="00:09:00"), call(4, user_id="x", user_name=None), call(40), call(50), call(50), call(0)]
+
+def test_changed_dates_equal_a_full_refresh(spark, tmp_path):
     root, full = str(tmp_path / "a"), str(tmp_path / "b")
-    changes.publish_tracked(spark, report(old, ["5", "1"], day(1)), root)
-    found = changes.refresh_changed_dates(spark, report(new, ["5", "4"]), root).collect()
+    storage.refresh(spark, report(spark, OLD, {1: "5", 2: "1", 3: "4"}, day(1)), root, "service")
+    before = published(spark, root)["service_daily_csat"]
+    assert len(before) == 3
+    later = {1: "5", 2: "4", 5: "5"}
+    found = changes.refresh_changed_dates(spark, report(spark, NEW, later), root).collect()
     assert [tuple(r) for r in found] == [(day(50), 1, 2), (day(4), 1, 1), (day(3), 1, 0), (day(2), 1, 1), (TODAY, 0, 1)]
-    changes.publish_tracked(spark, report(new, ["5", "4"]), full)
+    storage.refresh(spark, report(spark, NEW, later), full, "service")
     assert published(spark, root) == published(spark, full)
+    after = published(spark, root)["service_daily_csat"]
+    assert len(after) == 3 and len(set(before) & set(after)) == 1
 
     version = current_manifest(spark, root)
-    assert changes.refresh_changed_dates(spark, report(new[::-1], ["5", "4"]), root).count() == 0
+    assert changes.refresh_changed_dates(spark, report(spark, NEW[::-1], later), root).count() == 0
     assert current_manifest(spark, root) == version
+
+    # A full refresh into the same place, then by date again.
+    storage.refresh(spark, report(spark, OLD, later), root, "service")
+    assert changes.refresh_changed_dates(spark, report(spark, NEW, later), root).count() == 5
+    assert published(spark, root) == published(spark, full)
+
+
+def test_a_publication_without_digests_counts_as_changed_on_every_date(spark, tmp_path):
+    root, full = str(tmp_path / "a"), str(tmp_path / "b")
+    tables = storage.service_tables(report(spark, OLD, {3: "4"}))
+    publish_snapshot(spark, root, {name: TableSpec(spec.df) for name, spec in tables.items()})
+    found = changes.refresh_changed_dates(spark, report(spark, NEW, {2: "4"}), root).collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 2), (1, 1), (1, 1), (1, 0), (1, 1), (2, 2), (0, 1)]
+    storage.refresh(spark, report(spark, NEW, {2: "4"}), full, "service")
+    assert published(spark, root) == published(spark, full)
