@@ -63,3 +63,10 @@ def parse_booking_time(c: Column) -> Column:
             sec,
         ),
     )
+
+
+def wall_micros(t: Column) -> Column:
+    """Microseconds of a wall-clock time since the start of 1970, without any time zone."""
+    days = F.date_diff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(t)) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")

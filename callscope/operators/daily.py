@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions import date_lit, parse_survey_time, ratio_pct_half_up_1dp
@@ -96,7 +96,6 @@ def daily_csat(line_surveys: DataFrame, p: Profile) -> DataFrame:
     is satisfied; ``csat_pct`` is rounded half up to one decimal, 0 with no
     numeric response.
     """
-    fb = F.col("feedback_input")
     g = line_surveys.groupBy(F.col("survey_date").alias("call_date"))
     if p.survey_rule == "numeric":
         score = _numeric_score()
@@ -108,14 +107,24 @@ def daily_csat(line_surveys: DataFrame, p: Profile) -> DataFrame:
         return out.withColumn(
             "csat_pct", F.coalesce(ratio_pct_half_up_1dp(F.col("satisfied"), F.col("numeric_responses")), F.lit(0.0))
         )
-    responded = fb.isNotNull() & (F.trim(fb) != "") & ~fb.isin("No Input", "Invalid Input")
     return g.agg(
         F.count(F.lit(1)).alias("total_surveyed"),
-        F.count_if(responded).alias("total_responded"),
-        F.count_if(fb.isin("4", "5")).alias("csat_satisfied"),
+        F.count_if(answered_expr()).alias("total_responded"),
+        F.count_if(satisfied_expr()).alias("csat_satisfied"),
     )
 
 
+def answered_expr() -> Column:
+    """Whether a service survey got an answer."""
+    fb = F.col("feedback_input")
+    return fb.isNotNull() & (F.trim(fb) != "") & ~fb.isin("No Input", "Invalid Input")
+
+
+def satisfied_expr() -> Column:
+    """Whether a service survey's answer is a 4 or 5."""
+    return F.coalesce(F.col("feedback_input").isin("4", "5"), F.lit(False))
+
+
 def daily_repeat_callers(line_calls: DataFrame) -> DataFrame:
     """Per date: unique callers, their calls, and callers with more than one call.
 

@@ -11,7 +11,7 @@ import duckdb
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in ("calls", "surveys", "bookings"):
+    for t in ("calls", "surveys", "bookings", "survey_calls"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
