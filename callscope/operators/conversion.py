@@ -46,10 +46,10 @@ def first_calls(leads: DataFrame) -> DataFrame:
     keyed = leads.withColumn("phone_key", phone_key(F.col("phone"))).filter(F.col("phone_key").isNotNull())
     return keyed.groupBy("call_date", "phone_key").agg(
         F.min("call_time").alias("first")
-    ).select("call_date", "phone_key", _whole_seconds(F.col("first")).alias("first_call_time"))
+    ).select("call_date", "phone_key", whole_seconds(F.col("first")).alias("first_call_time"))
 
 
-def _whole_seconds(t: Column) -> Column:
+def whole_seconds(t: Column) -> Column:
     """Without the fraction, and without passing through the session's time zone."""
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t))
 
@@ -60,11 +60,16 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
     Only ``mobile`` and ``booking_confirm_time`` are used.  Rows with fewer than
     ten digits or an unreadable time are dropped.
     """
+    return valid_bookings(bookings).distinct()
+
+
+def valid_bookings(bookings: DataFrame) -> DataFrame:
+    """The same with duplicates."""
     out = bookings.select(
         phone_key(F.col("mobile")).alias("phone_key"),
         parse_booking_time(F.col("booking_confirm_time")).alias("booking_time"),
     )
-    return out.filter(F.col("phone_key").isNotNull() & F.col("booking_time").isNotNull()).distinct()
+    return out.filter(F.col("phone_key").isNotNull() & F.col("booking_time").isNotNull())
 
 
 def mark_converted(leads: DataFrame, bookings: DataFrame, days: int = 7) -> DataFrame:
@@ -93,6 +98,22 @@ def converted_leads(leads: DataFrame, bookings: DataFrame, days: int = 7) -> Dat
     return mark_converted(leads, bookings, days).filter("converted").select("call_date", "phone_key")
 
 
+def first_conversions(leads: DataFrame, bookings: DataFrame, days: int = 7) -> DataFrame:
+    """Lead-days with ``booking_time``, their earliest booking under the rule of :func:`mark_converted`, null if there is none.
+
+    Of later dates only the first booking matters, so just the bookings of the call's own date are compared one by one.
+    """
+    booking_date = F.to_date("booking_time")
+    per_day = bookings.groupBy("phone_key", booking_date.alias("booking_date")).agg(F.min("booking_time").alias("first"))
+    dates = F.sequence(F.date_sub("booking_date", days), F.date_sub("booking_date", 1))
+    later = per_day.select("phone_key", "first", F.explode(dates).alias("call_date")).groupBy("call_date", "phone_key").agg(F.min("first").alias("later"))
+    key = ["call_date", "phone_key"]
+    same = bookings.select("phone_key", booking_date.alias("call_date"), "booking_time").join(leads, key)
+    after_call = F.col("first_call_time").isNull() | (F.col("booking_time") > F.col("first_call_time"))
+    same = same.filter(after_call).groupBy(*key).agg(F.min("booking_time").alias("same"))
+    return leads.join(same, key, "left").join(later, key, "left").select(*key, "first_call_time", F.coalesce("same", "later").alias("booking_time"))
+
+
 def open_leads(leads: DataFrame, bookings: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     """Callers to ring back: those with lead-days that no booking up to ``as_of`` converted.
 

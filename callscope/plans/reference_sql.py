@@ -694,6 +694,13 @@ FROM fc f JOIN bk b ON b.phone_key = f.phone_key AND b.booking_time IS NOT NULL
  AND (CAST(b.booking_time AS DATE) > f.call_date OR f.first_call_time IS NULL OR b.booking_time > f.first_call_time)
 """
 
+_OUTCOMES = CONVERTED_LEADS.replace("SELECT DISTINCT f.call_date, f.phone_key\nFROM", ", conv AS (SELECT f.call_date, f.phone_key, min(b.booking_time) AS booking_time\nFROM")
+LIVE_CONVERSIONS = _OUTCOMES.rstrip() + """
+GROUP BY ALL)
+SELECT f.call_date, f.phone_key, f.first_call_time, c.booking_time,
+  CASE WHEN c.booking_time IS NOT NULL THEN 'converted' WHEN f.call_date >= DATE '2026-07-07' THEN 'open' ELSE 'lost' END AS status
+FROM fc f LEFT JOIN conv c ON c.call_date = f.call_date AND c.phone_key = f.phone_key
+"""
 
 _NODE_EQ = "n.level = t.level AND n.l1 IS NOT DISTINCT FROM t.l1 AND n.l2 IS NOT DISTINCT FROM t.l2"
 
@@ -1151,6 +1158,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_intraday_service": STREAM_INTRADAY_SERVICE,
     "stream_intraday_sales": STREAM_INTRADAY_SALES,
     "stream_spike_flags": STREAM_SPIKE_FLAGS,
+    "live_conversions": LIVE_CONVERSIONS,
     "service_refresh": SERVICE_REFRESH,
     "sales_refresh": SALES_REFRESH,
     "sales_hourly_counts": SALES_HOURLY_COUNTS,

@@ -11,6 +11,8 @@ from callscope.plans import DEFAULT_AS_OF
 from callscope.profile import SALES, SERVICE
 from callscope.session import work_dir
 from callscope.sources import table_path
+from callscope.sources.schemas import BOOKINGS_SCHEMA
+from callscope.streaming import conversions
 from callscope.streaming import intraday as S
 
 
@@ -42,3 +44,12 @@ def stream_spike_flags(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     return S.read_slots(spark, f"{root}/flags", S.FLAG_SCHEMA).select(
         "call_date", "call_hour", "call_count", "baseline", "pct", "severity"
     )
+
+
+def live_conversions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each sales lead's outcome once calls and bookings are read to the end, both as streams."""
+    root = work_dir(spark, "live_conversions")
+    calls = S.stream_source(spark, table_path(data_dir, "calls"))
+    bookings = S.stream_source(spark, table_path(data_dir, "bookings"), schema=BOOKINGS_SCHEMA)
+    conversions.run_conversions(spark, calls, bookings, SALES, root, f"{root}/checkpoint").awaitTermination()
+    return conversions.lead_outcomes(spark, root, SALES, as_of)

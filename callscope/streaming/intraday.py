@@ -40,13 +40,13 @@ from callscope.sources.sinks import TableSpec, current_manifest, publish_snapsho
 KEPT_VERSIONS = 3
 
 
-def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Call records as a stream from a folder of Parquet files.
+def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = CALLS_SCHEMA) -> DataFrame:
+    """Records, by default calls, as a stream from a folder of Parquet files.
 
     A path naming one file is read through a glob that matches exactly that
     file, since a file stream needs a folder or a pattern.
     """
-    reader = spark.readStream.schema(CALLS_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_as_pattern(spark, path))
