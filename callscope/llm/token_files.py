@@ -22,26 +22,33 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callscope.llm.batches import identified, read_table, slices
+from callscope.llm.batches import SMALL_SLICE, identified, read_table, slices
 from callscope.llm.tokens import encoder, end_texts
 from callscope.session import work_dir
 
 BLOCKS = "part int, block int, before long, n_tokens long, width int, doc_ids array<long>, low_bits int, low binary, high binary, ids binary"
 
 
+#: Bytes of high bits between two counts of the select structure.
+STEP = 64
+
+
 class Boundaries:
     """A non-decreasing list of numbers in Elias-Fano code.
 
     The low bits of each number are stored as they are; the rest is a row of
-    bits where number i sets bit ``(number >> low_bits) + i``.
+    bits where number i sets bit ``(number >> low_bits) + i``.  To find bit i, one 32-bit count of
+    set bits is kept for every ``STEP`` bytes; only the bytes from there on are looked at.
     """
 
     def __init__(self, count: int, low_bits: int, low: bytes, high: bytes):
-        self.count, self.low_bits, self.low, self.high = count, low_bits, low, high
-        self._ranks: np.ndarray | None = None
+        self.count, self.low_bits = count, low_bits
+        self.low, self.high = np.frombuffer(low, np.uint8), np.frombuffer(high, np.uint8)
+        per_step = np.add.reduceat(np.bitwise_count(self.high), np.arange(0, len(self.high), STEP), dtype=np.uint32) if count else []
+        self.counts = np.cumsum(per_step, dtype=np.uint32)
 
     @classmethod
     def of(cls, numbers: np.ndarray) -> Boundaries:
@@ -56,22 +63,18 @@ class Boundaries:
 
     def _low_part(self, first: int, last: int) -> np.ndarray:
         a, b = first * self.low_bits, last * self.low_bits
-        bits = np.unpackbits(np.frombuffer(self.low, np.uint8)[a // 8 : (b + 7) // 8], bitorder="little")[a % 8 :][: b - a]
+        bits = np.unpackbits(self.low[a // 8 : (b + 7) // 8], bitorder="little")[a % 8 :][: b - a]
         return bits.reshape(last - first, self.low_bits).astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
 
-    def all(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))[: self.count] - np.arange(self.count)
-        return (high << self.low_bits) + self._low_part(0, self.count)
-
-    def select(self, i: int) -> int:
-        """Number i alone: its byte of the high bits is found by counts of set bits."""
-        raw = np.frombuffer(self.high, np.uint8)
-        if self._ranks is None:
-            self._ranks = np.cumsum(np.bitwise_count(raw), dtype=np.int64)
-        byte = int(np.searchsorted(self._ranks, i, "right"))
-        before = int(self._ranks[byte - 1]) if byte else 0
-        bit = int(np.flatnonzero(np.unpackbits(raw[byte : byte + 1], bitorder="little"))[i - before])
-        return (8 * byte + bit - i << self.low_bits) + int(self._low_part(i, i + 1)[0])
+    def select(self, first: int, last: int) -> np.ndarray:
+        """Numbers ``first`` to ``last``, without the latter."""
+        if first >= last:
+            return np.zeros(0, np.int64)
+        step, end = (int(np.searchsorted(self.counts, i, "right")) for i in (first, last - 1))
+        before = int(self.counts[step - 1]) if step else 0
+        bits = np.flatnonzero(np.unpackbits(self.high[step * STEP : (end + 1) * STEP], bitorder="little"))
+        high = 8 * STEP * step + bits[first - before : last - before] - np.arange(first, last)
+        return (high << self.low_bits) + self._low_part(first, last)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -82,10 +85,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         encode = encoder(tokenizer)
         width = 2 if encode.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SMALL_SLICE):
                 ids, offsets = end_texts(*encode.encode(piece.column("text")), end_id)
                 ends = Boundaries.of(offsets[1:])
-                row = [part, block, before, len(ids), width, piece.column("doc_id").to_pylist(), ends.low_bits, ends.low, ends.high, ids.astype(f"<u{width}").tobytes()]
+                row = [part, block, before, len(ids), width, piece.column("doc_id").to_pylist(), ends.low_bits, ends.low.tobytes(), ends.high.tobytes(), ids.astype(f"<u{width}").tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _TYPES)], names=_NAMES)
                 block, before = block + 1, before + len(ids)
 
@@ -109,12 +112,23 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("offset") + F.col("before"))
 
 
-def documents_of(block: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:
-    """doc_id, number of ids before it in all files, and the ids of each document of a block."""
+def documents_of(block: dict, first: int = 0, last: int | None = None) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """doc_id, number of ids before it in all files, and the ids of the documents ``first`` to ``last`` of a block."""
+    last = len(block["doc_ids"]) if last is None else last
     ids = np.frombuffer(block["ids"], f"<u{block['width']}")
-    ends = Boundaries(len(block["doc_ids"]), block["low_bits"], block["low"], block["high"]).all().tolist()
-    for doc, a, b in zip(block["doc_ids"], [0, *ends], ends):
-        yield doc, block["start"] + a, ids[a:b]
+    ends = Boundaries(len(block["doc_ids"]), block["low_bits"], block["low"], block["high"])
+    cuts = [*(ends.select(first - 1, first) if first else [0]), *ends.select(first, last)]
+    for doc, a, b in zip(block["doc_ids"][first:last], cuts[:-1], cuts[1:]):
+        yield doc, int(block["start"] + a), ids[a:b]
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
+    """The ids of one document, of each row with this doc_id; no other document is decoded."""
+    blocks = read_blocks(spark, path).where(F.array_contains("doc_ids", doc_id))
+    found = []
+    for block in map(Row.asDict, blocks.orderBy("part", "block").toLocalIterator()):
+        found += [ids for k, doc in enumerate(block["doc_ids"]) if doc == doc_id for _, _, ids in documents_of(block, k, k + 1)]
+    return found
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -68,13 +68,16 @@ def test_token_files_give_back_every_id(spark, docs, scratch):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [2]
         assert (found[k]["start"], np.frombuffer(found[k]["ids"], "<u4").tolist()) == (at, ids)
         at += len(ids)
+        assert [i.tolist() for i in token_files.read_document(spark, scratch + "/t", k)] == [ids] or k % 6
 
 
-@pytest.mark.parametrize("numbers", [[], [0], [0, 0, 5], [7] * 9, sorted(RANDOM.choices(range(10**9), k=300))])
+@pytest.mark.parametrize("numbers", [[], [0], [0, 0, 5], [7] * 9, sorted(RANDOM.choices(range(10**9), k=3000)), [*range(5000), 10**7]])
 def test_boundaries_give_back_all_and_each(numbers):
     code = token_files.Boundaries.of(np.array(numbers, np.int64))
-    assert code.all().tolist() == numbers
-    assert [code.select(i) for i in range(len(numbers))] == numbers
+    assert code.select(0, len(numbers)).tolist() == numbers
+    assert [code.select(i, i + 1).tolist() for i in range(0, len(numbers), 7)] == [[n] for n in numbers[::7]]
+    if len(numbers) > 1900:
+        assert code.select(700, 1900).tolist() == numbers[700:1900]
 
 
 def test_packing_loses_nothing_and_pads_nothing(docs):
