@@ -10,6 +10,7 @@ period has no date (the value is then null or 0 as the KPI defines).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,6 +151,76 @@ def conversion_rate(daily: DataFrame, periods: DataFrame, p: Profile, as_of: dt.
     return out.select("month", "period", l.alias("leads"), c.alias("converted"), _pct(c, l).alias("conversion_pct"))
 
 
+def daily_label_inputs(labelled: DataFrame, p: Profile) -> DataFrame:
+    """Per observed date, the transferred calls as :func:`daily_transfers` counts them."""
+    transfers = F.sum(F.when(F.col("l2") == p.transfer_code, F.col("call_count")).otherwise(0)).cast("long")
+    return labelled.groupBy("call_date").agg(transfers.alias("transfers"), F.lit(True).alias("observed"))
+
+
+def merged_dates(parts: list[DataFrame]) -> DataFrame:
+    """Tables with one row per date side by side, for observed dates only.  One small shuffle instead of a join for each table."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    merged = rows.groupBy("call_date").agg(*(F.max(c).alias(c) for c in rows.columns if c != "call_date"))
+    return merged.filter("observed").drop("observed")
+
+
+def daily_kpis(inputs: DataFrame, p: Profile) -> DataFrame:
+    """``(call_date, kpi, value)`` from :func:`merged_dates`: the line's KPIs on each date."""
+
+    def share(num: str, den: str) -> Column:
+        return _pct(F.col(num), F.col(den))
+
+    values = {
+        "calls_per_day": lambda: F.col("total_calls"),
+        "avg_aht_sec": lambda: F.col("avg_aht_sec"),
+        "agents": lambda: F.col("agents_logged"),
+        "avg_queue_wait_sec": lambda: F.col("avg_queue_wait_sec"),
+        "missed_pct": lambda: share("missed_calls", "total_calls"),
+        "transfer_pct": lambda: F.coalesce(share("transfers", "total_calls"), F.lit(0.0)),
+        "csat_pct": lambda: F.col("csat_pct") if p.survey_rule == "numeric" else share("csat_satisfied", "total_responded"),
+        "repeat_pct": lambda: _pct(F.col("known_calls") - F.col("known_callers"), F.col("known_calls")),
+        "low_priority_share_pct": lambda: share("low_pain_calls", "total_calls"),
+        "conversion_pct": lambda: share("converted", "leads"),
+    }
+    return inputs.select("call_date", *(values[k]().cast("double").alias(k) for k in p.kpis)).unpivot("call_date", list(p.kpis), "kpi", "value")
+
+
+def period_kpis(inputs: DataFrame, periods: DataFrame, p: Profile, as_of: dt.date) -> DataFrame:
+    """``(month, period, kpi, value)``: all of the line's KPIs per period in one aggregation.
+
+    Each has the weighting of the function that computes it alone.  Satisfaction leaves
+    ``as_of`` out of month-to-date.
+    """
+    answered = (F.col("period") != "mtd") | (F.col("call_date") < date_lit(as_of))
+
+    def ratio(num: str, den: str) -> Column:
+        return _pct(F.sum(num), F.sum(den))
+
+    def mean_share(num: str, den: str) -> Column:
+        return F.avg(_pct(F.col(num), F.col(den)))
+
+    def satisfaction() -> Column:
+        num, den = ("satisfied", "numeric_responses") if p.survey_rule == "numeric" else ("csat_satisfied", "total_responded")
+        num, den = F.when(answered, F.col(num)), F.when(answered, F.col(den))
+        return _pct(F.sum(num), F.sum(den)) if p.csat_weighting == "ratio" else F.avg(_pct(num, den))
+
+    values = {
+        "calls_per_day": lambda: F.avg("total_calls"),
+        "avg_aht_sec": lambda: F.avg("avg_aht_sec"),
+        "agents": lambda: F.avg("agents_logged"),
+        "avg_queue_wait_sec": lambda: F.avg("avg_queue_wait_sec"),
+        "missed_pct": lambda: ratio("missed_calls", "total_calls"),
+        "transfer_pct": lambda: ratio("transfers", "total_calls"),
+        "csat_pct": satisfaction,
+        "repeat_pct": lambda: _pct(F.sum(F.col("known_calls") - F.col("known_callers")), F.sum("known_calls")),
+        "low_priority_share_pct": lambda: mean_share("low_pain_calls", "total_calls"),
+        "conversion_pct": lambda: ratio("converted", "leads"),
+    }
+    wide = _by_period(inputs, periods, p, as_of, *(values[k]().cast("double").alias(k) for k in p.kpis))
+    wide = wide.fillna(0.0, [k for k in ("missed_pct", "transfer_pct") if k in p.kpis])
+    return wide.unpivot(["month", "period"], list(p.kpis), "kpi", "value")
+
+
 def month_summary(
     metrics: DataFrame,
     labelled: DataFrame,

@@ -76,7 +76,7 @@ class LineReport:
 
     def release(self) -> None:
         """Drop the kept intermediate tables of this report."""
-        for name in ("daily_counts", "daily_metrics", "daily_repeat_callers", "daily_conversion", "rollup", "slot_counts"):
+        for name in ("daily_counts", "daily_metrics", "daily_repeat_callers", "daily_conversion", "kpi_inputs", "rollup", "slot_counts"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -361,64 +361,21 @@ class LineReport:
         daily = marked.groupBy("call_date").agg(F.count(F.lit(1)).alias("leads"), F.count_if("converted").alias("converted"))
         return daily.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def kpi_inputs(self) -> DataFrame:
+        """One row per observed date with the sums and means behind all of the line's KPIs."""
+        parts = [K.daily_label_inputs(self.labelled, self.p), self.daily_metrics, self.daily_csat]
+        if "repeat_pct" in self.p.kpis:
+            repeats = self.daily_repeat_callers
+            parts.append(repeats.select("call_date", F.col("total_calls").alias("known_calls"), F.col("unique_callers").alias("known_callers")))
+        if "conversion_pct" in self.p.kpis:
+            parts.append(self.daily_conversion)
+        return K.merged_dates(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
     def daily_kpis(self) -> DataFrame:
         """``(call_date, kpi, value)``: each of the line's KPIs on each observed date."""
-        kpis = self.p.kpis
-        transfers = K.daily_transfers(self.labelled, self.p)
-        daily = (
-            self.calendar.select("call_date")
-            .join(self.daily_metrics, "call_date", "left")
-            .join(transfers, "call_date", "left")
-            .join(self.observed_csat, "call_date", "left")
-        )
-        if "repeat_pct" in kpis:
-            rep = self.daily_repeat_callers.select(
-                "call_date", F.col("total_calls").alias("rep_calls"), F.col("unique_callers").alias("rep_unique")
-            )
-            daily = daily.join(rep, "call_date", "left")
-        if "conversion_pct" in kpis:
-            daily = daily.join(self.daily_conversion, "call_date", "left")
-
-        def pct(num, den):
-            return F.try_divide(F.col(num).cast("double"), F.col(den)) * 100.0
-
-        builders = {
-            "calls_per_day": lambda: F.col("total_calls").cast("double"),
-            "avg_aht_sec": lambda: F.col("avg_aht_sec"),
-            "agents": lambda: F.col("agents_logged").cast("double"),
-            "missed_pct": lambda: pct("missed_calls", "total_calls"),
-            "transfer_pct": lambda: F.coalesce(pct("transfers", "total_calls"), F.lit(0.0)),
-            "repeat_pct": lambda: F.try_divide((F.col("rep_calls") - F.col("rep_unique")).cast("double"), F.col("rep_calls")) * 100.0,
-            "csat_pct": lambda: F.col("csat_pct") if self.p.survey_rule == "numeric" else pct("csat_satisfied", "total_responded"),
-            "low_priority_share_pct": lambda: pct("low_pain_calls", "total_calls"),
-            "avg_queue_wait_sec": lambda: F.col("avg_queue_wait_sec"),
-            "conversion_pct": lambda: pct("converted", "leads"),
-        }
-        wide = daily.select("call_date", *[builders[k]().cast("double").alias(k) for k in kpis])
-        return wide.unpivot("call_date", list(kpis), "kpi", "value")
+        return K.daily_kpis(self.kpi_inputs, self.p)
 
     def period_kpis(self) -> DataFrame:
         """``(month, period, kpi, value)``: each of the line's KPIs for the MTD and baseline periods."""
-        kpis = self.p.kpis
-
-        def one(df: DataFrame, kpi: str, col: str) -> DataFrame:
-            return df.select("month", "period", F.lit(kpi).alias("kpi"), F.col(col).alias("value"))
-
-        means = self.period_means()
-        sources = {
-            "calls_per_day": lambda: one(means, "calls_per_day", "avg_calls"),
-            "avg_aht_sec": lambda: one(means, "avg_aht_sec", "avg_aht_sec"),
-            "agents": lambda: one(means, "agents", "avg_agents"),
-            "avg_queue_wait_sec": lambda: one(means, "avg_queue_wait_sec", "avg_queue_wait_sec"),
-            "missed_pct": lambda: one(self.missed_rate(), "missed_pct", "missed_pct"),
-            "transfer_pct": lambda: one(self.transfer_rate(), "transfer_pct", "transfer_pct"),
-            "csat_pct": lambda: one(self.csat_rate(), "csat_pct", "csat_pct"),
-            "repeat_pct": lambda: one(self.repeat_rate(), "repeat_pct", "repeat_pct"),
-            "low_priority_share_pct": lambda: one(self.queue_share(), "low_priority_share_pct", "share_pct"),
-            "conversion_pct": lambda: one(self.conversion_rate(), "conversion_pct", "conversion_pct"),
-        }
-        parts = [sources[k]() for k in kpis]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.withColumn("value", F.col("value").cast("double"))
+        return K.period_kpis(self.kpi_inputs, P.kpi_periods(self.kpi_inputs, self.p, self.as_of), self.p, self.as_of)

@@ -52,3 +52,20 @@ def test_no_pair_explosion_or_python_in_any_report(spark, sf0001, name):
     plan = _plan(job(name)(spark, sf0001))
     for marker in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan, marker
+
+
+@pytest.mark.parametrize("name", ["kpi_matrix", "sales_kpi_matrix"])
+def test_kpis_of_all_periods_come_from_one_small_table(spark, sf0001, name):
+    """Beyond the table of daily figures, nothing is scanned and little is shuffled."""
+    spark.catalog.clearCache()
+    df = job(name)(spark, sf0001)
+    own = df._jdf.queryExecution().sparkPlan().toString().split("\n")
+    kept, depth = [], None
+    for line in own:  # leave out what lies below each cached table
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and indent > depth:
+            continue
+        depth = indent if "InMemoryRelation" in line else None
+        kept.append(line)
+    assert not any("FileScan" in line for line in kept)
+    assert df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0].count("Exchange") <= 6
