@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Survey call time: month/day/two-digit year, 12-hour clock, AM or PM.
-_SURVEY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2} ?[AaPp][Mm]\z"
+# Survey call time: month/day/two-digit year, 12-hour clock, a space, AM or PM in capitals.
+_SURVEY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2} [AP]M\z"
 
 # Booking time: year-month-day hour:minute[:second]; fields may be unpadded.
 _BOOKING = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} +[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
@@ -21,7 +21,8 @@ _BOOKING = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} +[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})
 def parse_survey_time(c: Column) -> Column:
     """``M/D/YY h:mm AM|PM`` (one or two digits; year 20YY) to TIMESTAMP_NTZ.
 
-    Blank, ISO-like and impossible values (month 13, hour 0 or 13) give null.
+    Blank, ISO-like and impossible values (month 13, hour 0 or 13) give null, and so does
+    another way to write the half of the day, such as ``9:07pm``.
     """
     t = F.trim(c)
     ok = t.rlike(_SURVEY)
@@ -33,7 +34,7 @@ def parse_survey_time(c: Column) -> Column:
     year = F.get(parts, 2).try_cast("int") + 2000
     hour12 = F.get(parts, 3).try_cast("int")
     minute = F.substring(F.get(parts, 4), 1, 2).try_cast("int")
-    pm = F.upper(F.substring(t, -2, 2)) == "PM"
+    pm = F.substring(t, -2, 2) == "PM"
     hour = F.when(hour12 == 12, 0).otherwise(hour12) + F.when(pm, 12).otherwise(0)
     valid = ok & hour12.between(1, 12) & (minute < 60)
     return F.when(

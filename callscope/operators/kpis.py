@@ -281,7 +281,8 @@ def today_summary(metrics: DataFrame, as_of: dt.date) -> DataFrame:
 
 def overall_summary(months: DataFrame, metrics: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Headline figures: shown months, classes, codes, calls in shown months,
-    mean of the rounded monthly missed %, and mean daily handle time over all months."""
+    mean of the rounded monthly missed %, and mean daily handle time over all months.
+    ``refreshed_at`` is the time of this computation."""
     m = months.agg(
         F.count(F.lit(1)).alias("months"),
         F.sum("total_calls").cast("long").alias("calls"),
@@ -299,6 +300,7 @@ def overall_summary(months: DataFrame, metrics: DataFrame, taxonomy: DataFrame)
         "calls",
         F.col("mean_missed_pct").cast("double"),
         a.select("mean_aht_sec").scalar().cast("double").alias("mean_aht_sec"),
+        F.current_timestamp().alias("refreshed_at"),
     )
 
 

@@ -7,6 +7,7 @@ last step, on already aggregated tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def staffed_hour_matrix(spikes: DataFrame, agents: DataFrame, earlier: int = 7)
     )
     day = F.struct(F.date_format("call_date", "yyyy-MM-dd").alias("column"), calls.alias("value"), calls.alias("counted"), "agents_on_call")
     cells = slots.select(
-        F.format_string("%02d:00", "call_hour").alias("row"),
+        hour_label(F.col("call_hour")).alias("row"),
         F.explode(F.when(F.col("recency") == 1, F.array(baseline, day)).otherwise(F.array(day))).alias("cell"),
     ).select("row", "cell.*")
     totals = cells.groupBy("column").agg(F.sum("counted").alias("value"))
@@ -214,21 +215,32 @@ def pct_text(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("—")).otherwise(F.concat(F.call_function("format_number", c, F.lit("0.0")), F.lit("%")))
 
 
-def format_report(spikes: DataFrame, summary: DataFrame, p: Profile) -> DataFrame:
+def format_report(spikes: DataFrame, summary: DataFrame, p: Profile, day_spikes: DataFrame | None = None) -> DataFrame:
     """Display text of the monthly count cells and the month summary.
 
-    Rows ``(month, level, l1, l2, column, text)``: ``mtd`` with spike arrows,
-    ``prev`` as a rounded integer, and for the total row the month's missed %
-    and handle time.
+    Rows ``(month, level, l1, l2, column, text, month_text, heading)``: ``mtd`` with spike arrows,
+    ``prev`` as a rounded integer, each date of ``day_spikes`` with spike arrows, and for the total row the
+    month's missed % and handle time.  ``heading`` is the column's title.
     """
     nodes = list(node_cols(p))
-    mtd = spikes.select("month", *nodes, F.lit("mtd").alias("column"), spike_text(F.col("mtd_avg"), F.col("is_spike"), F.col("pct")).alias("text"))
-    prev = spikes.select("month", *nodes, F.lit("prev").alias("column"), int_text(F.col("prev_avg")).alias("text"))
-    null = F.lit(None).cast("string")
-    extra_nodes = [null.alias(c) for c in nodes[2:]]
-    missed = summary.select("month", F.lit(0).alias("level"), null.alias("l1"), *[null.alias(c) for c in nodes[2:]], F.lit("missed_pct").alias("column"), pct_text(F.col("missed_pct")).alias("text"))
-    aht = summary.select("month", F.lit(0).alias("level"), null.alias("l1"), *extra_nodes, F.lit("avg_aht").alias("column"), duration_text(F.col("avg_aht_sec")).alias("text"))
-    return mtd.unionByName(prev).unionByName(missed).unionByName(aht)
+
+    def cells(df: DataFrame, column: Column, text: Column, heading: Column) -> DataFrame:
+        missing = [F.lit(None).cast("string").alias(c) for c in nodes if c not in df.columns]
+        df = df.select("*", *missing)
+        return df.select("month", *nodes, column.alias("column"), text.alias("text"), month_label(F.col("month")).alias("month_text"), heading.alias("heading"))
+
+    total = summary.withColumn("level", F.lit(0))
+    parts = [
+        cells(spikes, F.lit("mtd"), spike_text(F.col("mtd_avg"), F.col("is_spike"), F.col("pct")), F.lit("MTD average")),
+        cells(spikes, F.lit("prev"), int_text(F.col("prev_avg")), F.lit("Previous average")),
+        cells(total, F.lit("missed_pct"), pct_text(F.col("missed_pct")), F.lit("Missed calls")),
+        cells(total, F.lit("avg_aht"), duration_text(F.col("avg_aht_sec")), F.lit("Handle time")),
+    ]
+    if day_spikes is not None:
+        days = day_spikes.withColumn("month", F.trunc("call_date", "month")).join(F.broadcast(spikes.select("month").distinct()), "month", "left_semi")
+        date = F.date_format("call_date", "yyyy-MM-dd")
+        parts.append(cells(days, date, spike_text(F.col("n"), F.col("is_spike"), F.col("pct")), day_label(F.col("call_date"))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def month_label(c: Column) -> Column:
@@ -237,8 +249,8 @@ def month_label(c: Column) -> Column:
 
 
 def day_label(c: Column) -> Column:
-    """``14 Jul``."""
-    return F.date_format(c, "d MMM")
+    """``14-Jul``."""
+    return F.date_format(c, "dd-MMM")
 
 
 def hour_label(h: Column) -> Column:

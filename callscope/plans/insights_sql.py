@@ -23,7 +23,7 @@ parsed AS (
   SELECT DISTINCT survey_id, feedback_input, try_strptime(trim(call_date_and_time), '%m/%d/%y %I:%M %p')::DATE AS d
   FROM surveys
   WHERE source_campaign = 'customerSupportInbound' AND queue_name IN ('high_pain_queue', 'low_pain_queue')
-    AND regexp_full_match(trim(call_date_and_time), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}} ?[AaPp][Mm]')
+    AND regexp_full_match(trim(call_date_and_time), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}} [AP]M')
 ),
 outcomes AS (
   SELECT survey_id, date_trunc('month', d)::DATE AS month,

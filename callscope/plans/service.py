@@ -269,11 +269,11 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display text of the monthly count cells and the month summary."""
+    """Display text of the monthly and daily count cells and the month summary, with headings."""
     from callscope.operators.reports import format_report as fmt
 
     r = report(spark, data_dir)
-    return fmt(r.monthly_spikes, r.month_summary, r.p)
+    return fmt(r.monthly_spikes, r.month_summary, r.p, r.daily_spikes)
 
 
 def kpi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

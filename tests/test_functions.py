@@ -61,14 +61,14 @@ def test_phone_keys(spark):
 
 def test_survey_times(spark):
     values = ["03/05/26 9:07 PM", "3/5/26 9:07 AM", " 12/31/26 12:00 AM ", "7/4/26 12:30 PM", "13/05/26 9:07 PM",
-              "2026-05-09 17:48", "", None, "02/30/26 1:00 PM"]
+              "2026-05-09 17:48", "", None, "02/30/26 1:00 PM", "3/5/26 9:07pm", "3/5/26 9:07 pm", "3/5/26 9:07PM"]
     got = _one(spark, values, "s string", parse_survey_time)
     assert got == [
         dt.datetime(2026, 3, 5, 21, 7),
         dt.datetime(2026, 3, 5, 9, 7),
         dt.datetime(2026, 12, 31, 0, 0),
         dt.datetime(2026, 7, 4, 12, 30),
-        None, None, None, None, None,
+        None, None, None, None, None, None, None, None,
     ]
 
 

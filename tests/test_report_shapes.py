@@ -134,6 +134,11 @@ def test_format_report_text(spark, service_report):
     assert cells[(june, 1, "Refund", None, "mtd")] == "3 (+200%) ↑"
     assert cells[(june, 1, "Refund", None, "prev")] == "1"
     summary = {r.month: r for r in service_report.month_summary.collect()}[june]
+    daily = R.format_report(service_report.monthly_spikes, service_report.month_summary, SERVICE, service_report.daily_spikes)
+    labels = {r.column: (r.month_text, r.heading) for r in daily.filter(daily.month == june).collect()}
+    assert labels["mtd"] == ("Jun 2026", "MTD average")
+    days = {c: heading for c, (_, heading) in labels.items() if c.startswith("2026")}
+    assert days and all(heading == D.fromisoformat(c).strftime("%d-%b") for c, heading in days.items())
     assert cells[(june, 0, None, None, "missed_pct")] == f"{summary.missed_pct:.1f}%"
     df = spark.createDataFrame([(125.9,), (None,), (-3.0,), (59.0,)], "s double")
     assert [r[0] for r in df.select(R.duration_text(df.s)).collect()] == ["2:05", "0:00", "0:00", "0:59"]
@@ -146,7 +151,7 @@ def test_overall_summary_matches_components(service_report):
     months = service_report.month_summary.collect()
     tax = service_report.taxonomy.collect()
     aht = [r.avg_aht_sec for r in service_report.daily_metrics.collect() if r.avg_aht_sec is not None]
-    assert got.months == len(months)
+    assert got.months == len(months) and got.refreshed_at is not None
     assert got.calls == sum(m.total_calls for m in months)
     assert got.mean_missed_pct == pytest.approx(sum(m.missed_pct for m in months) / len(months))
     assert got.classes == sum(1 for t in tax if t.level == 1)
