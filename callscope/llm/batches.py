@@ -88,6 +88,11 @@ def document_key() -> F.Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text, 2) + F.lit(1 << 62))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id`` from :func:`document_key`, ``text`` and the whole ``row`` of each document."""
+    return docs.select(document_key().alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct("*").alias("row"))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: cuts the lineage and survives lost executors."""
     return stored_at(df, work_dir(df.sparkSession, f"llm/{job}"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import identified, lists, map_texts, read_table
+from callscope.llm.batches import identified, keyed_rows, lists, map_texts, read_table
 
 #: Windows held in memory at once, about 500 bytes each.
 BLOCK_WINDOWS = 200_000
@@ -173,9 +173,13 @@ def _marks(inside, starts, ends, of, offsets, found) -> list[pa.Array]:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """The documents, with all their columns, that hold no window of any test item."""
-    leaks = mark_leaks(docs, items, width).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    """The documents, with all their columns, that hold no window of any test item.
+
+    Rows that share a doc_id are one document and go together; rows without one are told apart by their texts.
+    """
+    rows = keyed_rows(docs)
+    leaks = mark_leaks(rows, items, width).where("n_hit > 0").select("doc_id").distinct()
+    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:

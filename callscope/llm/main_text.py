@@ -3,14 +3,17 @@
 Markup is read as browsers write it and as they forgive it: unclosed tags, tags
 inside scripts, and pages that end early.  Block elements divide the text.
 
-1. A block is boilerplate if it lies in a menu, footer, form, advert and the like,
-   or if most of it is links.  It is content if it is long and holds as many stop
-   words as prose does.
-2. Other blocks, such as headings and short paragraphs, take the label of the
+1. A block is boilerplate if it lies in a menu, footer, form, advert and the like, or
+   belongs to a list of nothing but links.  It is content if it is long, holds as many stop words
+   as prose does and isn't mostly links.
+2. Other blocks, such as headings, short paragraphs and single links, take the label of the
    nearest decided block in the same part of the page.  Without one, they
    are content if they lie in the article, or if the page has no article and no
    content so far.
 
+If a page has an article, blocks outside of it are boilerplate.  Headlines stay also in an element that is
+named the header of the article.
+
 A null or empty page has an empty text.
 """
 
@@ -36,6 +39,8 @@ STOP_WORDS = frozenset(
 #: A block of this many characters with this share of stop words is prose.
 PROSE_LENGTH, PROSE_SHARE = 70, 0.2
 LINK_SHARE = 0.5
+#: So many blocks of only links in a row are a menu, whatever they are called.
+MENU_LENGTH = 3
 
 #: Elements that divide text into blocks.
 BLOCK_TAGS = frozenset(
@@ -71,6 +76,10 @@ OUTSIDE_NAMES = re.compile(
     re.I,
 )
 
+#: Names of the part of an article that holds its headline; within an article, any header is that part.
+HEADLINE_NAMES = re.compile(r"(?:post|entry|article|story)[_-]?header", re.I)
+ARTICLE_HEADER = re.compile(r"[\w-]*(?:header|masthead)[\w-]*", re.I)
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|object)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -195,7 +204,7 @@ def blocks(html: str) -> list[Block]:
         elements.before(name)
         if name not in VOID_TAGS and not rest.endswith("/"):
             outside = elements.outside is None and (
-                name in OUTSIDE_TAGS or (name == "header" and not elements.articles) or (name not in ("html", "body") and name not in ARTICLE_TAGS and _marked(rest))
+                name in OUTSIDE_TAGS or (name == "header" and not elements.articles) or (name not in ("html", "body") and name not in ARTICLE_TAGS and _marked(rest, elements.articles > 0))
             )
             if outside:
                 flush()
@@ -205,44 +214,62 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def _marked(attributes: str) -> bool:
-    return any(OUTSIDE_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else False
+def _marked(attributes: str, in_article: bool) -> bool:
+    """Whether an element's names say that it surrounds the main text."""
+    if "=" not in attributes:
+        return False
+    headline = ARTICLE_HEADER if in_article else HEADLINE_NAMES
+    return any(OUTSIDE_NAMES.search(headline.sub("", a or b or c)) for a, b, c in _NAMES.findall(attributes))
 
 
 def decide(block: Block) -> bool | None:
     """First pass: content, boilerplate or None for not clear."""
-    if block.outside or block.linked > LINK_SHARE * len(block.text):
+    if block.outside:
         return False
-    if len(block.text) >= PROSE_LENGTH:
+    if len(block.text) >= PROSE_LENGTH and block.linked <= LINK_SHARE * len(block.text):
         words = block.text.lower().split()
         if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= PROSE_SHARE * len(words):
             return True
     return None
 
 
+def _without_menus(page: list[Block], labels: list[bool | None]) -> list[bool | None]:
+    """The labels, with lists of nothing but links as boilerplate."""
+    labels, start = list(labels), 0
+    for i in range(len(page) + 1):
+        if i == len(page) or page[i].outside or page[i].linked < len(page[i].text):
+            if i - start >= MENU_LENGTH:
+                labels[start:i] = [False] * (i - start)
+            start = i + 1
+    return labels
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line for each block."""
     page = blocks(html or "")
-    labels = [decide(b) for b in page]
-    in_article = any(b.article and not b.outside for b in page)
-    if in_article:
+    labels = _without_menus(page, [decide(b) for b in page])
+    if any(b.article and not b.outside for b in page):
         # Prose outside of the article is a teaser, a notice or a comment.
-        labels = [label if b.article else False for b, label in zip(page, labels)]
-    content = any(labels)
-    final = list(labels)
-    for i, label in enumerate(labels):
-        if label is None:
-            final[i] = in_article or _nearest(page, labels, i, not content)
-    return "\n".join(b.text for b, keep in zip(page, final) if keep)
-
-
-def _nearest(page: list[Block], labels: list[bool | None], i: int, default: bool) -> bool:
-    """Second pass: the label of the nearest decided block that isn't marked as outside; content wins a tie."""
-    for distance in range(1, len(page)):
-        near = [labels[k] for k in (i - distance, i + distance) if 0 <= k < len(page) and not page[k].outside and labels[k] is not None]
-        if near:
-            return any(near)
-    return default
+        own = [i for i, b in enumerate(page) if b.article and not b.outside]
+        default = True
+    else:
+        own = [i for i, b in enumerate(page) if not b.outside]
+        default = not any(labels)
+    final = _inherit([labels[i] for i in own], default)
+    return "\n".join(page[i].text for i, keep in zip(own, final) if keep)
+
+
+def _inherit(labels: list[bool | None], default: bool) -> list[bool]:
+    """Second pass: blocks that aren't clear take the label of the nearest decided one; content wins a tie."""
+    far = len(labels)
+    nearest = [(far, default)] * len(labels)
+    for order in (range(len(labels)), reversed(range(len(labels)))):
+        distance, label = far, default
+        for i in order:
+            distance, label = (0, labels[i]) if labels[i] is not None else (min(distance + 1, far), label)
+            if (distance, not label) < (nearest[i][0], not nearest[i][1]):
+                nearest[i] = distance, label
+    return [label for _, label in nearest]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

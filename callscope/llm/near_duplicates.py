@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import document_key, identified, map_texts, passing_folder, read_table, stored, stored_at, with_neighbours
+from callscope.llm.batches import identified, keyed_rows, map_texts, passing_folder, read_table, stored, stored_at, with_neighbours
 from callscope.llm.components import components, sorted_unique
 
 WIDTH = 5
@@ -248,7 +248,7 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     Of rows that share a doc_id the one with the longest text stays.  Rows without
     a doc_id are told apart by their texts and get a large number as their id.
     """
-    rows = docs.select(document_key().alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct("*").alias("row"))
+    rows = keyed_rows(docs)
     version = F.struct(F.coalesce(F.octet_length("text"), F.lit(-1)).alias("size"), F.xxhash64("text").alias("hash"))
     several = stored(rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(version).alias("best")).where("n > 1").drop("n"), "repeated-rows")
     if several.isEmpty():

@@ -12,8 +12,9 @@ Each task builds the trees of its own vectors and answers all queries on them, s
 the vectors are neither moved nor gathered; only k rows for each query and task
 are.  Queries travel in blocks of ``QUERY_BLOCK``.
 
-Vectors that are null or hold null or non-finite components take no part.
-Vectors of different length are not compared.
+Vectors that are null or hold null or non-finite components take no part, nor do rows
+without a vec_id.  Of rows that share a vec_id the one with the largest vector, component by component,
+counts.  Vectors of different length are not compared.
 """
 
 from __future__ import annotations
@@ -114,10 +115,20 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Tree]:
 
 
 def whole_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
-    """vec_id and the components as floor(scale * x), without vectors that have unusable components."""
+    """vec_id and the components as floor(scale * x), without rows that lack a vec_id or have unusable components."""
     x = F.transform("embedding", lambda c: c.cast("double"))
     usable = F.forall(x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
-    return embeddings.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c * scale).cast("long")).alias("vector"))
+    rows = embeddings.where(usable & F.col("vec_id").isNotNull())
+    return one_vector_each(rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(x, lambda c: F.floor(c * scale).cast("long")).alias("vector")))
+
+
+def one_vector_each(vectors: DataFrame) -> DataFrame:
+    """One row for each vec_id.  Only rows with a repeated one are grouped, after a look at the ids alone."""
+    repeated = stored(vectors.groupBy("vec_id").count().where("count > 1").select("vec_id"), "repeated-vectors")
+    if repeated.isEmpty():
+        return vectors
+    chosen = vectors.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return vectors.join(repeated, "vec_id", "left_anti").union(chosen)
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

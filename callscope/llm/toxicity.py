@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import SMALL_SLICE, free_kept, identified, kept, map_texts, read_table, slices
+from callscope.llm.batches import SMALL_SLICE, free_kept, identified, kept, keyed_rows, map_texts, read_table, slices
 from callscope.llm.labelled import fit_logistic, held_out, sample, sigmoid
 
 #: Labelled documents that the fit reads.
@@ -318,9 +318,13 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, that score below the threshold."""
-    scores = score_toxicity(docs, train(docs, labels))
-    return docs.join(scores.where(F.col("score") >= threshold).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents, with all their columns, that score below the threshold.
+
+    Rows that share a doc_id are one document and go together; rows without one are told apart by their texts.
+    """
+    rows = keyed_rows(docs)
+    toxic = score_toxicity(rows, train(docs, labels)).where(F.col("score") >= threshold).select("doc_id").distinct()
+    return rows.join(toxic, "doc_id", "left_anti").select("row.*")
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,23 @@ def test_leaks_are_marked_and_removed(spark, docs):
     assert decontaminate.drop_contaminated(docs, items).count() == len(TEXTS) - 5
 
 
+def test_rows_without_an_id_are_dropped_too(spark):
+    item, toxic = prose(30), "you blorkhead and zonk " * 3
+    rows = [(None, "a " + item, "x"), (None, "a " + item, "y"), (None, "clean text", "x"), (1, "clean text", "x"), (1, "b " + item, "x"), (2, None, "x"), (None, None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_hit string")
+    items = spark.createDataFrame([("i", item)], "item_id string, text string")
+    kept = decontaminate.drop_contaminated(table, items)
+    assert kept.dtypes == table.dtypes
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[2], rows[5], rows[6]])
+
+    texts = [(k, prose(40) + (" " + toxic if k % 4 == 0 else "")) for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    nameless = [(None, prose(40) + " " + toxic), (None, prose(40)), (None, None)]
+    table = spark.createDataFrame(texts + nameless, "doc_id long, text string")
+    rest = {r["text"] for r in toxicity.drop_toxic(table, labels).collect() if r["doc_id"] is None}
+    assert rest == {nameless[1][1], None}
+
+
 def _sets():
     split = [(t or "").lower().split() for t in TEXTS]
     return [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set()) for w in split]
@@ -193,6 +210,26 @@ def test_page_text_is_the_article(spark):
     assert found == {1: "Head & line\nFirst part goes on\nSecond é", 2: "", 3: "", 4: "just text <"}
 
 
+PROSE = "It is the first of the days that they were to be in the house by the sea, and it was as good as any."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article><p>{PROSE}</p><p>See <a href=x>the long report of the committee</a></p></article>", f"{PROSE}\nSee the long report of the committee"),
+        (f"<article><div class='post-header'><h1>My title</h1></div><p>{PROSE}</article>", f"My title\n{PROSE}"),
+        (f"<div class=header><h1>My site</h1></div><div class='post-header'><h1>My title</h1></div><p>{PROSE}", f"My title\n{PROSE}"),
+        (f"<ul><li><a href=a>Home</a><li><a href=b>News</a><li><a href=c>Shop</a></ul><h1>My title</h1><p>{PROSE}", f"My title\n{PROSE}"),
+        (f"<article><h1>My title</h1><p>{PROSE}<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul></article>", f"My title\n{PROSE}"),
+        (f"<p><a href=a>Home</a><p>Short<p>{PROSE}<p>End", f"Home\nShort\n{PROSE}\nEnd"),
+        ("<article><p>Short</article>", "Short"),
+        ("<article><p><a href=x>The only line</a></article>", "The only line"),
+    ],
+)
+def test_unclear_blocks_follow_their_neighbours(page, text):
+    assert main_text.main_text(page) == text
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -213,7 +250,8 @@ def test_marked_elements_end_without_end_tags(page, text):
 
 def test_top_matches_equal_brute_force_with_ties(spark):
     vectors = [(k, [RANDOM.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(4)]) for k in range(700)]
-    odd = [(900, None), (901, [None, 1.0, 1.0, 1.0]), (902, [float("nan")] * 4), (903, [1.0]), (904, [])]
+    # Rows without an id take no part; of those that share one, the largest vector counts.
+    odd = [(None, [1.0] * 4), (None, [1.0] * 4), (3, [-9.0] * 4), (50, [-9.0] * 4), (900, None), (901, [None, 1.0, 1.0, 1.0]), (902, [float("nan")] * 4), (903, [1.0]), (904, [])]
     table = top_matches.whole_vectors(spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>"), 256)
     found = top_matches.top_matches(table, table.where("vec_id % 50 = 0"), 5).collect()
     whole = {k: np.floor(256 * np.array(v)) for k, v in vectors}
