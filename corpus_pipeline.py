@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage works on all documents that the one before it kept.  ``run`` writes
-each stage's result to the shared folder and goes on from there, so a failed or
-repeated stage doesn't start over.
+each stage's result to the shared folder before the next one starts, so a lost executor costs
+no finished stage, and removes it once the next result is complete.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import decontaminate, near_duplicates, packing, repeats, toxicity
-from callscope.llm.batches import read_table, stored
+from callscope.llm.batches import read_table, stored_at
 from callscope.llm.labelled import held_out
+from callscope.session import delete_own_folder, work_dir
 
 #: Bytes from which a repeated passage goes: some 50 words, of which near copies are free by then.
 PASSAGE = 250
@@ -56,7 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_table(spark, folder, "documents")
+    docs, before = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = work_dir(spark, f"llm/{name.replace(' ', '-')}")
+        docs = stored_at(stage(spark, docs, folder), path)
+        if before:
+            delete_own_folder(spark, before)
+        before = path
     return docs
