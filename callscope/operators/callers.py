@@ -109,3 +109,35 @@ def new_customer_issues(customers: DataFrame, labelled: DataFrame, days: int = 3
     return counts.withColumn("customers", everyone).select(
         "booking_month", "plan_code", "l1", "customers", "callers", (F.col("callers") / F.col("customers") * 100.0).alias("callers_pct")
     )
+
+
+def number_callers(daily: DataFrame) -> DataFrame:
+    """``(phone_key, number)``: callers numbered without gaps, in the order of their first dates.
+
+    ``daily`` has ``phone_key`` and ``call_date``.  Callers who are new on the same date are neighbours, so a date's bitmaps
+    are few and dense.
+    """
+    first = daily.groupBy("phone_key").agg(F.min("call_date").alias("first_date"))
+    per_date = first.groupBy("first_date").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("first_date").rowsBetween(Window.unboundedPreceding, -1)  # one row per date
+    offsets = per_date.select("first_date", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("first_date").orderBy("phone_key"))
+    return first.withColumn("place", place).join(F.broadcast(offsets), "first_date").select("phone_key", (F.col("offset") + F.col("place")).alias("number"))
+
+
+def caller_bitmaps(line_calls: DataFrame) -> DataFrame:
+    """``(call_date, bucket, callers)``: each date's callers as bitmaps of 32,768 numbers.
+
+    Unlike daily counts, bitmaps of several dates merge into an exact number of different callers.
+    """
+    daily = add_phone_key(line_calls).select("phone_key", "call_date").distinct()
+    numbered = daily.join(number_callers(daily), "phone_key")
+    bucket, position = F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number")
+    return numbered.groupBy("call_date", bucket).agg(F.bitmap_construct_agg(position).alias("callers"))
+
+
+def distinct_callers(bitmaps: DataFrame, periods: DataFrame) -> DataFrame:
+    """Different callers of each period.  ``periods`` has ``call_date`` and further columns that name the period; they may overlap."""
+    names = [c for c in periods.columns if c != "call_date"]
+    merged = bitmaps.join(F.broadcast(periods), "call_date").groupBy(*names, "bucket").agg(F.bitmap_or_agg("callers").alias("callers"))
+    return merged.groupBy(*names).agg(F.sum(F.bitmap_count("callers")).alias("callers"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions import date_lit, phone_key, wall_micros
 from callscope.operators.callers import called_again
-from callscope.operators.calls import add_durations
+from callscope.operators.calls import add_durations, handle_time_expr
 from callscope.profile import Profile
 
 #: Microseconds.
@@ -79,3 +79,20 @@ def agent_scorecard(line_calls: DataFrame, survey_outcomes: DataFrame, p: Profil
     asked = asked.select("month", "user_id", "survey_id", "answered", "satisfied").distinct()
     liked = asked.groupBy("month", "user_id").agg(F.try_divide(F.count_if("satisfied") * 100.0, F.count_if("answered")).alias("csat_pct"))
     return scores.join(liked, ["month", "user_id"], "left")
+
+
+def handle_time_counts(line_calls: DataFrame, p: Profile) -> DataFrame:
+    """``(call_date, handle_sec, n)``: how many calls of each date took how long.
+
+    Whole seconds keep this table small whatever the number of calls, and counts of several dates add up.
+    """
+    handled = add_durations(line_calls).select("call_date", handle_time_expr(p).alias("handle_sec")).filter(F.col("handle_sec").isNotNull())
+    return handled.groupBy("call_date", "handle_sec").agg(F.count(F.lit(1)).alias("n"))
+
+
+def handle_time_percentiles(counts: DataFrame) -> DataFrame:
+    """Per month the calls that count toward handle time, and its exact median and 95th percentile."""
+    found = counts.groupBy(F.trunc("call_date", "month").alias("month")).agg(
+        F.sum("n").alias("calls"), F.percentile("handle_sec", F.array(F.lit(0.5), F.lit(0.95)), F.col("n")).alias("p")
+    )
+    return found.select("month", "calls", F.col("p")[0].alias("median_sec"), F.col("p")[1].alias("p95_sec"))

@@ -91,3 +91,27 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = [forecast.forecast_error(f, hourly) for f in (expected, forecast.plain_forecast(hourly, FORECAST_FROM))]
     log.info("squared error of the forecast %.0f, of last week's mean %.0f", *errors)
     return expected
+
+
+def distinct_callers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different customers called the service line in each week, each month and ever."""
+    report = _service(spark, data_dir)
+    bitmaps = callers.caller_bitmaps(report.line_calls)
+    date = F.col("call_date")
+    periods = F.array(
+        F.struct(F.lit("week").alias("period"), F.trunc(date, "week").alias("first_date")),
+        F.struct(F.lit("month").alias("period"), F.trunc(date, "month").alias("first_date")),
+        F.struct(F.lit("all").alias("period"), F.lit(report.p.history_from).alias("first_date")),
+    )
+    dates = report.calendar.select("call_date", F.explode(periods).alias("p")).select("call_date", "p.*")
+    return callers.distinct_callers(bitmaps, dates)
+
+
+def handle_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of the handle time per line and month, as a few long calls distort means."""
+    lines = []
+    for profile in (SERVICE, SALES):
+        report = LineReport.from_dir(spark, data_dir, profile)
+        found = staffing.handle_time_percentiles(staffing.handle_time_counts(report.line_calls, profile))
+        lines.append(found.select(F.lit(profile.name).alias("line"), "*"))
+    return lines[0].unionByName(lines[1])

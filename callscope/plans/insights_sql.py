@@ -140,7 +140,28 @@ SELECT c.booking_month, c.plan_code, l1, customers, callers, callers * 100.0 / c
 FROM counts c JOIN totals t ON c.booking_month = t.booking_month AND c.plan_code IS NOT DISTINCT FROM t.plan_code
 """
 
+DISTINCT_CALLERS_BY_PERIOD = f"""
+WITH {SERVICE_CALLS}, {DURATIONS}, {LABELS}
+SELECT 'week' AS period, date_trunc('week', call_date)::DATE AS first_date, count(DISTINCT phone_key) AS callers FROM lab WHERE has_key GROUP BY ALL
+UNION ALL SELECT 'month', month, count(DISTINCT phone_key) FROM lab WHERE has_key GROUP BY ALL
+UNION ALL SELECT 'all', DATE '2026-02-01', count(DISTINCT phone_key) FROM lab WHERE has_key
+"""
+
+
+def _handled(line: str, calls: str, counted: str) -> str:
+    return f"""
+SELECT '{line}' AS line, month, count(*) AS calls, quantile_cont(handle, 0.5) AS median_sec, quantile_cont(handle, 0.95) AS p95_sec
+FROM (WITH {calls}, {DURATIONS} SELECT month, coalesce(talk_s, 0) + coalesce(acw_s, 0) AS handle FROM dur WHERE {counted})
+GROUP BY month"""
+
+
+HANDLE_TIME_PERCENTILES = (
+    _handled("service", SERVICE_CALLS, "talk_s > 0") + "\nUNION ALL" + _handled("sales", SALES_CALLS, "user_talk_time <> '00:00:00'")
+)
+
 INSIGHTS_SQL = {
+    "distinct_callers_by_period": DISTINCT_CALLERS_BY_PERIOD,
+    "handle_time_percentiles": HANDLE_TIME_PERCENTILES,
     "caller_episodes": CALLER_EPISODES,
     "calls_in_progress": CALLS_IN_PROGRESS,
     "satisfaction_by_reason": SATISFACTION_BY_REASON,
