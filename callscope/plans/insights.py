@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions import parse_booking_time, phone_key
-from callscope.operators import callers, forecast, levels, satisfaction, staffing
+from callscope.operators import callers, forecast, levels, paths, satisfaction, staffing
+from callscope.operators.calls import add_phone_key
 from callscope.operators.hierarchy import label_counts
 from callscope.plans import DEFAULT_AS_OF
 from callscope.plans.line import LineReport
@@ -115,3 +116,10 @@ def handle_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         found = staffing.handle_time_percentiles(staffing.handle_time_counts(report.line_calls, profile))
         lines.append(found.select(F.lit(profile.name).alias("line"), "*"))
     return lines[0].unionByName(lines[1])
+
+
+def reason_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reasons that often follow each other for one service caller within 30 days, such as connectivity, then refund."""
+    report = _service(spark, data_dir)
+    reasons = add_phone_key(_labelled(report)).filter(F.col("l1") != report.p.missed_label)
+    return paths.reason_paths(reasons)

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import itertools
+import random
 
 import pytest
 
 from callscope.functions import date_lit
-from callscope.operators import callers, forecast, levels, staffing
+from callscope.operators import callers, forecast, levels, paths, staffing
 from callscope.operators.hierarchy import label_counts
 from callscope.plans import insights
 from callscope.plans.insights_sql import INSIGHTS_SQL
@@ -103,3 +104,25 @@ def test_the_forecast_beats_last_weeks_mean_and_knows_no_later_calls(spark, data
     assert len(slots) == 336 and min(slots.values()) >= 0
     assert {(r["call_date"], r["call_hour"]): r["forecast"] for r in known.collect()} == pytest.approx(slots, rel=1e-9)
     hourly.unpersist()
+
+
+def test_paths_equal_a_search_of_all_call_sequences(spark):
+    chance, hours, rows = random.Random(6), 50, []
+    start = at(TODAY - dt.timedelta(days=9), 0)
+    for caller in range(40):
+        for _ in range(chance.choice([1, 2, 3, 5, 9])):
+            rows.append((str(caller), start + dt.timedelta(hours=chance.randint(0, 150)), chance.choice("abcd")))
+    rows += rows[:20] + [("0", start, "a"), ("0", start, "b"), ("0", start + dt.timedelta(hours=50), "c"), ("0", start + dt.timedelta(hours=50, microseconds=1), "d")]
+    followed = {}
+    for caller in {r[0] for r in rows}:
+        own = sorted({r[1:] for r in rows if r[0] == caller})
+        for size in (2, 3, 4):
+            for some in itertools.combinations(own, size):
+                times = [t for t, _ in some]
+                if all(a < b for a, b in zip(times, times[1:])) and times[-1] - times[0] <= dt.timedelta(hours=hours):
+                    followed.setdefault(tuple(c for _, c in some), set()).add(caller)
+    table = spark.createDataFrame([(k, t.date(), t, c) for k, t, c in rows], "phone_key string, call_date date, call_time timestamp_ntz, l1 string")
+    for one_in in (5, 40):
+        found = {tuple(r["path"]): r["callers"] for r in paths.reason_paths(table, 4, hours, one_in).collect()}
+        assert found == {path: len(who) for path, who in followed.items() if len(who) * one_in >= 40}
+    assert any(len(path) == 4 for path in found)
