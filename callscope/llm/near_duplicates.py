@@ -17,8 +17,9 @@ whatever links connect.
 4. Signatures only rule pairs out.  A link counts after both whole sets were
    compared.
 
-A pair of similarity 0.75 shares no prefix in any order with a probability of
-about 5e-6; there are no caps on regions, candidates or group sizes.
+A pair of similarity 0.75 is missed with a probability of about 1e-5: it shares no prefix in
+any order (5e-6), or its signatures agree too little (5e-6).  There are no caps on regions,
+candidates or group sizes.
 
 Null texts and texts without words have an empty set and are never linked.
 """
@@ -38,9 +39,10 @@ from callscope.llm.components import components, sorted_unique
 
 WIDTH = 5
 TREES, DEPTH = 32, 4
-#: Hashes of a signature: the trees' own, and three times as many for better estimates.
-HASHES = 4 * TREES * DEPTH
-#: Share of equal hashes below which a pair can't reach 0.75 (3.3 standard deviations).
+#: Hashes of a signature: the trees' own in 16 bits, and six times as many in 8 bits for better estimates.
+OWN, MORE = TREES * DEPTH, 6 * TREES * DEPTH
+HASHES, SIGNATURE_BYTES = OWN + MORE, 2 * OWN + MORE
+#: Share of equal hashes below which a pair isn't compared; one of similarity 0.75 lies 4.4 standard deviations above.
 LEAST_ALIKE = 0.687
 #: Documents of a region that are compared in one block.
 BLOCK = 512
@@ -70,13 +72,25 @@ def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(runs: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """One row of 16-bit MinHash values for each text; all texts must have a run."""
-    out = np.empty((len(among) - 1, HASHES), np.uint16)
+    """The MinHash signature of each text as a row of bytes; all texts must have a run."""
+    own, more = np.empty((len(among) - 1, OWN), np.uint16), np.empty((len(among) - 1, MORE), np.uint8)
     narrow = (runs >> np.uint64(32)).astype(np.uint32)
     for k in range(HASHES):
-        low = np.minimum.reduceat((narrow ^ _FLIP[k]) * _MULTIPLY[k], among[:-1])
-        out[:, k] = (low * np.uint32(0x9E3779B1)) >> np.uint32(16)
-    return out
+        low = np.minimum.reduceat((narrow ^ _FLIP[k]) * _MULTIPLY[k], among[:-1]) * np.uint32(0x9E3779B1)
+        if k < OWN:
+            own[:, k] = low >> np.uint32(16)
+        else:
+            more[:, k - OWN] = low >> np.uint32(24)
+    return np.concatenate([own.view(np.uint8), more], 1)
+
+
+def read_signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE_BYTES)
+
+
+def prefixes(signed: np.ndarray) -> np.ndarray:
+    """The hashes that each tree's order starts with, as one number for each tree."""
+    return np.ascontiguousarray(signed[..., : 2 * OWN]).view(np.int64)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -106,8 +120,7 @@ def _prefix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each signature's place in every order: the hashes it starts with, and the next ones."""
     for batch in batches:
         ids = batch.column("doc_id")
-        signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
-        quads = np.ascontiguousarray(signed).view(np.int64)
+        quads = prefixes(read_signatures(batch.column("signature")))
         for tree in range(TREES):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(ids), tree, np.int32)), pa.array(quads[:, tree].copy()), pa.array(quads[:, (tree + 1) % TREES].copy()), ids],
@@ -137,12 +150,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Share of equal hashes for each pair of signature rows."""
-    return (x == y).mean(-1)
+    equal = x == y
+    own = equal[..., : 2 * OWN : 2] & equal[..., 1 : 2 * OWN : 2]
+    return (own.sum(-1) + equal[..., 2 * OWN :].sum(-1)) / HASHES
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, HASHES) for c in ("x", "y"))
+        x, y = (read_signatures(batch.column(c)) for c in ("x", "y"))
         keep = pa.array(alike(x, y) >= LEAST_ALIKE)
         yield batch.select(["a", "b"]).filter(keep)
 
@@ -176,7 +191,7 @@ def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tree, main, outer, inner in zip(batch.column("tree").to_pylist(), batch.column("main").to_pylist(), batch.column("outer"), batch.column("inner")):
             (a, group_a, x), (b, group_b, y) = _block(outer), _block(inner)
-            prefix_a, prefix_b = x.view(np.int64)[:, :tree], y.view(np.int64)[:, :tree]
+            prefix_a, prefix_b = prefixes(x)[:, :tree], prefixes(y)[:, :tree]
             left, right = [], []
             for i in range(len(a)):
                 at = np.flatnonzero((group_b != group_a[i]) & ((group_b == main) | (b > a[i])))
@@ -190,8 +205,7 @@ def _cross_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = rows.values
-    signed = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
-    return rows.field("doc_id").to_numpy(), rows.field("component").to_numpy(), signed
+    return rows.field("doc_id").to_numpy(), rows.field("component").to_numpy(), read_signatures(rows.field("signature"))
 
 
 def _rest_of_regions(regions: DataFrame, signed: DataFrame, found: DataFrame) -> DataFrame:
