@@ -123,3 +123,13 @@ def reason_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     report = _service(spark, data_dir)
     reasons = add_phone_key(_labelled(report)).filter(F.col("l1") != report.p.missed_label)
     return paths.reason_paths(reasons)
+
+
+def rise_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and date with unusually many calls, the fewest separate reasons that explain the rise."""
+    lines = []
+    for profile in (SERVICE, SALES):
+        found = LineReport.from_dir(spark, data_dir, profile).rise_reasons()
+        third = F.col("l3") if "l3" in found.columns else F.lit(None).cast("string").alias("l3")
+        lines.append(found.select(F.lit(profile.name).alias("line"), "call_date", "reason_rank", "level", "l1", "l2", third, "n", "mtd_avg", "share"))
+    return lines[0].unionByName(lines[1])

@@ -21,6 +21,7 @@ from callscope.operators import calls as C
 from callscope.operators import conversion as CV
 from callscope.operators import daily as D
 from callscope.operators import drill as DR
+from callscope.operators import explain as E
 from callscope.operators import hierarchy as H
 from callscope.operators import highlights as HL
 from callscope.operators import intraday as I
@@ -178,6 +179,9 @@ class LineReport:
         grid = self.day_grid.filter(F.col("call_date") >= date_lit(self.p.months_from))
         return M.daily_spikes(grid, self.stats, self.p)
 
+    def rise_reasons(self) -> DataFrame:
+        return E.rise_reasons(self.day_grid, self.stats, self.p)
+
     @cached_property
     def class_trend(self) -> DataFrame:
         return M.monthly_class_trend(self.stats_all_months, self.p)

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from callscope.functions import date_lit
-from callscope.operators import callers, forecast, levels, paths, staffing
+from callscope.operators import callers, explain, forecast, levels, paths, staffing
 from callscope.operators.hierarchy import label_counts
 from callscope.plans import insights
 from callscope.plans.insights_sql import INSIGHTS_SQL
@@ -126,3 +126,46 @@ def test_paths_equal_a_search_of_all_call_sequences(spark):
         found = {tuple(r["path"]): r["callers"] for r in paths.reason_paths(table, 4, hours, one_in).collect()}
         assert found == {path: len(who) for path, who in followed.items() if len(who) * one_in >= 40}
     assert any(len(path) == 4 for path in found)
+
+
+def plain_reasons(rises, share):
+    """The best of all sets of separate nodes, as (number of nodes, sum of levels, rise)."""
+    nodes, found = [path for path in rises if path], []
+    for size in range(1, len(nodes) + 1):
+        for some in itertools.combinations(nodes, size):
+            apart = all(a[: len(b)] != b and b[: len(a)] != a for a, b in itertools.combinations(some, 2))
+            total = sum(rises[path] for path in some)
+            if apart and 100 * total >= share * rises[()]:
+                found.append((-size, sum(map(len, some)), total))
+        if found:
+            return max(found)
+    return None
+
+
+def test_fewest_reasons_equal_a_search_of_all_sets():
+    chance = random.Random(8)
+    for _ in range(150):
+        rises = {}
+        for a in "abc":
+            for b in "xyz"[: chance.randint(0, 3)]:
+                leaves = "pq"[: chance.randint(0, 2)]
+                rises |= {(a, b, c): chance.randint(-9, 9) for c in leaves}
+                rises[a, b] = sum(rises[a, b, c] for c in leaves) if leaves else chance.randint(-9, 9)
+            below = [rise for path, rise in rises.items() if len(path) == 2 and path[0] == a]
+            rises[a,] = sum(below) if below else chance.randint(-9, 9)
+        rises[()] = sum(rise for path, rise in rises.items() if len(path) == 1)
+        share = chance.choice([50, 80, 100])
+        chosen = explain.fewest_reasons(rises, share)
+        if rises[()] <= 0:
+            assert chosen == ()
+        else:
+            assert (-len(chosen), sum(map(len, chosen)), sum(rises[path] for path in chosen)) == plain_reasons(rises, share)
+
+
+def test_a_spike_is_explained_by_the_code_behind_it(spark):
+    days = [dt.date(2026, 6, 1) + dt.timedelta(days=k) for k in range(10)]
+    usual = [{"call_time": at(day, 10, k), "disposition_class": c, "disposition_code": "Status Check"} for day in days for k, c in enumerate(["Refund", "Plan Change"])]
+    burst = [{"call_time": at(days[4], 12, k), "disposition_code": "Delay" if k else "Status Check"} for k in range(20)]
+    found = LineReport(calls(spark, usual + burst), SERVICE, TODAY).rise_reasons().collect()
+    assert [(r["call_date"], r["reason_rank"], r["level"], r["l1"], r["l2"], r["n"], r["mtd_avg"]) for r in found] == [(days[4], 1, 2, "Refund", "Delay", 19, 1.9)]
+    assert found[0]["share"] == pytest.approx((19 - 1.9) / (22 - 4))
