@@ -6,9 +6,9 @@ with fewer words is one window as a whole.  The windows form a hash set that
 each task holds; training texts are scanned window by window against it, and a
 hit counts only after its words were compared.
 
-Test sets are small and of fixed size, but the size is checked: a task holds
-``BLOCK_WINDOWS`` windows at a time, and a larger set is scanned for block by
-block in the same pass.
+Test sets are small and of fixed size, but the size is checked.  Beyond
+``SENT_WINDOWS`` windows tasks get only a bit table of fixed size.  The windows that
+it lets through are compared with the test windows in a join, so no task holds a set that grows.
 
 Null and empty texts have no words, so they are never contaminated; a test item
 without words has no window.
@@ -17,18 +17,22 @@ without words has no window.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import words
-from callscope.llm.batches import identified, keyed_rows, lists, map_texts, read_table
+from callscope.llm.batches import identified, keyed_rows, lists, map_texts, read_table, stored
 
-#: Windows held in memory at once, about 500 bytes each.
-BLOCK_WINDOWS = 200_000
+#: Windows that every task may hold, about 500 bytes each.
+SENT_WINDOWS = 200_000
+#: The bit table for larger sets has this many numbers of 64 bits, picked by the leading bits of a hash.
+TABLE_BITS = 20
+#: Parts of each test window in the join, as one passage may stand in a third of all texts.
+SPREAD = 16
 
 MARKS = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
 
@@ -65,7 +69,7 @@ def test_windows(items: DataFrame, width: int) -> DataFrame:
 
 
 class WindowSet:
-    """Windows of one block, found by hash and confirmed by their words."""
+    """Test windows, found by hash and confirmed by their words."""
 
     def __init__(self, rows: list):
         self.items = defaultdict(set)
@@ -90,18 +94,6 @@ class WindowSet:
         return at[known[place] == rolled[at]]
 
 
-def window_blocks(spark: SparkSession, items: DataFrame, width: int) -> list[Broadcast]:
-    """The window set in blocks of bounded size, each sent to the executors once."""
-    windows = test_windows(items, width).cache()
-    blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    sent = []
-    for k in range(blocks):
-        part = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k)
-        sent.append(spark.sparkContext.broadcast([tuple(r) for r in part.toLocalIterator()]))
-    windows.unpersist()
-    return sent
-
-
 def mark_leaks(docs: DataFrame, items: DataFrame, width: int = 10, keep_text: bool = False) -> DataFrame:
     """For each document: number of words, of words inside test windows, the test items, and the hit byte spans.
 
@@ -110,51 +102,118 @@ def mark_leaks(docs: DataFrame, items: DataFrame, width: int = 10, keep_text: bo
     hit words.  One row comes back for each input row.
     """
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = window_blocks(docs.sparkSession, items, width)
+    windows = test_windows(items, width).cache()
+    small = windows.count() <= SENT_WINDOWS
+    known = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in windows.toLocalIterator()]) if small else stored(windows, "test-windows")
+    windows.unpersist()
+    if not small:
+        return _mark_by_join(identified(docs), known, keep_text)
 
     def make():
-        single = WindowSet(blocks[0].value) if len(blocks) == 1 else None
+        held = WindowSet(known.value)
 
         def work(batch: pa.RecordBatch):
-            data, offsets = words.text_bytes(batch.column("text"))
-            data = words.lower(data)
-            starts, ends, of = words.word_spans(data, offsets, words.ALPHANUMERIC)
-            hashes = words.hash_spans(data, starts, ends)
-            hit = np.zeros(len(starts) + 1, np.int64)
+            text = Words(batch.column("text"))
+            hit = np.zeros(len(text.starts) + 1, np.int64)
             found = [set() for _ in range(batch.num_rows)]
-            for block in blocks:
-                known = single or WindowSet(block.value)
-                _scan(known, data, starts, ends, of, hashes, hit, found)
-            inside = np.cumsum(hit[:-1]) > 0
-            return [batch.column("doc_id"), *([batch.column("text")] if keep_text else []), *_marks(inside, starts, ends, of, offsets, found)]
+            for size in held.hashes:
+                for doc, word, said in text.windows(size, held.hits):
+                    if said in held.items:
+                        found[doc] |= held.items[said]
+                        hit[word] += 1
+                        hit[word + size] -= 1
+            return [batch.column("doc_id"), *([batch.column("text")] if keep_text else []), *_marks(text, hit, found)]
 
         return work
 
-    schema = f"doc_id long, {'text string, ' if keep_text else ''}{MARKS}"
-    return map_texts(identified(docs), schema, make)
+    return map_texts(identified(docs), _marked_schema(keep_text), make)
+
+
+def _marked_schema(keep_text: bool) -> str:
+    return f"doc_id long, {'text string, ' if keep_text else ''}{MARKS}"
 
 
-def _scan(known: WindowSet, data, starts, ends, of, hashes, hit, found) -> None:
-    """Add the confirmed windows of one block to ``hit`` (steps up and down by word) and ``found`` (items by text)."""
-    raw = None
-    for size in known.hashes:
-        rolled, among = words.windows(hashes, of, size)
-        at = known.hits(size, rolled)
+class Words:
+    """The words of a slice of texts, and their windows."""
+
+    def __init__(self, texts: pa.Array):
+        data, self.offsets = words.text_bytes(texts)
+        self.data = words.lower(data)
+        self.starts, self.ends, self.of = words.word_spans(self.data, self.offsets, words.ALPHANUMERIC)
+        self.hashes = words.hash_spans(self.data, self.starts, self.ends)
+
+    def windows(self, size: int, hits: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int, str]]:
+        """Text, first word and the words of each window of ``size`` words whose hash ``hits`` picks."""
+        rolled, among = words.windows(self.hashes, self.of, size)
+        at = hits(size, rolled)
         if not len(at):
-            continue
-        raw = data.tobytes() if raw is None else raw
+            return
+        raw = self.data.tobytes()
         text = np.searchsorted(among, at, "right") - 1
-        first = of[text] + at - among[text]
+        first = self.of[text] + at - among[text]
         for doc, word in zip(text.tolist(), first.tolist()):
-            said = b" ".join([raw[s:e] for s, e in zip(starts[word : word + size].tolist(), ends[word : word + size].tolist())])
-            items = known.items.get(said.decode("utf-8", "replace"))
-            if items:
-                found[doc] |= items
-                hit[word] += 1
-                hit[word + size] -= 1
+            spans = zip(self.starts[word : word + size].tolist(), self.ends[word : word + size].tolist())
+            yield doc, word, b" ".join([raw[s:e] for s, e in spans]).decode("utf-8", "replace")
+
+
+def _bit_table(windows: DataFrame) -> np.ndarray:
+    """A bit for each value of the leading bits of a hash, set if a test window has it."""
+    number = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    bit = F.shiftrightunsigned("hash", 58 - TABLE_BITS).bitwiseAND(F.lit(63)).cast("int")
+    set_bits = windows.groupBy(number.alias("number")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toPandas()
+    table = np.zeros(1 << TABLE_BITS, np.int64)
+    table[set_bits["number"].to_numpy()] = set_bits["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _mark_by_join(docs: DataFrame, windows: DataFrame, keep_text: bool) -> DataFrame:
+    """:func:`mark_leaks` for any number of test windows.  Hits depend on the text alone, so equal rows share them."""
+    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(windows))
+    key = ["id", "digest"]
+    docs = docs.select("*", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("digest"))
+
+    def make_candidates():
+        def hits(_: int, rolled: np.ndarray) -> np.ndarray:
+            bits = table.value[rolled >> np.uint64(64 - TABLE_BITS)] >> (rolled >> np.uint64(58 - TABLE_BITS) & np.uint64(63))
+            return np.flatnonzero(bits & np.uint64(1))
+
+        def work(batch: pa.RecordBatch):
+            text = Words(batch.column("text"))
+            rows = [(doc, word - int(text.of[doc]), size, said) for size in sizes for doc, word, said in text.windows(size, hits)]
+            if not rows:
+                return None
+            doc, word, size, said = zip(*rows)
+            return *(batch.column(k).take(pa.array(doc)) for k in key), pa.array(word, pa.int64()), pa.array(size, pa.int32()), pa.array(said)
+
+        return work
+
+    def make_marks():
+        def work(batch: pa.RecordBatch):
+            text = Words(batch.column("text"))
+            hit = np.zeros(len(text.starts) + 1, np.int64)
+            for doc, hits in enumerate(batch.column("hits")):
+                if hits.is_valid:
+                    word, size = (hits.values.field(c).to_numpy() for c in ("word", "size"))
+                    np.add.at(hit, text.of[doc] + word, 1)
+                    np.add.at(hit, text.of[doc] + word + size, -1)
+            found = [items or () for items in batch.column("items").to_pylist()]
+            return [batch.column("doc_id"), *([batch.column("text")] if keep_text else []), *_marks(text, hit, found)]
+
+        return work
+
+    part = F.pmod(F.xxhash64(*key), F.lit(SPREAD)).cast("int")
+    candidates = map_texts(docs, "id long, digest long, word long, size int, words string", make_candidates).withColumn("part", part)
+    tests = windows.select("size", "words", "item", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    found = candidates.join(tests, ["part", "size", "words"]).groupBy(*key)
+    found = found.agg(F.collect_set(F.struct("word", "size")).alias("hits"), F.collect_set("item").alias("items"))
+    return map_texts(docs.join(found, key, "left"), _marked_schema(keep_text), make_marks)
 
 
-def _marks(inside, starts, ends, of, offsets, found) -> list[pa.Array]:
+def _marks(text: Words, hit: np.ndarray, found: list) -> list[pa.Array]:
+    """The columns of ``MARKS`` from ``hit`` (steps up and down by word) and ``found`` (items by text)."""
+    starts, ends, of, offsets = text.starts, text.ends, text.of, text.offsets
+    inside = np.cumsum(hit[:-1]) > 0
     total = np.concatenate([[0], np.cumsum(inside)])
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
