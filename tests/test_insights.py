@@ -128,6 +128,18 @@ def test_paths_equal_a_search_of_all_call_sequences(spark):
     assert any(len(path) == 4 for path in found)
 
 
+def test_busy_callers_follow_the_same_paths_with_fewer_calls(spark):
+    chance = random.Random(7)
+    start = at(TODAY - dt.timedelta(days=3), 0)
+    rows = [(str(k % 4), start + dt.timedelta(minutes=chance.randint(0, 4000)), chance.choice("aaaabbc")) for k in range(240)]
+    table = spark.createDataFrame([(k, t.date(), t, c) for k, t, c in rows], "phone_key string, call_date date, call_time timestamp_ntz, l1 string")
+    plain, reduced = ({tuple(r["path"]): r["callers"] for r in paths.reason_paths(table, 3, 24, 4, busy).collect()} for busy in (1000, 10))
+    assert plain == reduced and len(plain) > 9
+    # The calls kept of a date depend on the reasons, not on the number of calls.
+    sizes = [len(paths.deciding_calls({(k, k % 3) for k in range(n)}, 4)) for n in (100, 10_000)]
+    assert sizes[0] == sizes[1] < 30
+
+
 def plain_reasons(rises, share):
     """The best of all sets of separate nodes, as (number of nodes, sum of levels, rise)."""
     nodes, found = [path for path in rises if path], []
