@@ -5,6 +5,7 @@ All texts are made up for the tests, the corrupted and insulting ones too.
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -159,6 +160,21 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs):
         assert (found[k]["n_removed"], found[k]["n_spans"]) == (sum(gone), len(bytes(gone).replace(b"\0", b" ").split()))
 
 
+def test_repeated_passages_shuffle_the_texts_once(spark, docs):
+    # Texts of real size are too large to be broadcast.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    usual = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    moved = [below for line, below in zip(plan, plan[1:]) if " Exchange " in line and re.search(r" Project .*\btext#", below)]
+    assert len(moved) == 1
+
+
 def test_cut_documents_keep_their_other_columns_and_null_texts(docs):
     rest = rows_by_id(repeats.without_repeats(docs))
     cut = repeats.cut_repeats(docs)
