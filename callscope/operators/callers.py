agent_scorecard: find repeat calls without copying each call to seven dates

Symptom: The scorecard held several rows for each call in memory and on disk, and its largest sorts grew with those copies.
Evidence: To see who rings again within a week, every caller's calls were copied to the seven dates before and gathered into lists. On 0.10 GB that one step wrote 228 of 461 MB of shuffled data, for 8.3 million rows.
Fix: Each caller's date is reduced to its first and last calls, and a window over the caller's next seven days finds the calls that follow. Calls with and without a number are read together instead of in two scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1383 -> 845 s, shuffle 5.23 -> 2.21 GB, spill 1.42 -> 0.00 GB, read 2.34 -> 1.20 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 5888 -> 3046 s, shuffle 31.68 -> 13.37 GB, spill 13.08 -> 0.00 GB, read 14.02 -> 7.21 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1260 -> 855 s, shuffle 4.65 -> 2.07 GB, spill 0.75 -> 0.00 GB, read 2.29 -> 1.19 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 277 -> 206 MB.

@@ -64,19 +64,25 @@ def called_again(calls: DataFrame, days: int = 7) -> tuple[DataFrame, Column]:
 
     ``calls`` has ``phone_key``, ``call_date``, ``call_time`` and ``call_id``; rows with the same id
     are one call.  Of each caller's date, the first and last times of two
-    different calls are enough to decide this for every call, so ``nearby`` stays short.
+    different calls are enough to decide this for every call, so ``nearby`` stays short.  It is null, and so is
+    the answer, for calls without a caller or without any other call nearby.
     """
-    per_call = calls.groupBy("phone_key", "call_date", "call_id").agg(F.min("call_time").alias("first"), F.max("call_time").alias("last"))
+    call, on_date = F.struct("call_time", "call_id"), Window.partitionBy("phone_key", "call_date")
+    known = calls.filter(F.col("phone_key").isNotNull())
+    ends = known.select("phone_key", "call_date", call.alias("call"), F.min(call).over(on_date).alias("first"), F.max(call).over(on_date).alias("last"))
 
-    def two(time: str, order: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("phone_key", "call_date").orderBy(order, "call_id"))
-        return per_call.withColumn("rank", rank).filter(F.col("rank") <= 2).select("phone_key", "call_date", "call_id", F.col(time).alias("time"))
+    def unlike(end: str) -> Column:
+        return F.when(~F.col("call.call_id").eqNullSafe(F.col(f"{end}.call_id")), F.col("call"))
 
-    earlier_dates = F.explode(F.sequence(F.date_sub("call_date", days), F.date_sub("call_date", 1)))
-    following = two("first", F.col("first")).select("phone_key", earlier_dates.alias("call_date"), "call_id", "time")
-    nearby = two("last", F.desc("last")).unionByName(following).groupBy("phone_key", "call_date").agg(F.collect_list(F.struct("call_id", "time")).alias("nearby"))
+    dates = ends.groupBy("phone_key", "call_date").agg(
+        F.array_compact(F.array(F.min("first"), F.min(unlike("first")))).alias("first"),
+        F.array_compact(F.array(F.max("last"), F.max(unlike("last")))).alias("last"),
+    )
+    next_days = Window.partitionBy("phone_key").orderBy(F.unix_date("call_date")).rangeBetween(1, days)
+    following = F.flatten(F.collect_list("first").over(next_days))
+    nearby = dates.select("phone_key", "call_date", F.concat("last", following).alias("nearby")).filter(F.size("nearby") > 1)
     end = F.col("call_time") + F.make_interval(days=F.lit(days))
-    again = F.exists("nearby", lambda c: (c.call_id != F.col("call_id")) & (c.time > F.col("call_time")) & (c.time <= end))
+    again = F.exists("nearby", lambda c: (c.call_id != F.col("call_id")) & (c.call_time > F.col("call_time")) & (c.call_time <= end))
     return calls.join(nearby, ["phone_key", "call_date"], "left"), again
 
 

@@ -63,11 +63,11 @@ def agent_scorecard(line_calls: DataFrame, survey_outcomes: DataFrame, p: Profil
     calls = add_durations(line_calls).select(
         "call_id", "call_time", "call_date", "user_id", "user_name", "code", "talk_sec", "acw_sec", phone_key(F.col("phone")).alias("phone_key")
     )
-    known, again = called_again(calls.filter(F.col("phone_key").isNotNull()))
-    rows = known.withColumn("again", F.coalesce(again, F.lit(False))).drop("nearby")
-    rows = rows.unionByName(calls.filter(F.col("phone_key").isNull()), allowMissingColumns=True)
     month = F.trunc("call_date", "month").alias("month")
-    answered = rows.select("*", month).filter((F.col("talk_sec") > 0) & F.col("user_id").isNotNull() & (F.col("call_date") >= date_lit(first)))
+    counted = (F.col("talk_sec") > 0) & F.col("user_id").isNotNull() & (F.col("call_date") >= date_lit(first))
+    rows, again = called_again(calls)
+    again = F.when(F.col("phone_key").isNotNull(), F.coalesce(again, F.lit(False)))
+    answered = rows.filter(counted).select("*", month, again.alias("again"))
     scores = answered.groupBy("month", "user_id").agg(
         F.max("user_name").alias("user_name"),
         F.count(F.lit(1)).alias("answered_calls"),
@@ -75,7 +75,7 @@ def agent_scorecard(line_calls: DataFrame, survey_outcomes: DataFrame, p: Profil
         (F.count_if(F.col("code") == p.transfer_code) / F.count(F.lit(1)) * 100.0).alias("transfer_pct"),
         F.try_divide(F.count_if("again") * 100.0, F.count("again")).alias("repeat_pct"),
     )
-    asked = answered.select("month", "user_id", "call_id").distinct().join(survey_outcomes.drop("month"), "call_id")
+    asked = calls.filter(counted).select(month, "user_id", "call_id").distinct().join(survey_outcomes.drop("month"), "call_id")
     asked = asked.select("month", "user_id", "survey_id", "answered", "satisfied").distinct()
     liked = asked.groupBy("month", "user_id").agg(F.try_divide(F.count_if("satisfied") * 100.0, F.count_if("answered")).alias("csat_pct"))
     return scores.join(liked, ["month", "user_id"], "left")

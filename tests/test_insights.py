@@ -39,6 +39,34 @@ def test_an_episode_ends_after_a_day_of_silence(spark):
     ]
 
 
+def test_a_later_call_within_seven_days_counts_whatever_its_date(spark):
+    chance, start = random.Random(9), at(TODAY - dt.timedelta(days=30), 12)
+    # Few callers, ids and times, so that ids repeat on other dates and calls lie exactly seven days apart.
+    rows = [(chance.choice(["1", "2", "3", "4", None]), start + dt.timedelta(hours=12 * chance.randint(0, 50)), chance.choice("abcdefgh")) for _ in range(50)]
+    rows += rows[:9] + [("5", start, "a"), ("5", start + dt.timedelta(days=7), "b"), ("5", start + dt.timedelta(days=14, microseconds=1), "c"), ("6", start, "a")]
+    table = spark.createDataFrame([(k, t.date(), t, c) for k, t, c in rows], "phone_key string, call_date date, call_time timestamp_ntz, call_id string")
+    found, again = callers.called_again(table)
+    got = sorted((r["phone_key"] or "", r["call_time"], r["call_id"], bool(r["again"])) for r in found.withColumn("again", again).collect())
+    week = dt.timedelta(days=7)
+    assert got == sorted(
+        (k or "", t, c, k is not None and any(k == k2 and c != c2 and t < t2 <= t + week for k2, t2, c2 in rows)) for k, t, c in rows
+    )
+    assert {r[3] for r in got} == {True, False}
+    # A call isn't copied to each date on which it may follow another.
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_agents_calls_without_a_number_count_but_not_as_repeats(spark):
+    day = TODAY - dt.timedelta(days=3)
+    rows = [
+        {"call_time": at(day, 9), "phone": None}, {"call_time": at(day, 10), "phone": "123"}, {"call_time": at(day, 11)}, {"call_time": at(day, 12)},
+        {"call_time": at(day, 13), "user_id": "ag0002", "phone": None}, {"call_time": at(day, 14), "user_id": None},
+    ]
+    outcomes = spark.createDataFrame([(1, day, True, True, "000000000000")], "survey_id long, month date, answered boolean, satisfied boolean, call_id string")
+    found = staffing.agent_scorecard(LineReport(calls(spark, rows), SERVICE, TODAY).line_calls, outcomes, SERVICE, day).orderBy("user_id").collect()
+    assert [(r["user_id"], r["answered_calls"], r["repeat_pct"], r["csat_pct"]) for r in found] == [("ag0001", 4, 100.0, 100.0), ("ag0002", 1, None, None)]
+
+
 def test_calls_that_only_touch_are_not_in_progress_together(spark):
     def call(hour, minute, talk, day=TODAY, **more):
         return {"call_time": at(day, hour, minute), "user_talk_time": talk, "acw_duration": None, "ivr_time": None, **more}
