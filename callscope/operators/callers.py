caller_episodes: count contacts without joining calls to their episodes

Symptom: Finding callers' episodes moved more than four times as much data between machines as the calls take on disk.
Evidence: The calls were read and grouped three times: for the classes, for the limits of the episodes and for the number of distinct calls, which then met the episodes in two joins. On 0.08 GB, twelve exchanges wrote 367 MB.
Fix: Each row learns the date of the same call's row before. So contacts can be added up by date and class, and windows over a caller's dates give the episodes. No join is left, and the calls are read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 953 -> 366 s, shuffle 3.94 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.35 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 3676 -> 1394 s, shuffle 24.06 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 2.11 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 764 -> 354 s, shuffle 3.53 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -23,39 +23,30 @@ def caller_episodes(labelled: DataFrame, as_of: dt.date) -> DataFrame:
     distinct calls, ``answered`` tells whether an agent ever talked to the caller, and
     ``is_open`` whether more calls may still follow.
     """
-    calls = add_durations(add_phone_key(labelled))
-    per_call = calls.groupBy("phone_key", "call_date", "call_id").agg(
-        F.min(F.struct("call_time", "l1")).alias("first"),
+    calls = add_durations(add_phone_key(labelled)).select("phone_key", "call_id", "call_date", "call_time", "l1", (F.col("talk_sec") > 0).alias("answered"))
+    # A call may have rows on several dates: each row gets the date of the one before, to count the call once in an episode.
+    earlier = F.lag("call_date").over(Window.partitionBy("phone_key", "call_id").orderBy("call_date"))
+    calls = calls.withColumn("earlier", earlier)
+    is_new = ~F.col("earlier").eqNullSafe(F.col("call_date"))
+    dates = calls.groupBy("phone_key", "call_date", "l1", F.when(is_new, F.col("earlier")).alias("earlier")).agg(
+        F.min("call_time").alias("first"),
         F.max("call_time").alias("last"),
-        F.collect_set("l1").alias("classes"),
-        F.coalesce(F.bool_or(F.col("talk_sec") > 0), F.lit(False)).alias("answered"),
-    )
-    # Calls of one date lie less than a day apart, so each date belongs to one episode.
-    dates = per_call.groupBy("phone_key", "call_date").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.array_distinct(F.flatten(F.collect_set("classes"))).alias("classes"),
-        F.bool_or("answered").alias("answered"),
-    )
-    order = Window.partitionBy("phone_key").orderBy("call_date")
-    silent = F.col("first.call_time") - F.lag("last").over(order) > F.expr("INTERVAL 24 HOURS")
-    dates = dates.withColumn("episode", F.count_if(silent).over(order))
-    contacts = (
-        per_call.select("phone_key", "call_date", "call_id")
-        .join(dates.select("phone_key", "call_date", "episode"), ["phone_key", "call_date"])
-        .groupBy("phone_key", "episode").agg(F.count_distinct("call_id").alias("contacts"))
-    )
-    episodes = dates.groupBy("phone_key", "episode").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.array_distinct(F.flatten(F.collect_list("classes"))).alias("classes"),
+        F.count(F.when(is_new, F.col("call_id"))).alias("contacts"),
         F.bool_or("answered").alias("answered"),
     )
-    return episodes.join(contacts, ["phone_key", "episode"]).select(
-        "phone_key",
-        F.col("first.call_time").alias("episode_start"),
-        F.col("last").alias("episode_end"),
-        "contacts",
-        F.col("first.l1").alias("first_class"),
-        F.size("classes").cast("long").alias("classes"),
-        "answered",
-        (F.to_date("last") == date_lit(as_of)).alias("is_open"),
+    # Calls of one date lie less than a day apart, so each date belongs to one episode.
+    order = Window.partitionBy("phone_key").orderBy("first")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") - before > F.expr("INTERVAL 24 HOURS"), F.lit(True))
+    dates = dates.withColumn("starts", starts).withColumn("episode_start", F.max(F.when(F.col("starts"), F.col("first"))).over(order))
+    not_counted = F.coalesce(F.col("earlier") < F.to_date("episode_start"), F.lit(True))
+    return dates.groupBy("phone_key", "episode_start").agg(
+        F.max("last").alias("episode_end"),
+        F.sum(F.when(not_counted, F.col("contacts")).otherwise(0)).alias("contacts"),
+        F.min(F.struct("first", "l1"))["l1"].alias("first_class"),
+        F.count_distinct("l1").alias("classes"),
+        F.coalesce(F.bool_or("answered"), F.lit(False)).alias("answered"),
+        (F.to_date(F.max("last")) == date_lit(as_of)).alias("is_open"),
     )
 
 

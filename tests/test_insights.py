@@ -39,6 +39,36 @@ def test_an_episode_ends_after_a_day_of_silence(spark):
     ]
 
 
+def test_episodes_equal_a_walk_through_each_callers_calls(spark):
+    chance, start = random.Random(10), at(TODAY - dt.timedelta(days=40), 0)
+    # Few ids and times, so that ids repeat within a date, on the next date and in another episode.
+    rows = [
+        (chance.choice(["6000000001", "+91 6000000002", "06000000002", "123", None]), start + dt.timedelta(hours=8 * chance.randint(0, 120)),
+         chance.choice("abcdefgh"), chance.choice("xyz"), chance.choice(["00:00:00", "00:01:00", "bad", None]))
+        for _ in range(90)
+    ]
+    rows += rows[:9]
+    expected = []
+    for caller in ("6000000001", "6000000002"):
+        episodes = []
+        for row in sorted((r[1:] for r in rows if (r[0] or "")[-10:] == caller), key=lambda r: r[:3]):
+            if not episodes or row[0] - episodes[-1][-1][0] > dt.timedelta(hours=24):
+                episodes.append([])
+            episodes[-1].append(row)
+        expected += [
+            (caller, e[0][0], e[-1][0], len({r[1] for r in e}), min(r[2] for r in e if r[0] == e[0][0]), len({r[2] for r in e}), any(r[3] == "00:01:00" for r in e), e[-1][0].date() == TODAY)
+            for e in episodes
+        ]
+    assert len(expected) > 9
+    columns = "phone string, call_date date, call_time timestamp_ntz, call_id string, l1 string, user_talk_time string, acw_duration string, ivr_time string"
+    table = spark.createDataFrame([(p, t.date(), t, i, c, talk, None, None) for p, t, i, c, talk in rows], columns)
+    found = callers.caller_episodes(table, TODAY)
+    names = ("phone_key", "episode_start", "episode_end", "contacts", "first_class", "classes", "answered", "is_open")
+    assert sorted(tuple(r[c] for c in names) for r in found.collect()) == sorted(expected)
+    # The calls are read and dealt out once, not joined to themselves.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_later_call_within_seven_days_counts_whatever_its_date(spark):
     chance, start = random.Random(9), at(TODAY - dt.timedelta(days=30), 12)
     # Few callers, ids and times, so that ids repeat on other dates and calls lie exactly seven days apart.
