@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,9 @@ def refresh_changed_dates(spark: SparkSession, report: LineReport, root: str) ->
         hourly = {r["call_date"] for r in read_snapshot(spark, root, "hourly_counts").select("call_date").distinct().collect()}
         if changed or covered != hourly:
             stale = sorted({r["call_date"] for r in calls} | covered - hourly)
-            part = LineReport(_on_dates(report.calls, stale), report.p, report.as_of, surveys=report.surveys)
+            # Four tables need these rows: they wait on disk, without the notes, so that the export is searched for them once.
+            rows = _on_dates(report.line_calls, stale).drop("call_notes").persist(StorageLevel.DISK_ONLY)
+            part = LineReport(rows, report.p, report.as_of, surveys=report.surveys)
             tables = {}
             for name, spec in service_tables(part).items():
                 dates = surveyed if name == "service_daily_csat" else stale
@@ -65,6 +68,7 @@ def refresh_changed_dates(spark: SparkSession, report: LineReport, root: str) ->
         now.unpersist()
         if part:
             part.release()
+            part.calls.unpersist()
 
 
 def _on_dates(calls: DataFrame, dates: list[dt.date]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from callscope.plans import changes, storage
 from callscope.plans.line import LineReport
 from callscope.profile import SERVICE
@@ -65,3 +67,22 @@ def test_a_publication_without_digests_counts_as_changed_on_every_date(spark, tm
     assert [tuple(r)[1:] for r in found] == [(1, 2), (1, 1), (1, 1), (1, 0), (1, 1), (2, 2), (0, 1)]
     storage.refresh(spark, report(spark, NEW, {2: "4"}), full, "service")
     assert published(spark, root) == published(spark, full)
+
+
+def test_rows_of_changed_dates_are_read_once_for_all_tables(spark, tmp_path):
+    root = str(tmp_path)
+    storage.refresh(spark, report(spark, OLD, {}), root, "service")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    later = report(spark, NEW, {})
+    later.calls = later.calls.where(counted("call_id"))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert changes.refresh_changed_dates(spark, later, root).count() == 5
+    # Every row once for the digests, and once more the five rows of changed dates.
+    assert read.value == len(NEW) + 5
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept
